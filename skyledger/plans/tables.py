@@ -1,0 +1,51 @@
+"""The tables that several jobs share, and helpers for giving out ids and replacing rows by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger import schemas
+from skyledger.operators.serial import with_serial
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import Store, Table
+
+OBSERVATIONS = Table(
+    "weather_data",
+    schemas.WEATHER_DATA,
+    dated_by="timestamp_utc",
+    sorted_by=("city_name", "timestamp_utc", "id"),
+)
+CITIES = Table("cities_config", schemas.CITIES_CONFIG)
+LEGACY_WEATHER = Table("legacy_weather", schemas.LEGACY_WEATHER)
+
+
+def with_new_ids(
+    store: Store, table: Table, rows: DataFrame, order: Sequence[str], column: str = "id"
+) -> DataFrame:
+    """Give rows ids that rise in ``order`` and lie above every id that the table has given out.
+
+    Call this inside the transaction that writes the rows. The last id is kept as a mark, so only
+    a table's first load has to scan it.
+    """
+    mark = f"{table.name}.{column}"
+    if mark not in store.marks:
+        highest = store.read(table).agg(F.max(column)).collect()[0][0] if store.has(table) else 0
+        store.marks[mark] = highest or 0
+    numbered, store.marks[mark] = with_serial(rows, column, order, after=store.marks[mark])
+    return numbered
+
+
+def upsert(store: Store, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Put ``changes`` in place of the rows with the same keys, rewriting only the days they touch.
+
+    In a dated table the keys must decide the day.
+    """
+    changes = changes.select(*table.schema.names)
+    if not store.has(table):
+        store.append(table, changes)
+        return
+    changes = materialize(changes)
+    days = table.days_of(changes)
+    kept = store.read(table, days).join(changes, list(keys), "left_anti")
+    store.replace(table, kept.select(*changes.columns).unionByName(changes), days)
