@@ -68,6 +68,34 @@ def run_reconciliation(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return per_run.withColumn("locations_missed", polled - F.col("locations_loaded"))
 
 
+def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """For each status of a failed first attempt, how often it was retried and how often that paid.
+
+    A poll is all attempts for one key in one run. A null ``first_status`` means no answer.
+    """
+    polls = (
+        distinct_requests(responses, "run_at", "city_key", "requested_at", "status")
+        .groupBy("run_at", "city_key")
+        .agg(
+            F.min_by("status", F.struct("requested_at", "response_id")).alias("status"),
+            F.count("*").alias("attempts"),
+            F.min("requested_at").alias("started_at"),
+            F.min(F.when(is_ok(), F.col("requested_at"))).alias("recovered_at"),
+        )
+    )
+    delay = clock.micros_between("started_at", "recovered_at") / clock.micros(clock.SECOND)
+    return (
+        polls.where(~is_ok())
+        .groupBy(F.col("status").alias("first_status"))
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(F.col("attempts") > 1).alias("retried"),
+            F.count("recovered_at").alias("recovered"),
+            F.avg(delay).alias("avg_recovery_seconds"),
+        )
+    )
+
+
 def fetch_outages(responses: DataFrame, min_runs: int = 3) -> DataFrame:
     """Stretches of at least ``min_runs`` successive runs in which no call for a key succeeded.
 

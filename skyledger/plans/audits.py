@@ -10,10 +10,10 @@ from pyspark.sql.types import StructField
 from skyledger import schemas
 from skyledger.functions import clock, zones
 from skyledger.functions.numbers import floor_div, is_finite
-from skyledger.functions.weather import plausible
+from skyledger.functions.weather import city_key, plausible
 from skyledger.operators import skew, statistics, timeline
 from skyledger.operators.filters import during
-from skyledger.schemas import CITY
+from skyledger.schemas import CITY, READING
 
 POLLING_INTERVAL = timedelta(hours=1)
 # Readings further apart than this have a missed poll between them.
@@ -133,6 +133,51 @@ def observation_gaps(observations: DataFrame, max_gap: timedelta = MAX_GAP) -> D
     )
 
 
+def conflicting_readings(observations: DataFrame) -> DataFrame:
+    """Readings whose copies disagree on the temperature: what deduplication would decide alone."""
+    return (
+        observations.where("timestamp_utc IS NOT NULL")
+        .groupBy(*READING)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("temperature").alias("min_temperature"),
+            F.max("temperature").alias("max_temperature"),
+            F.max("id").alias("kept_id"),
+            F.max_by("temperature", "id").alias("kept_temperature"),
+        )
+        .where("min_temperature < max_temperature OR NOT kept_temperature <=> max_temperature")
+    )
+
+
+def unmonitored_cities(observations: DataFrame, cities: DataFrame) -> DataFrame:
+    """Cities that have observations although no active entry has their name and country.
+
+    The ``reason`` is 'inactive', 'other_spelling' if an active city of that country differs only
+    in case, underscores or outer spaces (``configured_as``), or else 'not_configured'.
+    """
+    spelling = F.btrim(city_key("city_name"), F.lit("_")).alias("spelling")
+    entries = cities.groupBy(*CITY).agg((F.count_if("is_active") > 0).alias("is_active"))
+    spellings = (
+        cities.where("is_active")
+        .groupBy("country", spelling)
+        .agg(F.max_by("city_name", "id").alias("configured_as"))
+    )
+    reason = (
+        F.when(~F.col("is_active"), "inactive")
+        .when(F.col("configured_as").isNotNull(), "other_spelling")
+        .otherwise("not_configured")
+    )
+    return (
+        observations.groupBy(*CITY)
+        .agg(F.count("*").alias("record_count"), F.max("timestamp_utc").alias("latest_utc"))
+        .join(entries, list(CITY), "left")
+        .where("is_active IS NOT TRUE")
+        .select("*", spelling)
+        .join(spellings, ["country", "spelling"], "left")
+        .select(*CITY, reason.alias("reason"), "configured_as", "record_count", "latest_utc")
+    )
+
+
 def late_arrivals(observations: DataFrame) -> DataFrame:
     """How often and how far each city's rows were stored after a row with a later reading time."""
     timed = observations.where("timestamp_utc IS NOT NULL").select(*CITY, "id", "timestamp_utc")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.operators.skew import salted_join
-from skyledger.plans.tables import CITIES, OBSERVATIONS, with_new_ids
 from skyledger.plans.views import define_views
+from skyledger.plans.writing import with_new_ids
 from skyledger.schemas import CITY, PLACE, TEXT_LIMITS
 from skyledger.sources.store import Store
+from skyledger.sources.tables import CITIES, OBSERVATIONS
 
 
 def initialize_store(store: Store, defaults: DataFrame, now: datetime) -> DataFrame:

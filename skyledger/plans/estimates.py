@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import clock
 from skyledger.functions.weather import plausible
 from skyledger.plans.api_health import distinct_requests
-from skyledger.plans.tables import upsert
+from skyledger.plans.writing import upsert
 from skyledger.schemas import BIGINT, BYTES, CITY, DATE, columns
 from skyledger.sources.store import Store, Table
 

@@ -5,22 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger import schemas
 from skyledger.functions import clock
+from skyledger.functions.weather import plausible
 from skyledger.operators.expand import schedule
 from skyledger.operators.ranking import top_row
 from skyledger.plans.legacy import current_weather_endpoint
 from skyledger.plans.locations import forecast_requests
 from skyledger.plans.responses import with_answer
-from skyledger.plans.tables import upsert, with_new_ids
+from skyledger.plans.writing import upsert, with_new_ids
 from skyledger.schemas import BIGINT, INSTANT, PLACE, POINT, TEXT, columns
 from skyledger.sources.http import FetchPolicy, Transport, fetch
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store, Table
+from skyledger.sources.tables import LANDED_FORECASTS, LANDED_LEGACY, LANDED_ROSTERS
 
-LANDED_FORECASTS = Table("forecast_responses", schemas.FORECAST_RESPONSES, dated_by="run_at")
-LANDED_LEGACY = Table("legacy_responses", schemas.LEGACY_RESPONSES, dated_by="run_at")
-LANDED_ROSTERS = Table("roster_responses", schemas.ROSTER_RESPONSES, dated_by="run_at")
 PAYLOADS = Table(
     "fetched_payloads",
     columns(run_at=INSTANT, city_key=TEXT, response_id=BIGINT, **PLACE, body=TEXT),
@@ -63,7 +61,8 @@ def land_current_weather(
     store: Store, points: DataFrame, transport: Transport, run_at: datetime, policy: FetchPolicy
 ) -> DataFrame:
     """Poll the current weather at bare coordinates for the older daily job."""
-    requests = points.select(*POINT).distinct().withColumn("endpoint", current_weather_endpoint())
+    distinct = points.where(plausible(*POINT)).select(*POINT).distinct()
+    requests = distinct.withColumn("endpoint", current_weather_endpoint())
     return land(store, LANDED_LEGACY, requests, transport, run_at, policy)
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from skyledger import schemas
 from skyledger.functions import clock
 from skyledger.plans import loading, reports
+from skyledger.plans.extraction import land_forecasts
 from skyledger.plans.locations import read_locations
 from skyledger.plans.responses import judge_responses
-from skyledger.plans.tables import OBSERVATIONS
 from skyledger.schemas import INSTANT, TEXT, columns
+from skyledger.sources.http import FetchPolicy, Transport
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store, Table
+from skyledger.sources.tables import LANDED_FORECASTS, OBSERVATIONS
 
 RESPONSE_QUARANTINE = Table(
     "response_quarantine",
@@ -38,6 +40,29 @@ def run_hourly_job(
     return load
 
 
+def poll_and_load(
+    store: Store,
+    transport: Transport,
+    policy: FetchPolicy,
+    now: datetime,
+    correct_zones: bool = False,
+) -> loading.Load:
+    """Call the API for the store's own cities, then load the answers and save the reports.
+
+    The answers are published first. A rerun in the same hour finds them and calls nothing again.
+    """
+    run_at = clock.as_utc(now).replace(minute=0, second=0, microsecond=0)
+    locations = read_locations(store.spark, str(store.path))
+    that_day = store.read(LANDED_FORECASTS, [run_at.date().isoformat()])
+    answers = that_day.where(F.col("run_at") == clock.instant(run_at))
+    if answers.isEmpty():
+        answers = land_forecasts(store, locations, transport, run_at, policy)
+    with store.transaction():
+        load = load_responses(store, answers, locations, now, correct_zones)
+        save_reports(store, load.counts, now)
+    return load
+
+
 def load_responses(
     store: Store,
     responses: DataFrame,

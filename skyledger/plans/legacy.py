@@ -17,10 +17,11 @@ from skyledger.operators.timeline import with_latest_match
 from skyledger.plans import loading
 from skyledger.plans.locations import forecast_endpoint
 from skyledger.plans.responses import is_ok, with_answer
-from skyledger.plans.tables import LEGACY_WEATHER, OBSERVATIONS, with_new_ids
+from skyledger.plans.writing import with_new_ids
 from skyledger.schemas import BIGINT, LEGACY_MEASURES, POINT, TEXT
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store, Table
+from skyledger.sources.tables import LEGACY_WEATHER, OBSERVATIONS
 
 FAILED_RUNS = Table(
     "legacy_failed_runs", schemas.extended(schemas.LEGACY_RESPONSES, cause=TEXT, endpoint=TEXT)

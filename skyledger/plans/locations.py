@@ -12,8 +12,8 @@ from skyledger.functions.numbers import plain_decimal
 from skyledger.functions.weather import city_key
 from skyledger.operators.ranking import top_row
 from skyledger.operators.skew import salted_join
-from skyledger.sources.files import SharedPath
-from skyledger.sources.inputs import SchemaMismatch, input_path, read_input
+from skyledger.sources.inputs import has_files, read_input
+from skyledger.sources.parquet import SchemaMismatch
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def resolve_locations(cities: DataFrame | None, defaults: DataFrame) -> DataFram
 
 def read_default_cities(spark: SparkSession, folder: str | None = None) -> DataFrame:
     """The default cities in a folder of inputs, or else the built-in ones."""
-    if folder and SharedPath(spark, input_path(folder, "default_cities")).exists():
+    if folder and has_files(spark, folder, "default_cities"):
         return read_input(spark, folder, "default_cities")
     return spark.createDataFrame(BUILT_IN_CITIES, schemas.DEFAULT_CITIES)
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.operators.skew import salted_join
-from skyledger.plans.tables import OBSERVATIONS
 from skyledger.plans.views import define_views
 from skyledger.schemas import CITY, INSTANT, READING
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import DAY, UNDATED, Store, distinct_days
+from skyledger.sources.tables import OBSERVATIONS
 
 log = logging.getLogger(__name__)
 

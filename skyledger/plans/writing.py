@@ -1,24 +1,14 @@
-"""The tables that several jobs share, and helpers for giving out ids and replacing rows by key."""
+"""Helpers for jobs that write: giving out ids, and replacing rows by key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger import schemas
 from skyledger.operators.serial import with_serial
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store, Table
 
-OBSERVATIONS = Table(
-    "weather_data",
-    schemas.WEATHER_DATA,
-    dated_by="timestamp_utc",
-    sorted_by=("city_name", "timestamp_utc", "id"),
-)
-CITIES = Table("cities_config", schemas.CITIES_CONFIG)
-LEGACY_WEATHER = Table("legacy_weather", schemas.LEGACY_WEATHER)
-
 
 def with_new_ids(
     store: Store, table: Table, rows: DataFrame, order: Sequence[str], column: str = "id"

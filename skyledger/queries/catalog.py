@@ -1,8 +1,10 @@
 """The ready-made queries by name."""
 
+import inspect
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.queries import analysis, ingest, learning, monitoring, panels, streams, upkeep
 
@@ -12,3 +14,10 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in vars(module).items()
     if getattr(function, "is_query", False)
 }
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
+    """Run a query by name, as of ``now`` if its result depends on the time."""
+    function = QUERIES[name]
+    is_timed = "now" in inspect.signature(function).parameters
+    return function(spark, data_dir, now=now) if is_timed else function(spark, data_dir)

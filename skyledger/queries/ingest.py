@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.plans import extraction, hourly, legacy, locations, responses, roster, staging
-from skyledger.plans.tables import LEGACY_WEATHER, OBSERVATIONS
 from skyledger.queries.support import SNAPSHOT_TIME, query, trial_store
 from skyledger.schemas import READING, RECORD
 from skyledger.sources.inputs import read_input
+from skyledger.sources.tables import LEGACY_WEATHER, OBSERVATIONS
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +77,16 @@ def hourly_etl_load(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT
     return load.appended.select("response_id", *RECORD)
 
 
+@query
+def hourly_etl_load_true_utc(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """What the hourly job appends when it reads each reported time in its city's zone."""
+    store = trial_store(spark, data_dir, OBSERVATIONS)
+    load = hourly.run_hourly_job(store, data_dir, now, correct_zones=True)
+    return load.appended.select("response_id", *RECORD)
+
+
 @query
 def hourly_etl_report(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
@@ -145,3 +155,11 @@ def roster_daily_messages(
     landed = read_input(spark, data_dir, "roster_responses")
     roster.run_roster_job(store, landed, read_input(spark, data_dir, "roster_fallback"), greeting)
     return store.read(roster.MESSAGES)
+
+
+@query
+def roster_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster run's reported number of people, beside how many it listed and skipped."""
+    landed = read_input(spark, data_dir, "roster_responses")
+    fallback = read_input(spark, data_dir, "roster_fallback")
+    return roster.headcounts(roster.read_rosters(landed, fallback))

@@ -98,6 +98,19 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrivals(observations(spark, data_dir))
 
 
+@query
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that were stored more than once with different temperatures."""
+    return audits.conflicting_readings(observations(spark, data_dir))
+
+
+@query
+def unmonitored_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that have observations but are switched off, misspelt or not configured."""
+    cities = read_input(spark, data_dir, "cities_config")
+    return audits.unmonitored_cities(observations(spark, data_dir), cities)
+
+
 @query
 def shadowed_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active cities that are never polled because another entry takes their key."""
@@ -123,6 +136,12 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_health.run_reconciliation(_responses(spark, data_dir), polled)
 
 
+@query
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of failed call are worth retrying."""
+    return api_health.retry_outcomes(_responses(spark, data_dir))
+
+
 @query
 def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations for which the API kept failing, run after run."""

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.plans.hourly import FORECASTS
 from skyledger.plans.loading import loaded_rows
 from skyledger.plans.locations import read_locations
-from skyledger.plans.tables import OBSERVATIONS
 from skyledger.queries.support import query, trial_store
 from skyledger.schemas import READING, RECORD
 from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
+from skyledger.sources.tables import OBSERVATIONS
 from skyledger.streaming import ingest, monitors, serving
 from skyledger.streaming.runner import replayed
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import clock
 from skyledger.schemas import INSTANT
-from skyledger.sources.inputs import input_path, read_input
+from skyledger.sources.inputs import copy_input, read_input
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import DAY, Store, Table
 
@@ -43,5 +43,5 @@ def trial_store(spark: SparkSession, data_dir: str, *copied: Table) -> Store:
     store = Store(spark, scratch_folder(spark, "store"))
     with store.transaction():
         for table in copied:
-            store.link(table, input_path(data_dir, table.name))
+            copy_input(store, data_dir, table)
     return store

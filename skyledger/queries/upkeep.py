@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from skyledger.plans import cities, legacy, maintenance, relational
 from skyledger.plans.locations import read_default_cities
-from skyledger.plans.tables import CITIES, OBSERVATIONS
 from skyledger.queries.support import SNAPSHOT_TIME, observations, query, trial_store
 from skyledger.schemas import CITY, PLACE, POINT, READING
-from skyledger.sources.inputs import input_path, read_history, read_input
+from skyledger.sources.inputs import input_path, read_input
 from skyledger.sources.jdbc import Database
+from skyledger.sources.parquet import read_history
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.tables import CITIES, OBSERVATIONS
 
 
 @query

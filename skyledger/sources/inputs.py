@@ -1,76 +1,38 @@
-"""Parquet inputs, read with declared schemas."""
+"""A folder of input tables: Parquet files or folders named ``<table>.parquet``, or a store."""
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skyledger import schemas
-
-
-class SchemaMismatch(ValueError):
-    """Files lack a required column, or hold a column with another type than declared."""
-
-
-def check_schema(found: StructType, declared: StructType, required: Collection[str], path: str):
-    """Raise ``SchemaMismatch`` unless ``found`` can be read as ``declared`` without loss."""
-    problems = [f"{name} is missing" for name in required if name not in found.names]
-    for field in declared:
-        if field.name in found.names and found[field.name].dataType != field.dataType:
-            held, wanted = found[field.name].dataType, field.dataType
-            problems.append(f"{field.name} is {held.simpleString()}, not {wanted.simpleString()}")
-    if problems:
-        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
-
-
-def read_parquet(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
-) -> DataFrame:
-    """Read files as ``schema``. An ``optional`` column that the files lack is left out.
-
-    Spark would fill any missing column with nulls, so one footer is checked first.
-    """
-    found = spark.read.parquet(path).schema
-    check_schema(found, schema, [name for name in schema.names if name not in optional], path)
-    present = [name for name in schema.names if name in found.names]
-    return spark.read.schema(schema).parquet(path).selectExpr(*present)
+from skyledger.sources.files import SharedPath
+from skyledger.sources.parquet import read_parquet
+from skyledger.sources.store import Store, Table
+from skyledger.sources.tables import BASE_TABLES
 
 
 def input_path(folder: str, name: str) -> str:
-    """Where a folder of input tables holds the table ``name``."""
+    """Where a folder of Parquet inputs holds the table ``name``."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def has_files(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table ``name`` as plain Parquet."""
+    return SharedPath(spark, input_path(folder, name)).exists()
+
+
 def read_input(
     spark: SparkSession, folder: str, name: str, optional: Collection[str] = ()
 ) -> DataFrame:
-    """Read one of ``schemas.INPUT_TABLES`` from a folder of input tables."""
+    """Read one of ``schemas.INPUT_TABLES``. An ``optional`` column may be missing."""
+    if name in BASE_TABLES and (store := Store(spark, folder)).has(BASE_TABLES[name]):
+        return store.read(BASE_TABLES[name])
     return read_parquet(spark, input_path(folder, name), schemas.INPUT_TABLES[name], optional)
 
 
-def read_history(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:
-    """Read observation files of several ages as one table with the current 22 columns.
-
-    ``layouts`` maps a label, returned as ``layout``, to a path. Columns are matched by name, and
-    those that a file predates are null. Every footer is checked for conflicting types, and a
-    file without a required column stops the scan with its name.
-    """
-    required = ("id", *schemas.REQUIRED_VALUES)
-    history = None
-    for label, path in layouts.items():
-        found = spark.read.option("mergeSchema", True).parquet(path).schema
-        check_schema(found, schemas.WEATHER_DATA, required, path)
-        file = F.col("_metadata.file_path")
-        guarded = {
-            name: F.coalesce(name, F.raise_error(F.concat(file, F.lit(f": {name} is missing"))))
-            for name in required
-        }
-        rows = (
-            spark.read.schema(schemas.WEATHER_DATA)
-            .parquet(path)
-            .withColumns(guarded)
-            .select(F.lit(label).alias("layout"), *schemas.WEATHER_DATA.names)
-        )
-        history = rows if history is None else history.unionByName(rows)
-    return history
+def copy_input(store: Store, folder: str, table: Table) -> None:
+    """Start a table that the store lacks as a copy of an input. Plain Parquet is only linked."""
+    if has_files(store.spark, folder, table.name):
+        store.link(table, input_path(folder, table.name))
+    elif not store.has(table):
+        store.append(table, read_input(store.spark, folder, table.name))

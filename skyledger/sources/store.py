@@ -26,7 +26,7 @@ from skyledger import schemas
 from skyledger.functions import clock
 from skyledger.session import configure
 from skyledger.sources.files import SharedPath
-from skyledger.sources.inputs import read_parquet
+from skyledger.sources.parquet import read_parquet
 
 DAY = "utc_day"
 UNDATED = "none"

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger import schemas
 from skyledger.operators.ranking import top_row
 from skyledger.plans.hourly import load_responses
-from skyledger.plans.tables import OBSERVATIONS
 from skyledger.schemas import READING
 from skyledger.sources.store import UNDATED, Store, Table
+from skyledger.sources.tables import OBSERVATIONS
 from skyledger.streaming.runner import start
 
 UNTIMED = Table("untimed_quarantine", schemas.WEATHER_DATA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans import dashboard, views
-from skyledger.plans.tables import upsert
+from skyledger.plans.writing import upsert
 from skyledger.schemas import CITY
 from skyledger.sources.store import Store, Table
 from skyledger.streaming.runner import start

@@ -41,6 +41,8 @@ def _time(draw: random.Random) -> datetime:
         return draw.choice(EDGES + CLOCK_CHANGES) + draw.choice([-1, 0, 0, 1]) * TICK
     if kind < 0.75:
         return NOW - timedelta(minutes=30 * draw.randrange(-6, 170))
+    if kind < 0.8:
+        return ago(days=30, hours=draw.randrange(-6, 60, 3))
     return NOW - timedelta(microseconds=draw.randrange(10**11 * 3))
 
 

@@ -1,17 +1,21 @@
 """Builders for small tables, and comparisons of results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.queries.support import presented
 from skyledger.schemas import INPUT_TABLES
+from skyledger.sources.files import SharedPath
 
 NOW = datetime(2024, 4, 8, 12)
 
@@ -121,3 +125,14 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 def only(rows: list[dict], *names: str) -> list[dict]:
     return [{name: row[name] for name in names} for row in rows]
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopped_before_publishing():
+    """Run a job that writes all its files but is killed just before it publishes them."""
+    with patch.object(SharedPath, "publish_text", side_effect=Stopped), pytest.raises(Stopped):
+        yield

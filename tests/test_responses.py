@@ -51,6 +51,21 @@ def test_roster_messages(spark, data_dir):
     assert_same_rows(result, only(expected, *result.columns))
 
 
+def test_roster_headcounts(spark, data_dir):
+    result = QUERIES["roster_headcounts"](spark, data_dir)
+    assert_same_rows(result, only(row_by_row.rosters(data_dir), *result.columns))
+
+
+def test_the_load_can_store_true_utc_times(spark, data_dir):
+    result = QUERIES["hourly_etl_load_true_utc"](spark, data_dir)
+    expected = [
+        row | {"timestamp_utc": row["corrected_utc"] or row["timestamp_utc"]}
+        for row in row_by_row.forecasts(data_dir)
+        if row["outcome"] == "loaded"
+    ]
+    assert_same_rows(result, only(expected, *result.columns))
+
+
 def test_reconciliation_accounts_for_every_response_and_location(spark, data_dir):
     runs = defaultdict(list)
     for row in row_by_row.forecasts(data_dir):
