@@ -1,4 +1,4 @@
-"""Control over how often an expression is evaluated."""
+"""Control over how often, and in how many tasks, costly expressions are evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,14 @@ def with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     for name, value in values.items():
         rows = rows.withColumn(name, F.explode(F.array(value)))
     return rows
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to more tasks if it would leave most cores idle.
+
+    Landed text compresses so well that minutes of parsing can fit into one input split. A scan
+    that already fills the cluster is returned as it is, and is never shuffled.
+    """
+    splits = scanned.rdd.getNumPartitions()
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(min(cores, 16 * splits)) if 0 < splits < cores else scanned

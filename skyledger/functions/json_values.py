@@ -1,4 +1,10 @@
-"""Read untrusted JSON through the variant type, which keeps absent, null and mistyped apart."""
+"""Read untrusted JSON through the variant type, which keeps absent, null and mistyped apart.
+
+``with_document`` parses a body once. The functions that take a path, such as ``.daily.sunrise[0]``,
+read from that document; those that take a column read one of its values.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,69 +13,96 @@ from pyspark.sql.types import DataType
 from skyledger import schemas
 from skyledger.functions import text
 from skyledger.functions.evaluation import with_computed_once
+from skyledger.functions.numbers import if_finite
 from skyledger.session import configure
 
+# The first two letters of Spark's name for a variant's type, and JSON's name for it.
+_JSON_TYPES = "VO:null,BO:boolean,BI:number,DE:number,DO:number,ST:string,AR:array,OB:object"
+
 
 def with_document(rows: DataFrame, body: Column) -> DataFrame:
-    """Add ``document``: ``body`` as a variant if it is exactly one JSON object, else null.
+    """Add ``document``, which is null unless ``body`` is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. The body is therefore
     parsed as the list ``[body, checksum]``, which has that second element only if nothing does.
     """
     configure(rows.sparkSession)
-    checksum = F.xxhash64(body).cast("string")
-    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")))
-    pair = F.col("_framed")
-    is_whole = text_of(pair, "[1]") == checksum
-    document = F.when(is_whole & is_object(pair, "[0]"), child(pair, "[0]"))
-    return with_computed_once(rows, _framed=framed, document=document).drop("_framed")
+    checksum = F.xxhash64(body)
+    framed = F.concat(F.lit("["), body, F.lit(","), checksum.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get("document", "$[1]", "bigint") == checksum
+    parsed = with_computed_once(rows, document=F.try_parse_json(framed))
+    return parsed.withColumn("document", F.when(is_whole & is_object(""), F.col("document")))
+
+
+def _read(path: str, kind: str) -> Column:
+    return F.expr(f"try_variant_get(document, '$[0]{path}', '{kind}')")
 
 
-def child(value: Column, path: str) -> Column:
-    """The value at a path such as ``.daily.sunrise[0]``. It is SQL null only if absent."""
-    return F.try_variant_get(value, f"${path}", "variant")
+def value_at(path: str) -> Column:
+    """The value at ``path``. It is SQL null only if absent."""
+    return _read(path, "variant")
 
 
-def text_of(value: Column, path: str = "") -> Column:
+def text_at(path: str) -> Column:
     """A string's content or any other value's JSON; null if absent or JSON null."""
-    return F.try_variant_get(value, f"${path}", "string")
+    return _read(path, "string")
 
 
-def is_object(value: Column, path: str = "") -> Column:
+def elements_at(path: str) -> Column:
+    """The values of the list at ``path``; null if there is no list."""
+    return _read(path, "array<variant>")
+
+
+def is_object(path: str) -> Column:
     """Whether there is a JSON object at ``path``."""
-    return F.try_variant_get(value, f"${path}", "struct<>").isNotNull()
+    return _read(path, "struct<>").isNotNull()
+
+
+def member_types(path: str) -> Column:
+    """A map from each key of the object at ``path`` to the ``json_type`` of its value."""
+    return F.transform_values(_read(path, "map<string, variant>"), lambda _, one: json_type(one))
 
 
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'; SQL null if absent."""
-    names = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
-    names |= dict.fromkeys(("BI", "DE", "DO"), "number")
-    by_prefix = F.str_to_map(F.lit(",".join(f"{key}:{name}" for key, name in names.items())))
-    return by_prefix[F.substring(F.schema_of_variant(value), 1, 2)]
+    return F.expr(f"str_to_map('{_JSON_TYPES}')")[_type_code(value)]
+
+
+def _type_code(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 2)
 
 
 def number(value: Column) -> Column:
     """A JSON number as a double; null for anything else, also for digits in quotes."""
-    return F.when(json_type(value) == "number", F.try_variant_get(value, "$", "double"))
+    return F.when(_type_code(value).isin("BI", "DE", "DO"), value.try_cast("double"))
 
 
-def measure(value: Column, kind: DataType) -> Column:
-    """A number, or a string that spells one, as a double or an int; else null.
+def with_measures(
+    rows: DataFrame, paths: Mapping[str, str], kinds: Mapping[str, DataType]
+) -> DataFrame:
+    """Add a double or int for each path, and count the ``absent_values`` and ``invalid_values``.
 
-    For an int, a JSON number is rounded half away from zero, but a string must spell an integer.
+    Valid are null, numbers within the type, and strings that spell one. For an int a number is
+    rounded half away from zero, but a string must spell an integer. Each step is a projection of
+    its own, so that the next one does not compute it again wherever it refers to it.
     """
-    spelled = F.btrim(text_of(value), F.lit(" \t\r\n"))
+    raw = {name: F.col(f"_{name}") for name in paths}
+    read = {name: _measure(raw[name], kinds[name]) for name in paths}
+    finite = {name: if_finite(F.col(name)) for name in paths if kinds[name] == schemas.DOUBLE}
+    absent = (f"int(_{name} IS NULL)" for name in paths)
+    invalid = (f"int({name} IS NULL AND _{name}::string IS NOT NULL)" for name in paths)
+    counts = {"absent_values": " + ".join(absent), "invalid_values": " + ".join(invalid)}
+    return (
+        rows.withColumns({f"_{name}": value_at(path) for name, path in paths.items()})
+        .withColumns(read)
+        .withColumns(finite)
+        .withColumns({name: F.expr(total) for name, total in counts.items()})
+        .drop(*(f"_{name}" for name in paths))
+    )
+
+
+def _measure(value: Column, kind: DataType) -> Column:
+    spelled = F.btrim(value.cast("string"), F.lit(" \t\r\n"))
     if kind == schemas.DOUBLE:
-        return text.to_double(spelled)
-    return F.coalesce(text.to_int(spelled), F.round(number(value)).try_cast("int"))
-
-
-def is_invalid(value: Column, read: Column) -> Column:
-    """Whether ``value`` holds something other than null although ``read`` came out null."""
-    return read.isNull() & text_of(value).isNotNull()
-
-
-def member_types(value: Column, path: str) -> Column:
-    """A map from each key of the object at ``path`` to the ``json_type`` of its value."""
-    members = F.try_variant_get(value, f"${path}", "map<string, variant>")
-    return F.transform_values(members, lambda _, member: json_type(member))
+        return F.coalesce(number(value), text.to_number(spelled))
+    return F.coalesce(F.round(number(value)).try_cast("int"), text.to_int(spelled))

@@ -15,6 +15,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
+def if_finite(value: Column) -> Column:
+    """``value`` where it is finite, else null."""
+    return F.when(is_finite(value), value)
+
+
 def decimal_mean(name: str, places: int) -> Column:
     """Aggregate: the mean of the values as written in decimal, rounded half to even.
 

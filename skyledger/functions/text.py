@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.numbers import is_finite
 
 # The parts of an ISO 8601 time, as regular expressions.
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -27,10 +26,9 @@ def matching(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
-def to_double(text: Column) -> Column:
-    """A finite decimal number, with optional sign and exponent."""
-    value = matching(text, _DECIMAL).try_cast("double")
-    return F.when(is_finite(value), value)
+def to_number(text: Column) -> Column:
+    """A decimal number with optional sign and exponent; infinite if a double cannot hold it."""
+    return matching(text, _DECIMAL).try_cast("double")
 
 
 def to_int(text: Column) -> Column:
@@ -65,6 +63,6 @@ def iso_wall_clock(iso: Column) -> Column:
 
 def iso_instant(iso: Column) -> Column:
     """The instant of a well-formed ISO text, which is taken as UTC if it has no offset."""
-    written = F.regexp_substr(iso, F.lit(rf"[+-]{HOUR_MINUTE}\z"))
-    offset = F.coalesce(written, F.lit("00:00")).cast("interval hour to minute")
+    nonzero = F.regexp_substr(F.right(iso, F.lit(6)), F.lit(rf"[+-](?!00:00){HOUR_MINUTE}"))
+    offset = F.coalesce(nonzero.cast("interval hour to minute"), F.expr("INTERVAL 0 MINUTE"))
     return clock.to_instant(iso_wall_clock(iso) - offset)

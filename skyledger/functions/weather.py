@@ -62,9 +62,9 @@ def city_key(name: Column | str) -> Column:
 
 def describe(code: Column) -> Column:
     """The wording of a weather code, or 'Unknown (<code>)'."""
-    wording = F.create_map(*(F.lit(item) for pair in WEATHER_CODES.items() for item in pair))
+    pairs = ", ".join(f"{number}, '{words}'" for number, words in WEATHER_CODES.items())
     unknown = F.concat(F.lit("Unknown ("), or_none(code.cast("string")), F.lit(")"))
-    return F.coalesce(F.try_element_at(wording, code), unknown)
+    return F.coalesce(F.try_element_at(F.expr(f"map({pairs})"), code), unknown)
 
 
 def or_none(value: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.numbers import is_finite
+from skyledger.functions.numbers import if_finite
 from skyledger.functions.weather import plausible
 from skyledger.operators import timeline
 from skyledger.operators.skew import salted_join
@@ -68,8 +68,7 @@ def learn_profiles(observations: DataFrame, runs: DataFrame) -> DataFrame:
     """One row of ``PROFILES`` for each city, from its observations and their ``flat_runs``."""
     statistics = []
     for name, least in _LEAST_SPREAD.items():
-        signal = _signal(name, F.col("temperature"))
-        value = F.when(is_finite(signal), signal)
+        value = if_finite(_signal(name, F.col("temperature")))
         quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 200)
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(least))
         doubt = F.sqrt(1 + F.try_divide(F.lit(_PRIOR_READINGS), F.count(value)))

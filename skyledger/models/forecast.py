@@ -35,8 +35,8 @@ def _with_history(hours: DataFrame) -> DataFrame:
     same_hour = Window.partitionBy(*CITY, F.pmod("hour", F.lit(24))).orderBy("hour")
     return (
         hours.withColumns({"actual": at(HOURS_AHEAD), **rises})
-        .withColumn("change", F.col("actual") - temperature)
-        .withColumns({name: linear.clamped(F.col(name), _MAX_CHANGE) for name in ("change", *rises)})
+        .withColumn("change", linear.clamped(F.col("actual") - temperature, _MAX_CHANGE))
+        .withColumns({name: linear.clamped(F.col(name), _MAX_CHANGE) for name in rises})
         .withColumn("habit", F.avg("change").over(same_hour.rangeBetween(-24 * _HABIT_DAYS, -24)))
     )
 

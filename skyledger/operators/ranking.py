@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
@@ -18,6 +18,6 @@ def top_rows(
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
-def top_row(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+def top_row(rows: DataFrame, keys: Sequence[Column | str], *order: Column | str) -> DataFrame:
     """The first row of each group, whole."""
     return top_rows(rows, keys, order, 1).drop("position")

@@ -34,6 +34,12 @@ def _with_shares(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> Data
     return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_group")
 
 
+def _within_broadcast_limit(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -44,11 +50,14 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of skewed ``rows`` with a ``lookup`` that has few rows per key.
 
-    The rows of a heavy key are dealt out by ``spread_by`` and by the partition they come from,
+    A lookup within Spark's broadcast limit needs no shuffle, and is joined as it is. Beyond that,
+    the rows of a heavy key are dealt out by ``spread_by`` and by the partition they come from,
     which also separates identical copies; its lookup rows go to every part. A retried task deals
     the same way. ``census`` has the keys of ``rows`` and is counted instead where that is cheaper.
     Keys must have the same types on both sides.
     """
+    if _within_broadcast_limit(lookup):
+        return rows.join(lookup, list(keys), how)
     heavy = _heavy_groups(rows if census is None else census, keys)
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), F.col("_shares"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.functions import json_values as json
+from skyledger.functions.evaluation import spread
 from skyledger.plans.responses import is_ok, judge_responses, with_answer
 
 # The columns of the reconciliation, and the outcomes that each counts.
@@ -129,11 +130,10 @@ def payload_field_census(responses: DataFrame) -> DataFrame:
 
     Bodies come in few shapes, so responses are counted by shape and only shapes are taken apart.
     """
-    document = F.col("document")
-    types = (json.member_types(document, path).alias(name) for name, path in _SECTIONS.items())
+    types = (json.member_types(path).alias(name) for name, path in _SECTIONS.items())
     shapes = (
-        with_answer(responses.where(is_ok()))
-        .where(document.isNotNull())
+        with_answer(spread(responses).where(is_ok()))
+        .where("document IS NOT NULL")
         .select("response_id", "run_at", F.to_json(F.struct(*types)).alias("shape"))
         .distinct()
         .groupBy("shape")

@@ -1,8 +1,6 @@
 """The older daily job, which polls bare coordinates, and its history."""
 
 from datetime import datetime, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,20 +43,16 @@ def judge_runs(responses: DataFrame) -> DataFrame:
 
     This job is stricter than the hourly one: a value may be null, but its key must be there.
     """
-    document = F.col("document")
-    nodes = {name: json.child(document, f".current_weather.{name}") for name in LEGACY_MEASURES}
-    measures = {name: json.measure(node, LEGACY_MEASURES[name]) for name, node in nodes.items()}
-    invalid = (json.is_invalid(node, F.col(name)) for name, node in nodes.items())
+    paths = {name: f".current_weather.{name}" for name in LEGACY_MEASURES}
     cause = (
         F.when(~is_ok(), "http_error")
-        .when(document.isNull(), "bad_json")
-        .when(reduce(or_, (node.isNull() for node in nodes.values())), "missing_field")
-        .when(reduce(or_, invalid), "bad_value")
+        .when(F.col("document").isNull(), "bad_json")
+        .when(F.col("absent_values") > 0, "missing_field")
+        .when(F.col("invalid_values") > 0, "bad_value")
     )
     has_failed = F.col("cause").isNotNull()
     return (
-        with_answer(responses)
-        .withColumns(measures)
+        json.with_measures(with_answer(responses), paths, LEGACY_MEASURES)
         .withColumn("cause", cause)
         .withColumn("body", F.when(has_failed, F.col("body")))
         .drop("document")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.operators.skew import salted_join
+from skyledger.operators.ranking import top_row
 from skyledger.plans.views import define_views
 from skyledger.schemas import CITY, INSTANT, READING
 from skyledger.sources.scratch import materialize
@@ -127,27 +127,29 @@ def retention_preview(
     return per_city.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
-def repeated_readings(observations: DataFrame) -> DataFrame:
-    """Readings stored more than once, with the id to keep and the number of ``copies``."""
-    return (
-        observations.where("timestamp_utc IS NOT NULL")
-        .groupBy(*READING)
-        .agg(F.max("id").alias("kept_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+def _reading() -> list[Column | str]:
+    """What copies have in common. A row without a UTC time is a copy of no other."""
+    return [*READING, F.when(F.col("timestamp_utc").isNull(), F.col("id"))]
 
 
-def _with_superseded(observations: DataFrame, repeats: DataFrame) -> DataFrame:
-    marked = salted_join(observations, repeats, READING, ["id"], "left")
-    return marked.withColumn("superseded", F.col("id") != F.coalesce("kept_id", "id"))
+def _last_copies(observations: DataFrame) -> DataFrame:
+    return top_row(observations, _reading(), F.desc("id"))
 
 
 def deduplicate(store: Store) -> DataFrame:
-    """Keep only the last stored row of each reading. Returns the ``repeated_readings``."""
-    repeats = materialize(repeated_readings(store.read(OBSERVATIONS)))
+    """Keep only the last stored row of each reading.
+
+    Returns the readings that were stored more than once, with their ``kept_id`` and ``copies``.
+    """
+    repeats = materialize(
+        store.read(OBSERVATIONS)
+        .where("timestamp_utc IS NOT NULL")
+        .groupBy(*READING)
+        .agg(F.max("id").alias("kept_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
     if days := OBSERVATIONS.days_of(repeats):
-        marked = _with_superseded(store.read(OBSERVATIONS, days), repeats)
-        store.replace(OBSERVATIONS, marked.where("NOT superseded"), days)
+        store.replace(OBSERVATIONS, _last_copies(store.read(OBSERVATIONS, days)), days)
     return repeats
 
 
@@ -158,36 +160,39 @@ def nightly_maintenance(
     offset: timedelta = clock.COLLECTOR_OFFSET,
 ) -> DataFrame:
     """Backfill, deduplicate and expire in one rewrite. Returns what became of each city's rows."""
+    is_expired = _is_expired(now, days_to_keep)
     backfill = {
         "timestamp_utc": utc_time(offset),
         "backfilled": F.col("timestamp_utc").isNull() & F.col("timestamp").isNotNull(),
     }
-    repeats = materialize(repeated_readings(store.read(OBSERVATIONS).withColumns(backfill)))
-
-    def judged(days: list[str] | None = None) -> DataFrame:
-        marked = _with_superseded(store.read(OBSERVATIONS, days).withColumns(backfill), repeats)
-        return marked.withColumn("kept", ~F.col("superseded") & ~_is_expired(now, days_to_keep))
-
-    counts = {
-        "rows_before": F.count("*"),
-        "backfilled": F.count_if("backfilled"),
-        "duplicates_removed": F.count_if("superseded"),
-        "expired": F.count_if(~F.col("superseded") & ~F.col("kept")),
-        "rows_after": F.count_if("kept"),
-    }
-    latest = F.max(F.when(F.col("kept"), F.col("timestamp_utc"))).alias("latest_utc")
-    accounts = materialize(
-        judged().groupBy(*CITY, DAY).agg(*(n.alias(name) for name, n in counts.items()), latest)
-    )
-    changed = distinct_days(accounts.where("backfilled > 0 OR rows_after < rows_before"))
-    if changed:
-        surviving = set(distinct_days(accounts.where("rows_after > 0")))
-        rewritten = judged([day for day in changed if day in surviving]).where("kept")
-        store.replace(OBSERVATIONS, rewritten, changed)
+    accounts = materialize(_accounts(store.read(OBSERVATIONS).withColumns(backfill), is_expired))
+    # Backfilled rows leave the undated folder, and simply join a day that loses no row.
+    changed = [UNDATED, *distinct_days(accounts.where("rows_after < rows_before"))]
+    surviving = {UNDATED, *distinct_days(accounts.where("rows_after > 0"))}
+    rows = store.read(OBSERVATIONS, surviving.intersection(changed)).withColumns(backfill)
+    store.replace(OBSERVATIONS, _last_copies(rows).where(~is_expired), changed)
+    counts = accounts.drop(*CITY, DAY, "latest_utc").columns
     totals = (F.sum(name).alias(name) for name in counts)
     return accounts.groupBy(*CITY).agg(*totals, F.max("latest_utc").alias("latest_utc"))
 
 
+def _accounts(backfilled: DataFrame, is_expired: Column) -> DataFrame:
+    """Per city and day, how many rows each step of the nightly job changes or removes."""
+    readings = backfilled.groupBy(*_reading()).agg(
+        F.count("*").alias("copies"),
+        F.count_if("backfilled").alias("backfilled"),
+        F.max_by(~is_expired, "id").alias("stays"),
+    )
+    return readings.groupBy(*CITY, OBSERVATIONS.day().alias(DAY)).agg(
+        F.sum("copies").alias("rows_before"),
+        F.sum("backfilled").alias("backfilled"),
+        F.sum(F.col("copies") - 1).alias("duplicates_removed"),
+        F.count_if(~F.col("stays")).alias("expired"),
+        F.count_if("stays").alias("rows_after"),
+        F.max(F.when(F.col("stays"), F.col("timestamp_utc"))).alias("latest_utc"),
+    )
+
+
 def cluster_observations(store: Store, days: list[str] | None = None) -> None:
     """Rewrite the table, or some days, so that a city's rows of a day lie together in time order.
 

@@ -4,15 +4,13 @@ Bodies are parsed where they are read, and repeated deliveries are removed after
 shuffle moves a few numbers per response rather than its JSON.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import clock, text, zones
 from skyledger.functions import json_values as json
+from skyledger.functions.evaluation import spread
 from skyledger.functions.weather import describe
 from skyledger.operators.skew import salted_join
 
@@ -55,7 +53,7 @@ def with_answer(responses: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Every distinct response that has a JSON object under status 200, with what it says."""
-    answered = with_answer(responses.where(is_ok())).where("document IS NOT NULL")
+    answered = with_answer(spread(responses).where(is_ok())).where("document IS NOT NULL")
     return _with_values(answered).drop("body").dropDuplicates(["response_id"])
 
 
@@ -65,7 +63,7 @@ def judge_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
     ``corrected_utc`` reads a naive time in the location's zone. Only responses that do not load
     keep their ``body``.
     """
-    parsed = _with_values(with_answer(responses))
+    parsed = _with_values(with_answer(spread(responses)))
     places = locations.withColumn("zone", zones.known_zone(locations.sparkSession, "timezone"))
     placed = salted_join(parsed, places, ["city_key"], ["response_id"], "left", census=responses)
     outcome = F.when(F.col("city_name").isNull(), "unknown_location").otherwise(
@@ -90,50 +88,49 @@ def reading_times(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
 def _with_values(answered: DataFrame) -> DataFrame:
     """Replace ``document`` with typed values and the first ``defect`` that bars a load."""
-    document = F.col("document")
-    nodes = {name: json.child(document, path) for name, path in MEASURE_PATHS.items()}
-    measures = {name: json.measure(node, schemas.RECORD[name]) for name, node in nodes.items()}
-    sun_times = {event: _sun_time(document, event) for event in _SUN_EVENTS}
-    written_time = text.matching(json.text_of(document, ".current.time"), _READING_TIME)
-    read = answered.withColumns({**measures, **sun_times, "_time": written_time})
-
-    invalid = (json.is_invalid(node, F.col(name)).cast("int") for name, node in nodes.items())
-    code = F.coalesce("weathercode", F.when(nodes["weathercode"].isNull(), 0))
-    reported_at = text.iso_instant(F.col("_time"))
-    time_source = (
-        F.when(reported_at.isNull(), "run_time")
-        .when(text.has_offset(F.col("_time")), "offset")
-        .otherwise("naive")
-    )
+    texts = {event: json.text_at(f".daily.{event}[0]") for event in _SUN_EVENTS}
+    texts["_time"] = json.text_at(".current.time")
+    times = {event: _clock_time(F.col(event)) for event in _SUN_EVENTS}
+    times["_time"] = text.matching(F.col("_time"), _READING_TIME)
+    has_no_code = json.value_at(MEASURE_PATHS["weathercode"]).isNull()
     values = {
-        "readable": document.isNotNull(),
-        "invalid_values": reduce(add, invalid),
-        "weathercode": code,
-        "sun_valid": _is_sun_valid(document, "sunrise") & _is_sun_valid(document, "sunset"),
-        "time_source": time_source,
-        "timestamp_utc": F.coalesce(reported_at, "run_at"),
+        "readable": F.col("document").isNotNull(),
+        "weathercode": F.coalesce("weathercode", F.when(has_no_code, 0)),
+        "sun_valid": _is_sun_valid("sunrise") & _is_sun_valid("sunset"),
+        "time_source": (
+            F.when(F.col("timestamp_utc").isNull(), "run_time")
+            .when(text.has_offset(F.col("_time")), "offset")
+            .otherwise("naive")
+        ),
+        "timestamp_utc": F.coalesce("timestamp_utc", "run_at"),
     }
-    derived = {"weather_description": describe(F.col("weathercode")), "defect": _defect(document)}
-    return read.withColumns(values).withColumns(derived).drop("document", "_time")
+    return (
+        json.with_measures(answered, MEASURE_PATHS, schemas.RECORD)
+        .withColumns(texts)
+        .withColumns(times)
+        .withColumn("timestamp_utc", text.iso_instant(F.col("_time")))
+        .withColumns(values)
+        .withColumns({"weather_description": describe(F.col("weathercode")), "defect": _defect()})
+        .drop("document", "_time")
+    )
 
 
-def _sun_time(document: Column, event: str) -> Column:
-    """The clock time of the day's first sunrise or sunset. An offset is dropped, not applied."""
-    iso = text.matching(json.text_of(document, f".daily.{event}[0]"), _SUN_TIME)
-    return F.substring(text.iso_wall_clock(iso).cast("string"), 12, 8)
+def _clock_time(written: Column) -> Column:
+    """The time of day of a sunrise or sunset. An offset is dropped, not applied."""
+    return F.substring(text.iso_wall_clock(text.matching(written, _SUN_TIME)).cast("string"), 12, 8)
 
 
-def _is_sun_valid(document: Column, event: str) -> Column:
-    value = json.child(document, f".daily.{event}")
-    return F.col(event).isNotNull() | value.isNull() | F.to_json(value).isin(*_NOTHING)
+def _is_sun_valid(event: str) -> Column:
+    written = F.coalesce(F.to_json(json.value_at(f".daily.{event}")), F.lit("null"))
+    return F.col(event).isNotNull() | written.isin(*_NOTHING)
 
 
-def _defect(document: Column) -> Column:
+def _defect() -> Column:
     def is_present(path: str) -> Column:
-        return json.child(document, path).isNotNull()
+        return json.value_at(path).isNotNull()
 
     def is_no_object(path: str) -> Column:
-        return ~json.is_object(document, path) & is_present(path)
+        return ~json.is_object(path) & is_present(path)
 
     lacks_uv = ~is_present(".daily.uv_index_max[0]") & is_present(".daily.uv_index_max")
     return (

@@ -33,18 +33,16 @@ def read_rosters(responses: DataFrame, fallback: DataFrame) -> DataFrame:
 
     An entry has a ``name`` and a ``craft``, or the JSON of an unusable ``element``.
     """
-    document = F.col("document")
-    number, people = json.child(document, ".number"), json.child(document, ".people")
+    number, people = json.value_at(".number"), json.value_at(".people")
     is_integer = F.schema_of_variant(number) == "BIGINT"
-    elements = F.try_variant_get(people, "$", "array<variant>")
     runs = (
         json.with_document(responses, F.when(F.col("status") < 400, F.col("body")))
         .select(
             "response_id",
             "run_at",
-            F.when(is_integer, F.try_variant_get(number, "$", "int")).alias("number_of_people"),
+            F.when(is_integer, number.try_cast("int")).alias("number_of_people"),
             (number.isNull() | people.isNull()).alias("used_fallback"),
-            F.coalesce(F.transform(elements, _entry), F.array()).alias("people"),
+            F.coalesce(F.transform(json.elements_at(".people"), _entry), F.array()).alias("people"),
         )
         .dropDuplicates(["response_id"])
     )
@@ -55,11 +53,11 @@ def read_rosters(responses: DataFrame, fallback: DataFrame) -> DataFrame:
 
 
 def _entry(element: Column) -> Column:
-    name, craft = json.child(element, ".name"), json.child(element, ".craft")
+    name, craft = (F.try_variant_get(element, path, "variant") for path in ("$.name", "$.craft"))
     has_name, has_craft = (json.json_type(node).isin("string", "null") for node in (name, craft))
     return F.struct(
-        json.text_of(name).alias("name"),
-        json.text_of(craft).alias("craft"),
+        name.cast(TEXT).alias("name"),
+        craft.cast(TEXT).alias("craft"),
         F.when(has_name & has_craft, None).otherwise(F.to_json(element)).alias("element"),
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.functions import json_values as json
+from skyledger.functions.evaluation import spread
 from skyledger.functions.weather import condition, if_plausible, plausible
 from skyledger.operators import timeline
 from skyledger.operators.ranking import top_row, top_rows
@@ -175,14 +176,13 @@ def daily_country_rankings(observations: DataFrame, size: int = 10) -> DataFrame
 
 def precipitation_by_day(responses: DataFrame) -> DataFrame:
     """Daily precipitation, snowfall and gusts, which are requested but never stored."""
-    document = F.col("document")
     values = (
-        json.number(json.child(document, f".current.{name}")).alias(name)
+        json.number(json.value_at(f".current.{name}")).alias(name)
         for name in ("precipitation", "snowfall", "wind_gusts_10m")
     )
     polls = (
-        with_answer(responses.where(is_ok()))
-        .where(json.is_object(document, ".current"))
+        with_answer(spread(responses).where(is_ok()))
+        .where(json.is_object(".current"))
         .select("city_key", "run_at", "response_id", *values)
     )
     return (

@@ -1,11 +1,12 @@
 WITH texts AS (
     SELECT if(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan', '', COLUMNS(*)::VARCHAR)
+               AS "\0"
     FROM weather_data
 ), missing AS (
-    UNPIVOT (SELECT count(*) AS total_rows, count(*) - count(COLUMNS(*)) FROM texts)
+    UNPIVOT (SELECT count(*) AS total_rows, count(*) - count(COLUMNS(*)) AS "\0" FROM texts)
     ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME column_name VALUE null_count
 ), blank AS (
-    UNPIVOT (SELECT count(*) FILTER (trim(COLUMNS(*), ' ') = '') FROM texts)
+    UNPIVOT (SELECT count(*) FILTER (trim(COLUMNS(*), ' ') = '') AS "\0" FROM texts)
     ON COLUMNS(*) INTO NAME column_name VALUE blank_count
 )
 SELECT column_name,

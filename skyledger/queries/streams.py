@@ -20,7 +20,7 @@ from skyledger.streaming.runner import replayed
 
 
 def _drained(
-    spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, Store], StreamingQuery]
+    spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery]
 ) -> Store:
     store = trial_store(spark, data_dir)
     job(replayed(read_input(spark, data_dir, table)), store).awaitTermination()

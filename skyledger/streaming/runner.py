@@ -1,7 +1,8 @@
 """What all streams share: a file source, and a sink that applies each batch exactly once."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -56,10 +57,28 @@ def start(
             apply_batch(batch)
             store.marks[mark] = number
 
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply_once)
-        .start()
     )
+    with _state_sized_to_cluster(stream.sparkSession):
+        return writer.start()
+
+
+@contextmanager
+def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
+    """Give a new stream one state partition per core, unless the session names a number.
+
+    A stream keeps that number for life, and no adaptive planning corrects Spark's default.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

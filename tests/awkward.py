@@ -82,7 +82,8 @@ def observations(draw: random.Random, count: int) -> list[dict]:
 
 
 def forecast_bodies() -> list[str | None]:
-    bodies = [*BROKEN_BODIES, "{}", " {\n} ", '{"Current":{"weather_code":3}}', '{"a.b":1,"é\\"":[]}']
+    bodies = [*BROKEN_BODIES, "{}", " {\n} "]
+    bodies += ['{"Current":{"weather_code":3}}', '{"a.b":1,"é\\"":[]}']
     for value in ODD_NUMBERS:
         for key in ("temperature_2m", "relative_humidity_2m", "weather_code"):
             bodies.append(f'{{"current":{{"{key}":{value},"cloud_cover":1}}}}')
@@ -119,8 +120,8 @@ def forecast_responses(draw: random.Random) -> list[dict]:
 
 
 def staged_records(draw: random.Random) -> list[dict]:
-    numbers = [None, "", " ", " 7.25 ", "+61", "12,5", "41F", "1e3", "1e999", "NaN", "1d", ".5", "5."]
-    numbers += ["\t1", "1\n", "2147483648", "-2147483648", "007"]
+    numbers = [None, "", " ", " 7.25 ", "+61", "12,5", "41F", "1e3", "1e999", "NaN", "1d"]
+    numbers += [".5", "5.", "\t1", "1\n", "2147483648", "-2147483648", "007"]
     times = [None, "", "2024-04-08T09:00:00", " 2024-04-08T09:00:00.5 ", "2024-02-30T09:00:00"]
     times += ["2024-04-08T09:00", "2024-04-08T24:00:00", "2024-04-08T09:00:00Z"]
     times += ["2024-04-08T09:00:00.123456-03:30", "2024-04-08T09:00:00.1234567Z"]

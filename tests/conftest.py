@@ -8,6 +8,7 @@ import pytest
 from skyledger.session import build_session
 from skyledger.sources.store import Store
 from tests import awkward
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -41,9 +42,18 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward.write_all(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plan as on a large cluster, where no table is small enough to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
-    """The sample tables, and then small ones full of edge cases."""
+    """The sample tables, and then small ones full of edge cases that take the large-table plans."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("nothing_is_small")
     return request.getfixturevalue(request.param)
 
 

@@ -171,7 +171,8 @@ def rosters(folder: str) -> list[dict]:
     runs = []
     for row in distinct(folder, "roster_responses"):
         body = document(row["body"]) or {}
-        failed = row["status"] is None or row["status"] >= 400 or not {"number", "people"} <= {*body}
+        is_whole = "number" in body and "people" in body
+        failed = row["status"] is None or row["status"] >= 400 or not is_whole
         number, people = (len(fallback), fallback) if failed else (body["number"], body["people"])
         is_int = type(number) is int and -(2**31) <= number < 2**31
         listed = people if isinstance(people, list) else []

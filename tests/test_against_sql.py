@@ -1,11 +1,13 @@
 """Every query that has a statement in plain SQL returns the same rows as that statement."""
 
+import re
+
 import pytest
 
 from skyledger.queries import sql
 from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import INPUT_TABLES
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, write_tables
 
 STATED = [name for name in QUERIES if name in sql.names()]
 
@@ -17,7 +19,9 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, sql.load(name)))
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, sql.load(name)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -67,8 +67,9 @@ def test_calls_are_paced(spark):
 def test_the_daily_jobs_can_fetch_for_themselves(spark, store):
     def transport(endpoint: str) -> tuple[int, str]:
         weather = '"temperature":1,"windspeed":2,"winddirection":3,"weathercode":4'
-        is_weather = endpoint == "/v1/forecast?latitude=50.0&longitude=10.0&current_weather=true"
-        return 200, f'{{"current_weather":{{{weather}}}}}' if is_weather else '{"number":0,"people":[]}'
+        if endpoint == "/v1/forecast?latitude=50.0&longitude=10.0&current_weather=true":
+            return 200, f'{{"current_weather":{{{weather}}}}}'
+        return 200, '{"number":0,"people":[]}'
 
     points = frame(spark, "legacy_weather", [city(1), city(2), {}])
     answers = extraction.land_current_weather(store, points, transport, NOW, IMPATIENT)

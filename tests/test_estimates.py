@@ -68,5 +68,6 @@ def test_stored_sketches_answer_any_range_of_many_cities(spark, store):
         estimates.save_city_sketches(store, observations)
     sketches = store.read(estimates.CITY_SKETCHES)
     assert values_of(sketches, "record_count") == [100_000] * 5
-    [cities] = values_of(estimates.cities_between(sketches, ago(days=2).date(), NOW.date()), "cities")
+    three_days = estimates.cities_between(sketches, ago(days=2).date(), NOW.date())
+    [cities] = values_of(three_days, "cities")
     assert abs(cities - 200_000) <= 0.05 * 200_000

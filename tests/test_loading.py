@@ -55,7 +55,8 @@ def test_the_hourly_job_loads_each_response_once(spark, store, inputs):
     assert values_of(store.read(OBSERVATIONS), "id") == [40]
 
     assert hourly.run_hourly_job(store, inputs, NOW).counts == loading.LoadCounts(2, 1, 3, 2)
-    assert values_of(hourly.closing_report(store), "max_temperature", "overall_score") == [(61, "1/2")]
+    report = hourly.closing_report(store)
+    assert values_of(report, "max_temperature", "overall_score") == [(61, "1/2")]
     assert hourly.run_hourly_job(store, inputs, NOW).counts == loading.LoadCounts(0, 0, 0, 0)
 
     stored = loading.loaded_rows(store, hourly.FORECASTS)
@@ -79,10 +80,12 @@ def test_a_row_that_was_removed_is_not_loaded_again(spark, store, inputs):
 
 def test_the_closing_report_describes_the_table_after_the_load(spark, data_dir, tmp_path):
     judged = row_by_row.forecasts(data_dir)
-    loaded = [row | {"id": 10**9 + row["response_id"]} for row in judged if row["outcome"] == "loaded"]
+    numbered = [row | {"id": 10**9 + row["response_id"]} for row in judged]
+    loaded = [row for row in numbered if row["outcome"] == "loaded"]
     failed = sum(row["outcome"] == "bad_value" for row in judged)
     after = write_tables(tmp_path, weather_data=read_table(data_dir, "weather_data") + loaded)
-    [quality], [summary] = (run_sql(after, sql.load(n)) for n in ("quality_report", "weather_summary"))
+    [quality] = run_sql(after, sql.load("quality_report"))
+    [summary] = run_sql(after, sql.load("weather_summary"))
     counts = dict(loaded_records=len(loaded), failed_records=failed)
     expected = quality | summary | counts | {"total_records": len(loaded) + failed}
     result = QUERIES["hourly_etl_report"](spark, data_dir)
@@ -122,7 +125,8 @@ def test_staged_records_are_typed_and_get_unused_ids(spark, data_dir):
     appended = rows_of(QUERIES["load_staged_records"](spark, data_dir))
     new_ids = {row.pop("id") for row in appended}
     assert_same_rows(appended, run_sql(data_dir, sql.load("valid_records")))
-    assert len(new_ids - {row["id"] for row in read_table(data_dir, "weather_data")}) == len(appended)
+    old_ids = {row["id"] for row in read_table(data_dir, "weather_data")}
+    assert len(new_ids - old_ids) == len(appended)
 
 
 def test_staged_records_load_or_are_quarantined_once(spark, store):
@@ -139,7 +143,8 @@ def test_staged_records_load_or_are_quarantined_once(spark, store):
 def test_an_omitted_time_defaults_but_an_explicit_null_stays(spark):
     records = frame(spark, "staged_records", [staged(1, run_at=ago(hours=3))])
     typed = staging.valid_records(records.drop("timestamp_utc", "humidity"))
-    assert values_of(typed, "timestamp", "timestamp_utc", "humidity") == [(None, ago(hours=3), None)]
+    assert values_of(typed, "timestamp", "timestamp_utc") == [(None, ago(hours=3))]
+    assert values_of(typed, "humidity") == [None]
 
 
 def test_an_upsert_is_atomic_and_repeatable(spark, awkward_dir):
@@ -172,7 +177,8 @@ def test_the_daily_job_creates_its_table_and_reports_failed_runs(spark, store):
     assert not store.has(LEGACY_WEATHER)
     for _ in range(2):
         legacy.run_daily_job(store, landed, NOW)
-    assert values_of(store.read(LEGACY_WEATHER), "weathercode", "timestamp") == [(2, ago(hours=-5.5))]
+    stored = store.read(LEGACY_WEATHER)
+    assert values_of(stored, "weathercode", "timestamp") == [(2, ago(hours=-5.5))]
     assert values_of(store.read(legacy.FAILED_RUNS), "response_id", "cause") == [(2, "http_error")]
 
 

@@ -30,7 +30,8 @@ JOBS = {
     "backfill": (maintenance.backfill_utc, sql.load("maintained_rows")),
     "dedupe": (
         maintenance.deduplicate,
-        f"FROM ({sql.load('observations')}) SEMI JOIN ({sql.load('dedupe_observations')}) USING (id)",
+        f"FROM ({sql.load('observations')}) "
+        f"SEMI JOIN ({sql.load('dedupe_observations')}) USING (id)",
     ),
     "retention": (
         lambda store: maintenance.apply_retention(store, NOW),

@@ -64,14 +64,14 @@ def test_every_eligible_row_gets_a_finite_answer(spark, data_dir, name):
 def test_the_felt_temperature_beats_the_thermometer(spark, weather_dir):
     measured = pd.read_parquet(f"{weather_dir}/weather_data.parquet", columns=["id", "temperature"])
     rows = QUERIES["feels_like_model"](spark, weather_dir).toPandas().merge(measured).dropna()
-    error, baseline = ((rows[n] - rows.feels_like).abs().mean() for n in ("predicted", "temperature"))
-    assert error <= 0.7 * baseline
+    baseline = (rows.temperature - rows.feels_like).abs().mean()
+    assert (rows.predicted - rows.feels_like).abs().mean() <= 0.7 * baseline
 
 
 def test_the_forecast_beats_persistence(spark, weather_dir):
     rows = QUERIES["temperature_forecast"](spark, weather_dir).toPandas().dropna()
-    error, baseline = ((rows[n] - rows.actual).abs().mean() for n in ("predicted", "temperature"))
-    assert error <= 0.75 * baseline
+    baseline = (rows.temperature - rows.actual).abs().mean()
+    assert (rows.predicted - rows.actual).abs().mean() <= 0.75 * baseline
 
 
 def test_the_classifier_beats_the_best_constant(spark, weather_dir):
@@ -115,8 +115,9 @@ def test_climate_groups_are_compact(spark, weather_dir):
 
 @pytest.mark.parametrize("distinct", [1, 3, 5, 6])
 def test_there_are_as_many_groups_as_the_cities_allow(spark, distinct):
+    calm = dict(humidity=5, windspeed=0.1)
     rows = [
-        observation(id, city=str(id), temperature=min(id, distinct - 1.0), humidity=5, windspeed=0.1)
+        observation(id, city=str(id), temperature=min(id, distinct - 1.0), **calm)
         for id in range(200)
     ]
     groups = climate.climate_groups(frame(spark, "weather_data", rows))

@@ -23,7 +23,7 @@ from skyledger.sources.inputs import read_input
 from tests.support import NOW, assert_same_rows, read_table, rows_of, run_sql, values_of
 
 
-def test_a_salted_join_equals_the_plain_one(spark):
+def test_a_salted_join_equals_the_plain_one(spark, nothing_is_small):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 50 != 1, F.col("id") % 400)
     rows = spark.range(3000).withColumn("key", key)
     lookup = spark.range(600).select((F.col("id") % 300).alias("key"), F.col("id").alias("found"))
@@ -65,7 +65,8 @@ def test_tiles_cover_a_range_exactly(spark):
     starts = [draw.randrange(-(10**15), 2 * 10**15) for _ in range(80)]
     spans = [(start, start + draw.randrange(10 ** draw.randrange(17))) for start in starts]
     bounds = spark.createDataFrame(spans, "low long, high long")
-    ranges = bounds.withColumns({"start": F.timestamp_micros("low"), "end": F.timestamp_micros("high")})
+    instants = {"start": F.timestamp_micros("low"), "end": F.timestamp_micros("high")}
+    ranges = bounds.withColumns(instants)
     pieces = defaultdict(list)
     for row in time_tiles.cover(ranges, "start", "end").drop("start", "end").collect():
         pieces[row.low, row.high].append((row.width * row.tile, row.width * (row.tile + 1)))
@@ -152,7 +153,8 @@ def _as_points(spark, points: list[tuple]):
 @pytest.mark.parametrize("capacity", [12, 1000])
 def test_nearest_sites(spark, capacity):
     probes, sites = _scattered(1), _scattered(2)
-    found = proximity.with_nearest(_as_points(spark, probes), _as_points(spark, sites), 25, capacity)
+    tables = (_as_points(spark, points) for points in (probes, sites))
+    found = proximity.with_nearest(*tables, 25, capacity)
     expected = [
         dict(id=id, site=int(row.argmin()), distance_km=float(row.min()))
         if row.min() <= 25

@@ -32,7 +32,9 @@ def test_forecast_queries(spark, data_dir, name, wanted):
     assert_same_rows(result, only(expected, *result.columns))
 
 
-@pytest.mark.parametrize("name, failed", [("legacy_daily_etl", False), ("legacy_failed_runs", True)])
+@pytest.mark.parametrize(
+    "name, failed", [("legacy_daily_etl", False), ("legacy_failed_runs", True)]
+)
 def test_legacy_queries(spark, data_dir, name, failed):
     result = QUERIES[name](spark, data_dir)
     expected = [run for run in row_by_row.legacy_runs(data_dir) if bool(run["cause"]) == failed]
@@ -120,3 +122,9 @@ def test_coordinates_are_written_in_their_shortest_plain_form(spark):
     values = spark.createDataFrame(enumerate(numbers), "place int, value double")
     written = values_of(values.withColumn("text", plain_decimal(F.col("value"))), "place", "text")
     assert [text for _, text in written] == list(map(row_by_row.plain_decimal, numbers))
+
+
+def test_coordinates_that_are_no_numbers_do_not_stop_the_job(spark):
+    values = spark.createDataFrame([(float(x),) for x in ("nan", "inf", "-inf")], "value double")
+    written = values.select(plain_decimal(F.col("value")).alias("text"))
+    assert values_of(written, "text") == ["-inf", "inf", "nan"]

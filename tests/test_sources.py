@@ -122,6 +122,7 @@ def test_one_folder_may_mix_layouts_but_not_lose_a_required_column(spark, tmp_pa
     mixed = read_history(spark, {"mixed": str(tmp_path)})
     assert values_of(mixed, "id", "timestamp_utc") == [(1, NOW), (2, None)]
 
-    pq.write_table(arrow_table("weather_data", THREE_DAYS).drop(["country"]), tmp_path / "cut.parquet")
+    without_country = arrow_table("weather_data", THREE_DAYS).drop(["country"])
+    pq.write_table(without_country, tmp_path / "cut.parquet")
     with pytest.raises(Exception, match="cut.parquet: country is missing"):
         read_history(spark, {"mixed": str(tmp_path)}).collect()

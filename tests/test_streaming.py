@@ -127,7 +127,8 @@ def test_a_replay_brings_every_row_in_several_batches(spark, store, sample_dir):
     sizes = []
     rows = read_input(spark, sample_dir, "weather_data")
     stream = runner.replayed(rows, batches=4)
-    runner.start(stream, store, "sizes", lambda batch: sizes.append(batch.count())).awaitTermination()
+    counting = runner.start(stream, store, "sizes", lambda batch: sizes.append(batch.count()))
+    counting.awaitTermination()
     assert (len(sizes), sum(sizes)) == (4, rows.count())
 
 
