@@ -18,14 +18,15 @@ MAX_SLICES = 8192
 BROADCAST_ROWS = 1_000_000
 
 
-def _shares(rows: DataFrame) -> int:
+def shares(rows: DataFrame) -> int:
+    """Into how many equal shares rows are divided so that one fits comfortably into a task."""
     return SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def _heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hash of each heavy key, ``_group``, and how many shares of the rows it holds."""
     sizes = rows.groupBy(F.xxhash64(*keys).alias("_group")).count()
-    held = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * _shares(rows))
+    held = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * shares(rows))
     return F.broadcast(sizes.select("_group", held.alias("_shares")).where("_shares > 1"))
 
 
@@ -79,7 +80,7 @@ def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def with_even_slices(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Add a column that rises with ``order`` and cuts the rows into slices of about equal size."""
-    slices = min(_shares(rows), MAX_SLICES)
+    slices = min(shares(rows), MAX_SLICES)
     cuts = rows.approxQuantile(order, [i / slices for i in range(1, slices)], 0.25 / slices)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     return Bucketizer(splits=splits, inputCol=order, outputCol=name).transform(rows)

@@ -12,8 +12,33 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
+from skyledger.functions.numbers import floor_div
 from skyledger.operators.ranking import top_row
-from skyledger.operators.skew import prefiltered, salted_join
+from skyledger.operators.skew import prefiltered, salted_join, shares
+
+BLOCKS = (clock.DAY, 6 * clock.HOUR, clock.HOUR, 10 * clock.MINUTE, clock.MINUTE)
+
+
+def fitting_block(rows: DataFrame, time: str) -> timedelta:
+    """The longest of ``BLOCKS`` of which even the busiest holds only one task's share of the rows.
+
+    Long blocks are cheapest, as fewer summaries have to meet. The choice costs one scan of the
+    time column, and follows both the size of the cluster and bursts in the data.
+    """
+    lengths = F.explode(F.lit([block // clock.MINUTE for block in BLOCKS])).alias("minutes")
+    loads = (
+        rows.where(F.col(time).isNotNull())
+        .groupBy(clock.slot(time, clock.MINUTE).alias("minute"))
+        .count()
+        .select("*", lengths)
+        .groupBy("minutes", floor_div(F.col("minute"), F.col("minutes")))
+        .agg(F.sum("count").alias("size"))
+        .groupBy("minutes")
+        .agg(F.max("size") / F.sum("size"))
+        .collect()
+    )
+    fitting = [minutes for minutes, busiest in loads if busiest * shares(rows) <= 1]
+    return max(fitting, default=1) * clock.MINUTE
 
 
 def _in_time_order(keys: Sequence[str]) -> WindowSpec:
@@ -59,7 +84,7 @@ def spells(
     time: str,
     label: str,
     max_gap: timedelta,
-    block: timedelta = clock.HOUR,
+    block: timedelta,
 ) -> DataFrame:
     """The longest stretches (``start``, ``end``, ``size``) of successive rows with one ``label``.
 
@@ -104,7 +129,7 @@ def with_trailing_stats(
     time: str,
     value: str,
     span: timedelta,
-    block: timedelta = clock.HOUR,
+    block: timedelta,
 ) -> DataFrame:
     """Add ``count``, ``sum``, ``min`` and ``max`` of ``value`` over (time - span, time].
 

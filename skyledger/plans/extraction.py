@@ -43,7 +43,7 @@ def land(
     """
     answers = materialize(fetch(requests, transport, policy))
     with store.transaction():
-        order = ("requested_at", "endpoint", "attempt")
+        order = (*requests.columns, "attempt")
         landed = with_new_ids(store, table, answers, order, "response_id")
         landed = landed.withColumn("run_at", clock.instant(run_at)).select(*table.schema.names)
         store.append(table, landed)

@@ -93,11 +93,9 @@ def save_daily_rollup(store: Store, rollup: DataFrame) -> None:
     store.replace(DAILY_ROLLUP, fullest, days)
 
 
-def rolling_temperature(observations: DataFrame, block: timedelta = clock.HOUR) -> DataFrame:
-    """Each plausible reading with the statistics of its city's trailing 24 hours.
-
-    One task handles one ``block`` of a city; choose a smaller one if that is still too much.
-    """
+def rolling_temperature(observations: DataFrame, block: timedelta | None = None) -> DataFrame:
+    """Each plausible reading with the statistics of its city's trailing 24 hours."""
+    block = block or timeline.fitting_block(observations, "timestamp_utc")
     kept = ("id", *READING, "temperature")
     readings = distinct_readings(observations.select(*kept)).where(plausible("temperature"))
     return timeline.with_trailing_stats(
@@ -132,8 +130,9 @@ def hourly_series_filled(observations: DataFrame, max_empty_hours: int = 6) -> D
     )
 
 
-def condition_spells(observations: DataFrame, block: timedelta = clock.HOUR) -> DataFrame:
+def condition_spells(observations: DataFrame, block: timedelta | None = None) -> DataFrame:
     """How long dry, foggy and wet weather lasted in each city. A missed poll ends a spell."""
+    block = block or timeline.fitting_block(observations, "timestamp_utc")
     readings = (
         distinct_readings(observations)
         .withColumn("condition", condition(F.col("weathercode")))

@@ -6,7 +6,7 @@ WITH texts AS (
     UNPIVOT (SELECT count(*) AS total_rows, count(*) - count(COLUMNS(*)) AS "\0" FROM texts)
     ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME column_name VALUE null_count
 ), blank AS (
-    UNPIVOT (SELECT count(*) FILTER (trim(COLUMNS(*), ' ') = '') AS "\0" FROM texts)
+    UNPIVOT (SELECT count(if(trim(COLUMNS(*), ' ') = '', 1, NULL)) AS "\0" FROM texts)
     ON COLUMNS(*) INTO NAME column_name VALUE blank_count
 )
 SELECT column_name,

@@ -11,7 +11,6 @@ from skyledger.plans.loading import loaded_rows
 from skyledger.plans.locations import read_locations
 from skyledger.queries.support import query, trial_store
 from skyledger.schemas import READING, RECORD
-from skyledger.sources.inputs import read_input
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import OBSERVATIONS
@@ -23,7 +22,7 @@ def _drained(
     spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery]
 ) -> Store:
     store = trial_store(spark, data_dir)
-    job(replayed(read_input(spark, data_dir, table)), store).awaitTermination()
+    job(replayed(spark, data_dir, table), store).awaitTermination()
     return store
 
 

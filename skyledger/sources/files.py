@@ -11,8 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -43,7 +42,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Make this file appear whole, or raise ``FileExistsError`` if it is already there."""
-        draft = self._hadoop.fs.Path(self._path.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

@@ -56,6 +56,16 @@ class Table:
             date = clock.utc_date(date)
         return F.coalesce(date.cast("string"), F.lit(UNDATED))
 
+    def on_days(self, days: Collection[str]) -> Column:
+        """Whether a row falls on one of ``days``, with bounds that Parquet's statistics can use."""
+        dates = F.lit(list(days)).cast("array<string>").try_cast("array<date>")
+        start, stop = F.array_min(dates), F.date_add(F.array_max(dates), 1)
+        if self.schema[self.dated_by].dataType == schemas.INSTANT:
+            start, stop = (clock.slot_start(F.unix_date(end), clock.DAY) for end in (start, stop))
+        time = F.col(self.dated_by)
+        in_bounds = ((time >= start) & (time < stop)) | (time.isNull() & F.lit(UNDATED in days))
+        return in_bounds & self.day().isin(list(days))
+
     def days_of(self, rows: DataFrame) -> list[str] | None:
         """The days that ``rows`` fall on; ``None``, which means all, if the table has no days."""
         return distinct_days(rows.select(self.day().alias(DAY))) if self.dated_by else None
@@ -93,15 +103,19 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.path = SharedPath(spark, path)
+        self.version = 0
         self._in_transaction = False
         self.refresh()
 
     def refresh(self) -> None:
         """Move to the newest published state."""
-        manifests = self.path / "_manifests"
-        published = [name for name in manifests.names() if name.endswith(".json")]
-        state = json.loads((manifests / published[-1]).read_text()) if published else {}
-        self.version: int = state.get("version", 0)
+        # Versions are consecutive, so doubling steps find the last without listing years of them.
+        while self._manifest(self.version + 1).exists():
+            step = 1
+            while self._manifest(self.version + 2 * step).exists():
+                step *= 2
+            self.version += step
+        state = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.marks: dict[str, int] = state.get("marks", {})
         self._tables = {name: _Contents(**kept) for name, kept in state.get("tables", {}).items()}
 
@@ -111,11 +125,11 @@ class Store:
         if self._in_transaction:
             yield
             return
-        unchanged = self._next_manifest()
+        unchanged = self._state()
         self._in_transaction = True
         try:
             yield
-            if self._next_manifest() != unchanged:
+            if self._state() != unchanged:
                 self._publish()
         except BaseException:
             self.refresh()
@@ -231,16 +245,18 @@ class Store:
         rows = rows.withColumn(DAY, table.day())
         if contents.replaced_days:
             rows = rows.where(~F.col(DAY).isin(contents.replaced_days))
-        return rows if days is None else rows.where(F.col(DAY).isin(list(days)))
+        return rows if days is None else rows.where(table.on_days(days))
+
+    def _manifest(self, version: int) -> SharedPath:
+        return self.path / f"_manifests/{version:010d}.json"
 
-    def _next_manifest(self) -> str:
+    def _state(self) -> str:
         tables = {name: asdict(contents) for name, contents in self._tables.items()}
-        return json.dumps({"version": self.version + 1, "marks": self.marks, "tables": tables})
+        return json.dumps({"marks": self.marks, "tables": tables})
 
     def _publish(self) -> None:
-        manifest = self.path / f"_manifests/{self.version + 1:010d}.json"
         try:
-            manifest.publish_text(self._next_manifest())
+            self._manifest(self.version + 1).publish_text(self._state())
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.path} changed while this job ran") from error
         self.version += 1

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.schemas import INPUT_TABLES
 from skyledger.session import configure
-from skyledger.sources.files import SharedPath
+from skyledger.sources.inputs import has_files, input_path, read_input
 from skyledger.sources.scratch import scratch_folder, scratch_scope
 from skyledger.sources.store import Store
 
@@ -22,13 +23,18 @@ def landed_files(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replayed(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A finished table as a stream of about that many ``batches``, to warm up or try a stream."""
-    spark = configure(rows.sparkSession)
-    folder = f"{scratch_folder(spark, 'replay')}/files"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = sum(name.endswith(".parquet") for name in SharedPath(spark, folder).names())
-    return landed_files(spark, folder, rows.schema, max(1, round(files / batches)))
+def replayed(spark: SparkSession, inputs: str, name: str, batches: int = 3) -> DataFrame:
+    """An input table as a stream of about that many ``batches``, to warm up or try a stream.
+
+    A table of enough files is streamed where it lies. Any other is first copied in slices.
+    """
+    rows, folder = read_input(spark, inputs, name), input_path(inputs, name)
+    if not has_files(spark, inputs, name) or len(rows.inputFiles()) < batches:
+        folder = f"{scratch_folder(configure(spark), 'replay')}/files"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    files_per_batch = max(1, round(len(rows.inputFiles()) / batches))
+    return landed_files(spark, folder, INPUT_TABLES[name], files_per_batch)
 
 
 def start(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import skew, timeline
 from skyledger.plans import dashboard, reports, responses, views
 from skyledger.sources.inputs import read_input
+from skyledger.sources.store import UNDATED
 from skyledger.sources.tables import OBSERVATIONS
 from tests.support import NOW, plan_of, session_settings
 
@@ -32,7 +33,7 @@ SPLITTING = {
         skew.with_even_slices(rows, "id", "slice"), ["key"], "id", "time", F.max, F.col("slice")
     ),
     "trailing": lambda rows: timeline.with_trailing_stats(
-        rows, ["key"], "time", "value", timedelta(days=1)
+        rows, ["key"], "time", "value", timedelta(days=1), timeline.fitting_block(rows, "time")
     ),
 }
 
@@ -44,6 +45,12 @@ def test_no_task_gets_the_whole_hot_key(hot_rows, name):
     assert sizes.value_counts(normalize=True).max() < 0.1
 
 
+def test_blocks_of_time_shrink_when_rows_come_in_a_burst(hot_rows):
+    assert timeline.fitting_block(hot_rows, "time") == timedelta(hours=1)
+    burst = hot_rows.withColumn("time", F.expr("if(key = -1, timestamp_millis(id * 40), time)"))
+    assert timeline.fitting_block(burst, "time") == timedelta(minutes=1)
+
+
 def test_a_panel_reads_only_its_days_cities_and_columns(spark, store, awkward_dir):
     store.append(OBSERVATIONS, read_input(spark, awkward_dir, "weather_data"))
     selection = dashboard.Selection.default(NOW, "Aldby|Quenvarra")
@@ -56,6 +63,13 @@ def test_a_panel_reads_only_its_days_cities_and_columns(spark, store, awkward_di
     assert read == ["id", "city_name", "humidity", "timestamp_utc"]
 
 
+def test_days_of_linked_files_are_pushed_down_as_a_time_range(spark, store, awkward_dir):
+    store.link(OBSERVATIONS, f"{awkward_dir}/weather_data.parquet")
+    plan = plan_of(store.read(OBSERVATIONS, ["2024-04-07", "2024-04-05", UNDATED]))
+    [pushed] = re.findall("PushedFilters: (.*)", plan)
+    assert all(f"{test}(timestamp_utc" in pushed for test in ("OrEqual", "LessThan", "IsNull"))
+
+
 def test_the_newest_row_is_picked_before_the_shuffle(spark, sample_dir):
     plan = plan_of(views.latest_weather_by_city(read_input(spark, sample_dir, "weather_data")))
     assert "row_number(), 1, Partial" in plan

@@ -85,6 +85,13 @@ def test_a_reader_keeps_its_state_and_a_second_writer_is_refused(spark, store):
     assert ids(other) == [9]
 
 
+def test_the_newest_of_many_versions_is_found(store):
+    for number in range(1, 20):
+        with store.transaction():
+            store.marks["number"] = number
+        assert reopened(store).marks == {"number": number}
+
+
 def test_retired_folders_are_listed_but_not_removed(spark, store):
     store.append(OBSERVATIONS, frame(spark, "weather_data", THREE_DAYS))
     store.replace(OBSERVATIONS, frame(spark, "weather_data", [observation(9)]), ["2024-04-08"])

@@ -123,10 +123,12 @@ def test_a_replay_is_deduplicated(spark, sample_dir):
     _assert_one_input_row_per_reading(passed, read_table(sample_dir, "weather_data"))
 
 
-def test_a_replay_brings_every_row_in_several_batches(spark, store, sample_dir):
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_brings_every_row_in_several_batches(spark, store, awkward_dir, tmp_path, files):
+    rows = read_input(spark, awkward_dir, "weather_data")
+    rows.repartition(files).write.parquet(str(tmp_path / "weather_data.parquet"))
     sizes = []
-    rows = read_input(spark, sample_dir, "weather_data")
-    stream = runner.replayed(rows, batches=4)
+    stream = runner.replayed(spark, str(tmp_path), "weather_data", batches=4)
     counting = runner.start(stream, store, "sizes", lambda batch: sizes.append(batch.count()))
     counting.awaitTermination()
     assert (len(sizes), sum(sizes)) == (4, rows.count())
