@@ -31,7 +31,7 @@ from skyledger.queries.catalog import QUERIES, run_query
 from skyledger.queries.support import presented
 from skyledger.session import build_session
 from skyledger.sources.http import FetchPolicy, HttpTransport
-from skyledger.sources.inputs import copy_input, has_files, read_input
+from skyledger.sources.inputs import copy_input, has_input, read_input
 from skyledger.sources.jdbc import Database
 from skyledger.sources.store import Store
 from skyledger.sources.tables import BASE_TABLES, CITIES, LEGACY_WEATHER, OBSERVATIONS
@@ -99,7 +99,7 @@ def init(spark: SparkSession, args: Namespace) -> DataFrame:
     store = Store(spark, args.store)
     with store.transaction():
         for table in (OBSERVATIONS, CITIES, LEGACY_WEATHER):
-            if args.inputs and has_files(spark, args.inputs, table.name):
+            if args.inputs and has_input(spark, args.inputs, table):
                 copy_input(store, args.inputs, table)
         defaults = locations.read_default_cities(spark, args.inputs)
         return cities.initialize_store(store, defaults, _now(args))

@@ -1,5 +1,7 @@
 """Exact integer division, decimal means and decimal text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,11 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value - F.pmod(value, divisor), divisor)
 
 
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array, built in one call to the JVM rather than one per element."""
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and both infinities; Spark ranks NaN above infinity."""
     return F.abs(value) < float("inf")

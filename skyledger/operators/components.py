@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +41,7 @@ def _relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _roots_by_region(edges: DataFrame, region: Column) -> DataFrame:
-    def union_find(local: pd.DataFrame) -> pd.DataFrame:
+    def union_find(local: pa.Table) -> pa.Table:
         parents: dict[int, int] = {}
 
         def find(node: int) -> int:
@@ -50,12 +50,12 @@ def _roots_by_region(edges: DataFrame, region: Column) -> DataFrame:
                 node = parents[node]
             return node
 
-        for a, b in zip(local["a"].tolist(), local["b"].tolist()):
+        for a, b in zip(local["a"].to_pylist(), local["b"].to_pylist()):
             low, high = sorted((find(a), find(b)))
             if low != high:
                 parents[high] = low
-        pairs = [(node, find(node)) for node in parents]
-        return pd.DataFrame(pairs, columns=["node", "root"], dtype="int64")
+        found = {"node": list(parents), "root": [find(node) for node in parents]}
+        return pa.table({name: pa.array(nodes, pa.int64()) for name, nodes in found.items()})
 
     grouped = edges.withColumn("_region", region).groupBy("_region")
-    return grouped.applyInPandas(union_find, "node long, root long")
+    return grouped.applyInArrow(union_find, "node long, root long")

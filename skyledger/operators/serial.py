@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import long_array
 from skyledger.sources.scratch import materialize
 
 
@@ -26,5 +27,5 @@ def with_serial(
     for index, first_place, size in ranges:
         shifts[index] = after + 1 - first_place
         after += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
+    shift = long_array(shifts)[F.col("_range")]
     return placed.withColumn(name, F.col("_place") + shift).drop("_range", "_place"), after

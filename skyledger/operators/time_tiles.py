@@ -5,11 +5,11 @@ of a few tiles, and a row lies in one tile of each width. Ranges therefore meet
 equi-join, and the work is not the product of ranges and rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.numbers import floor_div
+from skyledger.functions.numbers import floor_div, long_array
 from skyledger.operators.skew import prefiltered
 
 TILE = ("width", "tile")
@@ -28,25 +28,32 @@ _WIDTHS = [
 ]
 
 
-def _numbers(first: Column, stop: Column) -> Column:
-    return F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
-
-
 def cover(ranges: DataFrame, start: str, end: str) -> DataFrame:
-    """One row for each tile in the exact cover of [start, end], both ends included."""
-    widths = F.from_json(F.lit(str(_WIDTHS)), "array<bigint>")
+    """One row for each tile in the exact cover of [start, end], both ends included.
+
+    Of the tiles of one width that fit into the range, those in the middle are left to the next
+    width. That leaves one run of tiles before the middle, and one after it.
+    """
+    widths = long_array(_WIDTHS)
     width, wider = F.col("width"), F.get(widths, F.col("_level") + 1)
     low, high = F.unix_micros(start), F.unix_micros(end) + 1
-    first, stop = -floor_div(-low, width), floor_div(high, width)
-    taken_from = floor_div(low + F.pmod(-low, wider), width)
-    taken_to = floor_div(high - F.pmod(high, wider), width)
-    tiles = F.when(
-        taken_from < taken_to, F.concat(_numbers(first, taken_from), _numbers(taken_to, stop))
-    ).otherwise(_numbers(first, stop))
+    bounds = {
+        "_first": -floor_div(-low, width),
+        "_stop": floor_div(high, width),
+        "_middle": floor_div(low + F.pmod(-low, wider), width),
+        "_middle_stop": floor_div(high - F.pmod(high, wider), width),
+    }
+    runs = F.when(
+        F.col("_middle") < F.col("_middle_stop"),
+        F.array(F.array("_first", "_middle"), F.array("_middle_stop", "_stop")),
+    ).otherwise(F.array(F.array("_first", "_stop")))
+    first, stop = F.col("_run")[0], F.col("_run")[1]
     return (
         ranges.select("*", F.posexplode(widths).alias("_level", "width"))
-        .withColumn("tile", F.explode(tiles))
-        .drop("_level")
+        .withColumns(bounds)
+        .withColumn("_run", F.explode(runs))
+        .where(first < stop)
+        .select(*ranges.columns, "width", F.explode(F.sequence(first, stop - 1)).alias("tile"))
     )
 
 
@@ -55,7 +62,7 @@ def in_tiles(rows: DataFrame, time: str, wanted: DataFrame) -> DataFrame:
     extents = wanted.groupBy("width").agg(F.min("tile"), F.max("tile")).collect()
     earliest = min((width * first for width, first, _ in extents), default=0)
     latest = max((width * (last + 1) - 1 for width, _, last in extents), default=-1)
-    widths = F.from_json(F.lit(str([width for width, _, _ in extents])), "array<bigint>")
+    widths = long_array(width for width, _, _ in extents)
     bounds = (F.timestamp_micros(F.lit(bound)) for bound in (earliest, latest))
     placed = (
         rows.where(F.col(time).between(*bounds))

@@ -17,6 +17,8 @@ from skyledger.operators.ranking import top_row
 from skyledger.operators.skew import prefiltered, salted_join, shares
 
 BLOCKS = (clock.DAY, 6 * clock.HOUR, clock.HOUR, 10 * clock.MINUTE, clock.MINUTE)
+# A block of no more rows than this is never worth splitting.
+_FEW_ROWS = 20_000
 
 
 def fitting_block(rows: DataFrame, time: str) -> timedelta:
@@ -26,7 +28,7 @@ def fitting_block(rows: DataFrame, time: str) -> timedelta:
     time column, and follows both the size of the cluster and bursts in the data.
     """
     lengths = F.explode(F.lit([block // clock.MINUTE for block in BLOCKS])).alias("minutes")
-    loads = (
+    verdicts = (
         rows.where(F.col(time).isNotNull())
         .groupBy(clock.slot(time, clock.MINUTE).alias("minute"))
         .count()
@@ -34,11 +36,10 @@ def fitting_block(rows: DataFrame, time: str) -> timedelta:
         .groupBy("minutes", floor_div(F.col("minute"), F.col("minutes")))
         .agg(F.sum("count").alias("size"))
         .groupBy("minutes")
-        .agg(F.max("size") / F.sum("size"))
+        .agg(F.max("size") <= F.greatest(F.sum("size") / shares(rows), F.lit(_FEW_ROWS)))
         .collect()
     )
-    fitting = [minutes for minutes, busiest in loads if busiest * shares(rows) <= 1]
-    return max(fitting, default=1) * clock.MINUTE
+    return max((minutes for minutes, fits in verdicts if fits), default=1) * clock.MINUTE
 
 
 def _in_time_order(keys: Sequence[str]) -> WindowSpec:

@@ -168,8 +168,9 @@ def nightly_maintenance(
     accounts = materialize(_accounts(store.read(OBSERVATIONS).withColumns(backfill), is_expired))
     # Backfilled rows leave the undated folder, and simply join a day that loses no row.
     changed = [UNDATED, *distinct_days(accounts.where("rows_after < rows_before"))]
-    surviving = {UNDATED, *distinct_days(accounts.where("rows_after > 0"))}
-    rows = store.read(OBSERVATIONS, surviving.intersection(changed)).withColumns(backfill)
+    # A day that goes entirely is only read if its rows may supersede backfilled ones.
+    needed = {UNDATED, *distinct_days(accounts.where("rows_after > 0 OR backfilled > 0"))}
+    rows = store.read(OBSERVATIONS, needed.intersection(changed)).withColumns(backfill)
     store.replace(OBSERVATIONS, _last_copies(rows).where(~is_expired), changed)
     counts = accounts.drop(*CITY, DAY, "latest_utc").columns
     totals = (F.sum(name).alias(name) for name in counts)

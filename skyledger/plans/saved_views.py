@@ -9,6 +9,7 @@ among its first ten.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.evaluation import spread
 from skyledger.operators.filters import ALL_CITIES
 from skyledger.operators.ranking import top_rows
 from skyledger.operators.skew import salted_join
@@ -38,7 +39,7 @@ def saved_view_rankings(
     contenders = _contenders(of_all.select(*RANGE).distinct(), tiles, size)
     questions = materialize(of_some.select(*QUESTION).unionByName(contenders).distinct())
     answers = materialize(
-        salted_join(cover(questions, *RANGE), tiles, ["city_name", *TILE], RANGE)
+        salted_join(cover(spread(questions), *RANGE), tiles, ["city_name", *TILE], RANGE)
         .groupBy(*QUESTION)
         .agg(F.max("value").alias("value"), F.sum("record_count").alias("record_count"))
     )

@@ -137,7 +137,8 @@ def legacy_daily_etl(
 ) -> DataFrame:
     """The rows that the older daily job appends."""
     landed = read_input(spark, data_dir, "legacy_responses")
-    return legacy.run_daily_job(trial_store(spark, data_dir, LEGACY_WEATHER), landed, now).appended
+    store = trial_store(spark, data_dir, LEGACY_WEATHER, optional=True)
+    return legacy.run_daily_job(store, landed, now).appended
 
 
 @query

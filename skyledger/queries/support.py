@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions import clock
 from skyledger.schemas import INSTANT
-from skyledger.sources.inputs import copy_input, read_input
+from skyledger.sources.inputs import copy_input, has_input, read_input
 from skyledger.sources.scratch import scratch_folder
 from skyledger.sources.store import DAY, Store, Table
 
@@ -38,10 +38,16 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "weather_data")
 
 
-def trial_store(spark: SparkSession, data_dir: str, *copied: Table) -> Store:
-    """A new store in the scratch folder that starts with copies of some input tables."""
+def trial_store(
+    spark: SparkSession, data_dir: str, *copied: Table, optional: bool = False
+) -> Store:
+    """A new store in the scratch folder that starts with copies of some input tables.
+
+    They are ``optional`` for a job that creates the tables it does not find.
+    """
     store = Store(spark, scratch_folder(spark, "store"))
     with store.transaction():
         for table in copied:
-            copy_input(store, data_dir, table)
+            if not optional or has_input(spark, data_dir, table):
+                copy_input(store, data_dir, table)
     return store

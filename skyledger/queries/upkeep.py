@@ -21,7 +21,7 @@ def initialize_store(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The city table after set-up; default cities that had to be added have no ``stored_id``."""
-    store = trial_store(spark, data_dir, CITIES)
+    store = trial_store(spark, data_dir, CITIES, optional=True)
     added = cities.initialize_store(store, read_default_cities(spark, data_dir), now)
     marked = store.read(CITIES).join(added.select("id", F.lit(True).alias("added")), "id", "left")
     stored_id = F.when(F.col("added").isNull(), F.col("id")).alias("stored_id")

@@ -21,6 +21,11 @@ def has_files(spark: SparkSession, folder: str, name: str) -> bool:
     return SharedPath(spark, input_path(folder, name)).exists()
 
 
+def has_input(spark: SparkSession, folder: str, table: Table) -> bool:
+    """Whether the folder holds ``table``, as plain Parquet or because it is a store."""
+    return has_files(spark, folder, table.name) or Store(spark, folder).has(table)
+
+
 def read_input(
     spark: SparkSession, folder: str, name: str, optional: Collection[str] = ()
 ) -> DataFrame:

@@ -30,6 +30,7 @@ from skyledger.sources.parquet import read_parquet
 
 DAY = "utc_day"
 UNDATED = "none"
+_MANIFESTS = "_manifests"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -115,6 +116,8 @@ class Store:
             while self._manifest(self.version + 2 * step).exists():
                 step *= 2
             self.version += step
+        if not self.version and any(n.endswith(".json") for n in (self.path / _MANIFESTS).names()):
+            raise FileNotFoundError(f"{self._manifest(1)} is missing; restore it before going on.")
         state = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.marks: dict[str, int] = state.get("marks", {})
         self._tables = {name: _Contents(**kept) for name, kept in state.get("tables", {}).items()}
@@ -248,7 +251,7 @@ class Store:
         return rows if days is None else rows.where(table.on_days(days))
 
     def _manifest(self, version: int) -> SharedPath:
-        return self.path / f"_manifests/{version:010d}.json"
+        return self.path / f"{_MANIFESTS}/{version:010d}.json"
 
     def _state(self) -> str:
         tables = {name: asdict(contents) for name, contents in self._tables.items()}

@@ -223,6 +223,12 @@ def test_setting_up_twice_changes_nothing(spark, store):
     assert spark.table("weather_analytics").isEmpty()
 
 
+def test_a_folder_without_tables_is_set_up_with_the_default_cities(spark, tmp_path):
+    folder = write_tables(tmp_path, default_cities=[city(0, "Spare Town")])
+    table = QUERIES["initialize_store"](spark, folder)
+    assert values_of(table, "stored_id", "city_name", "is_active") == [(None, "Spare Town", True)]
+
+
 def test_cities_are_added_once(spark, data_dir):
     store = trial_store(spark, data_dir, CITIES)
     additions = read_input(spark, data_dir, "city_additions")

@@ -69,6 +69,14 @@ def test_a_clean_day_is_not_rewritten(spark, store, name):
     assert store.read(OBSERVATIONS, ["2024-04-03"]).inputFiles() == files
 
 
+def test_a_backfilled_copy_goes_with_the_expired_row_that_supersedes_it(spark, store):
+    rows = [observation(1, None, timestamp=ago(hours=-5.5)), observation(2, timestamp=ago(days=40))]
+    store.append(OBSERVATIONS, frame(spark, "weather_data", rows))
+    account = maintenance.nightly_maintenance(store, NOW)
+    assert values_of(account, "duplicates_removed", "expired", "rows_after") == [(1, 1, 0)]
+    assert store.read(OBSERVATIONS).isEmpty()
+
+
 def test_retention_goes_by_the_local_time_and_reports_its_count(spark, store):
     rows = [
         observation(1, ago(days=9)),

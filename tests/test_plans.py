@@ -33,7 +33,7 @@ SPLITTING = {
         skew.with_even_slices(rows, "id", "slice"), ["key"], "id", "time", F.max, F.col("slice")
     ),
     "trailing": lambda rows: timeline.with_trailing_stats(
-        rows, ["key"], "time", "value", timedelta(days=1), timeline.fitting_block(rows, "time")
+        rows, ["key"], "time", "value", timedelta(days=1), block=timedelta(hours=1)
     ),
 }
 
@@ -46,9 +46,9 @@ def test_no_task_gets_the_whole_hot_key(hot_rows, name):
 
 
 def test_blocks_of_time_shrink_when_rows_come_in_a_burst(hot_rows):
-    assert timeline.fitting_block(hot_rows, "time") == timedelta(hours=1)
+    assert timeline.fitting_block(hot_rows, "time") == timedelta(days=1)
     burst = hot_rows.withColumn("time", F.expr("if(key = -1, timestamp_millis(id * 40), time)"))
-    assert timeline.fitting_block(burst, "time") == timedelta(minutes=1)
+    assert timeline.fitting_block(burst, "time") == timedelta(minutes=10)
 
 
 def test_a_panel_reads_only_its_days_cities_and_columns(spark, store, awkward_dir):

@@ -92,6 +92,14 @@ def test_the_newest_of_many_versions_is_found(store):
         assert reopened(store).marks == {"number": number}
 
 
+def test_a_store_that_lost_its_first_manifest_is_not_taken_for_empty(store):
+    for table in (OBSERVATIONS, CITIES):
+        store.create(table)
+    Path(f"{store.path}/_manifests/0000000001.json").unlink()
+    with pytest.raises(FileNotFoundError):
+        reopened(store)
+
+
 def test_retired_folders_are_listed_but_not_removed(spark, store):
     store.append(OBSERVATIONS, frame(spark, "weather_data", THREE_DAYS))
     store.replace(OBSERVATIONS, frame(spark, "weather_data", [observation(9)]), ["2024-04-08"])
