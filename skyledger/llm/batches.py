@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,11 @@ def prepare_workers(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
 
 
+def partition_number() -> int:
+    """Inside a task: which partition it works on."""
+    return TaskContext.get().partitionId()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(ddl))

@@ -8,9 +8,9 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.llm.batches import partition_number
 from skyledger.sources.files import SharedPath
 
 
@@ -21,7 +21,7 @@ def qualified(spark: SparkSession, folder: str) -> str:
 
 def new_name(serial: int, suffix: str) -> str:
     """A name for this attempt's next file. Names sort by partition, then by ``serial``."""
-    return f"{TaskContext.get().partitionId():07d}-{serial:06d}-{uuid.uuid4().hex}{suffix}"
+    return f"{partition_number():07d}-{serial:06d}-{uuid.uuid4().hex}{suffix}"
 
 
 def _located(folder: str) -> tuple[fs.FileSystem, str]:
