@@ -12,6 +12,7 @@ from skyledger.llm import (
     capture_index,
     decontamination,
     licenses,
+    main_text,
     near_duplicates,
     packing,
     quality,
@@ -142,6 +143,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model fitted to pages that their own markup labels."""
+    pages = read_table(spark, data_dir, "pages")
+    model = main_text.train_extractor(main_text.labelled_by_markup(pages))
+    extracted = main_text.extract_main_text(spread(pages), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
