@@ -35,6 +35,8 @@ _SETTLED = 1e-7
 _WORD = r"[^\x20\x09-\x0D]+"
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
+    "n_bare_words": r"(?<!\S)[^\p{L}\s]++(?!\S)",
+    "n_echoed_words": r" (\S++)(?= \1(?!\S))",
     "n_shouted_words": r"\p{Lu}{2,}+(?!\p{Ll})",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
     "n_sentences": r"[.!?。]++(?![\p{L}\p{N}&&[^\p{IsHan}]])",
@@ -70,6 +72,7 @@ RULES = (
     Rule("whole_sentences", "n_sentences", "n_words", good=0.3, bad=0.55),
     Rule("readable_words", "word_chars", "n_words", good=10, bad=15),
     Rule("varied_words", "n_distinct_words", "n_words", good=0.3, bad=0.1),
+    Rule("no_stutter", "n_echoed_words", "n_words", good=0.05, bad=0.2),
     Rule("fresh_lines", "n_dup_lines", "n_lines", good=0.2, bad=0.5),
     Rule("fresh_passages", "n_repeat_words", "n_words", good=0.15, bad=0.3),
 )
@@ -197,7 +200,6 @@ def _measured(rows: DataFrame) -> DataFrame:
         "n_words": F.size(words),
         "word_chars": F.length(joined),
         "n_letters": F.length(F.regexp_replace(joined, r"[^\p{L}\p{M}]+", "")),
-        "n_bare_words": F.regexp_count("text", F.lit(r"(?<!\S)[^\p{L}\s]++(?!\S)")),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

@@ -71,6 +71,7 @@ def test_a_clean_corpus_is_kept_whole_and_copies_of_junk_do_not_win(spark):
     clean = [prose(seed, 20 + seed) for seed in range(150)]
     # The junk is made up for the test.
     junk = [prose(1, 60).upper().replace(" ", "!! "), prose(2, 60).replace(" ", " | ")]
+    junk.append("".join(f"{word} " * 7 for word in prose(3, 8).split()))
     for texts in (clean, clean + junk * 200):
         assert values_of(quality.keep_good(table(spark, numbered(texts))), "doc_id") == list(range(150))
 
