@@ -71,7 +71,7 @@ RULES = (
     Rule("calm_punctuation", "n_mark_runs", "n_words", good=0.02, bad=0.15),
     Rule("whole_sentences", "n_sentences", "n_words", good=0.3, bad=0.55),
     Rule("readable_words", "word_chars", "n_words", good=10, bad=15),
-    Rule("varied_words", "n_distinct_words", "n_words", good=0.3, bad=0.1),
+    Rule("varied_words", "n_distinct_words", "root_of_words", good=3, bad=2),
     Rule("no_stutter", "n_echoed_words", "n_words", good=0.05, bad=0.2),
     Rule("fresh_lines", "n_dup_lines", "n_lines", good=0.2, bad=0.5),
     Rule("fresh_passages", "n_repeat_words", "n_words", good=0.15, bad=0.3),
@@ -201,6 +201,8 @@ def _measured(rows: DataFrame) -> DataFrame:
         "word_chars": F.length(joined),
         "n_letters": F.length(F.regexp_replace(joined, r"[^\p{L}\p{M}]+", "")),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        # A text's vocabulary grows about as the square root of its length.
+        "root_of_words": F.sqrt(F.size(words)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
