@@ -2,15 +2,18 @@
 
 Most tokenizers never let a token run from a word into the space, line break, comma or full stop
 after it. Texts are cut there, and the library encodes only the pieces that a worker has not met
-yet. A tokenizer for which that changes the ids of a probe text gets whole texts instead.
+yet. Plain Latin words, which have nothing to split, go straight to the tokenizer's model. A
+tokenizer for which any of this changes the ids of a probe text gets whole texts instead.
 """
 
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,9 +22,11 @@ from skyledger.llm.batches import binary_rows, flat_values
 # How operators hand out ids: as binary, in little-endian unsigned 32-bit integers.
 PUBLIC_IDS = np.dtype("<u4")
 
-_CACHED_PIECES = 400_000
-_CACHED_PIECE_BYTES = 48
-_PROBE = "It's a, b.c  d \n\ne\n f.\ng... 12 3,4 x,'s é ΟΣ я\u00a0 中 h\u0301 i.) j!\nk\t l. "
+_CACHE_BYTES = 48 << 20
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Added tokens of this form are neither cut nor mistaken for a plain word.
+_BRACKETED = re.compile(r"[<\[][^\s,.]+")
+_PROBE = "It's a, b.c  d \n\ne\n f.\ng... 12 3,4 x,'s é ΟΣ я\u00a0 中 h\u0301 i.) j!\nk\t l. mN ÄßÿoP "
 
 
 class Vocabulary:
@@ -45,15 +50,21 @@ class Vocabulary:
 
 
 class _Encoder:
+    """A worker's tokenizer, and the pieces that it has met with their ids, as compact columns."""
+
     def __init__(self, definition: str, dtype: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._dtype = dtype
-        self._known: dict[bytes, bytes] = {}
-        self._cuts_words = True
-        by_words, _ = self.encode(pa.array([_PROBE]))
-        self._cuts_words = by_words.tobytes() == self._ids_of(_PROBE.encode())
+        ids = pa.list_(pa.from_numpy_dtype(dtype))
+        self._known = pa.schema({"piece": pa.binary(), "ids": ids}).empty_table()
+        self._model = self._tokenizer.model
+        self._spelling = [self._prepared(chr(code)) for code in range(256)]
+        self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._cuts_words = all(_BRACKETED.fullmatch(one.content) and not one.rstrip for one in added)
+        if self.encode(pa.array([_PROBE]))[0].tolist() != self._text_ids(_PROBE):
+            self._cuts_words, self._known = False, self._known[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_values(texts)
@@ -63,21 +74,41 @@ class _Encoder:
             is_cut[1:-1] |= _ends_word(data)
         cuts = np.flatnonzero(is_cut)
         pieces = binary_rows(data, cuts).dictionary_encode()
-        known = self._known.get
-        distinct = [known(piece) or self._ids_of(piece) for piece in pieces.dictionary.to_pylist()]
-        encoded = pa.array(distinct, pa.large_binary()).take(pieces.indices)
-        ids, piece_bounds = flat_values(encoded, self._dtype)
-        return ids, piece_bounds[np.searchsorted(cuts, offsets)]
-
-    def _ids_of(self, piece: bytes) -> bytes:
-        encoding = self._tokenizer.encode(piece.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(encoding.ids, self._dtype).tobytes()
-        if len(self._known) >= _CACHED_PIECES:
-            self._known.clear()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            self._known[piece] = ids
+        encoded = self._ids_of(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+        return encoded.values.to_numpy(), bounds.astype(np.int64)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        wanted_as = pc.index_in(self._known["piece"], value_set=distinct).fill_null(-1).to_numpy()
+        rows = np.full(len(distinct), -1)
+        rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        unknown = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(unknown))
+        new_ids = pa.array(map(self._piece_ids, unknown.to_pylist()), self._known["ids"].type)
+        learnt = pa.table({"piece": unknown, "ids": new_ids})
+        self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
+        ids = self._known["ids"].take(rows).combine_chunks()
+        if self._known.nbytes > _CACHE_BYTES:
+            # Common words are met early, so the older half is the one worth keeping.
+            self._known = self._known[: len(self._known) // 2]
         return ids
 
+    def _piece_ids(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if self._cuts_words and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._text_ids(text)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _prepared(self, text: str) -> str:
+        """The text as it reaches the model."""
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        splitter = self._tokenizer.pre_tokenizer
+        return "".join(word for word, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
