@@ -5,7 +5,6 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +20,7 @@ from skyledger.plans import (
     legacy,
     locations,
     maintenance,
+    measures,
     relational,
     roster,
     staging,
@@ -38,7 +38,7 @@ from skyledger.sources.tables import BASE_TABLES, CITIES, LEGACY_WEATHER, OBSERV
 from skyledger.streaming import ingest, monitors, runner, serving
 
 STREAMS = {
-    "ingest": (ingest.ingest_responses, schemas.FORECAST_RESPONSES),
+    "ingest": (ingest.follow_configuration, schemas.FORECAST_RESPONSES),
     "alerts": (monitors.alert_on_fetch_errors, schemas.FORECAST_RESPONSES),
     "dedupe": (ingest.dedupe_observations, schemas.WEATHER_DATA),
     "latest": (serving.serve_latest_conditions, schemas.WEATHER_DATA),
@@ -128,6 +128,21 @@ def load_responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return hourly.closing_report(store)
 
 
+@command(STORE, NOW, TRUE_UTC)
+def replay(spark: SparkSession, args: Namespace) -> str:
+    """Load the quarantined responses whose location has since been configured."""
+    store, known = Store(spark, args.store), locations.read_locations(spark, args.store)
+    return str(hourly.replay_quarantine(store, known, _now(args), args.true_utc))
+
+
+@command(STORE, INPUTS, _option("--measures", nargs="+", choices=measures.UNSTORED))
+def extend(spark: SparkSession, args: Namespace) -> str:
+    """Add measures to the observations, and fill them in from the inputs' landed answers."""
+    chosen = {name: measures.UNSTORED[name] for name in args.measures or measures.UNSTORED}
+    landed = read_input(spark, args.inputs, "forecast_responses")
+    return f"columns added: {measures.extend_measures(Store(spark, args.store), landed, chosen)}"
+
+
 @command(STORE, INPUTS, NOW, _option("--upsert", action="store_true", help="update known readings"))
 def load_staged(spark: SparkSession, args: Namespace) -> DataFrame | str:
     """Load the flat records of other collectors."""
@@ -176,7 +191,7 @@ def load_roster(spark: SparkSession, args: Namespace) -> DataFrame:
         answers = read_input(spark, args.inputs, "roster_responses")
     fallback = read_input(spark, args.inputs, "roster_fallback")
     roster.run_roster_job(store, answers, fallback, args.greeting)
-    return store.written_since(roster.MESSAGES, store.version - 1)
+    return store.last_written(roster.MESSAGES)
 
 
 @command(STORE, NOW)
@@ -229,9 +244,7 @@ def cluster(spark: SparkSession, args: Namespace) -> None:
 @command(STORE, SINCE)
 def rollup(spark: SparkSession, args: Namespace) -> None:
     """Condense the observations into daily rows that outlive retention."""
-    store = Store(spark, args.store)
-    recent = during(store.read(OBSERVATIONS), args.since, None)
-    trends.save_daily_rollup(store, trends.daily_rollup(recent))
+    trends.roll_up_store(Store(spark, args.store), args.since and args.since.date())
 
 
 @command(STORE)
@@ -253,8 +266,12 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the selector and the five panels of the inputs' observations."""
     default = dashboard.Selection.default(_now(args))
     chosen = dashboard.Selection(args.start or default.start, args.end or default.end, args.cities)
-    observations = read_input(spark, args.inputs, "weather_data")
-    dashboard.refresh_dashboard(Store(spark, args.store), observations, chosen, args.gauge_city)
+    source, panels = Store(spark, args.inputs), Store(spark, args.store)
+    if source.has(OBSERVATIONS):
+        observations, newest = source.read(OBSERVATIONS), views.stored_newest_rows(source)
+    else:
+        observations, newest = read_input(spark, args.inputs, "weather_data"), None
+    dashboard.refresh_dashboard(panels, observations, chosen, args.gauge_city, newest)
 
 
 @command(
@@ -262,22 +279,24 @@ def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
     STORE,
     _option("--landing", required=True, help="folder in which Parquet files arrive"),
     _option("--every", help="such as '1 hour'; without it, stop when all files are read"),
+    _option("--free-after", type=_minutes, help="minutes after which replaced output is removed"),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streams."""
     job, schema = STREAMS[args.name]
-    if job is ingest.ingest_responses:
-        job = partial(job, locations=locations.read_locations(spark, args.store))
-    rows = runner.landed_files(spark, args.landing, schema)
-    job(rows, Store(spark, args.store), every=args.every).awaitTermination()
+    store = Store(spark, args.store)
+    running = job(runner.landed_files(spark, args.landing, schema), store, every=args.every)
+    while args.free_after is not None and not running.awaitTermination(60):
+        store.free_superseded(args.free_after)
+    running.awaitTermination()
 
 
 @command(STORE, _option("--jdbc-url", required=True), SINCE)
 def sync(spark: SparkSession, args: Namespace) -> str:
-    """Import tables that the store lacks from a database, and send it the rows that it lacks."""
+    """Import the rows that the store lacks from a database, and send it the rows that it lacks."""
     store, database = Store(spark, args.store), Database(spark, args.jdbc_url)
-    relational.import_tables(store, database)
-    return f"rows inserted: {relational.export_new_rows(store, database, args.since)}"
+    imported = relational.import_tables(store, database)
+    return f"imported: {imported}, exported: {relational.export_new_rows(store, database, args.since)}"
 
 
 @command(_option("name", choices=MODELS), INPUTS, _option("--model", required=True), SINCE)
@@ -306,7 +325,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     store = Store(spark, args.store)
     for name, table in BASE_TABLES.items():
         store.read(table).createOrReplaceTempView(name)
-    views.define_views(store.read(OBSERVATIONS))
+    views.define_views(store)
     return spark.sql(args.statement)
 
 

@@ -1,7 +1,7 @@
 """Scores for faults that range checks miss, such as wrong units and stuck sensors.
 
 A city's *profile* is the median and spread of each signal, which the faults themselves cannot
-distort, and how often its temperature repeats from one hour to the next. A reading's score is its
+distort, and how often each measure repeats from one hour to the next. A reading's score is its
 largest departure from the profile, in standard deviations.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
-from skyledger.functions.numbers import if_finite
+from skyledger.functions.numbers import if_finite, is_finite
 from skyledger.functions.weather import plausible
 from skyledger.operators import timeline
 from skyledger.operators.skew import salted_join
@@ -17,7 +17,6 @@ from skyledger.schemas import CITY, DOUBLE, READING, TEXT, columns
 from skyledger.sources.store import Table
 
 THRESHOLD = 5.0
-MAX_SCORE = 1000.0
 
 # The signals, each with the least spread that weather shows. ``felt_gap`` is the distance between
 # felt and measured temperature, which ties the two together.
@@ -29,6 +28,18 @@ _LEAST_SPREAD = {
     "windspeed": 5.0,
     "cloud_cover": 25.0,
     "uv_index": 2.0,
+    "winddirection": 180.0,
+    "visibility": 15_000.0,
+}
+# The measures that can be stuck, each with the value at which weather may rest, if it has one.
+# Cloud cover, visibility and the daily UV index stay the same for hours by nature.
+_RESTING = {
+    "temperature": None,
+    "feels_like": None,
+    "humidity": 100,
+    "pressure": None,
+    "windspeed": 0,
+    "winddirection": 0,
 }
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
 # A profile from few readings is doubted, as if this many of ordinary weather stood beside them.
@@ -40,7 +51,7 @@ PROFILES = Table(
     columns(
         city_name=TEXT,
         country=TEXT,
-        repeat_rate=DOUBLE,
+        **{f"{name}_repeat_rate": DOUBLE for name in _RESTING},
         **{f"{name}_{part}": DOUBLE for name in _LEAST_SPREAD for part in ("median", "spread")},
     ),
 )
@@ -48,38 +59,80 @@ PROFILES = Table(
 
 def _signal(name: str, temperature: Column) -> Column:
     if name == "felt_gap":
-        return F.col("feels_like") - temperature
-    return temperature if name == "temperature" else F.col(name).cast(DOUBLE)
+        return if_finite(F.col("feels_like") - temperature)
+    return if_finite(temperature if name == "temperature" else F.col(name).cast(DOUBLE))
 
 
 def flat_runs(observations: DataFrame) -> DataFrame:
-    """Runs of successive hours (``start``, ``end``, ``size``) in which a city shows one value."""
-    hour = clock.truncated("timestamp_utc", clock.HOUR)
+    """Runs of hours (``start``, ``end``, ``size``) in which one ``value`` dominates a ``measure``.
+
+    It has to be that of most of the city's readings in each hour, so the many readings of a busy
+    city, among which every value recurs, make no run.
+    """
+    hour = clock.truncated("timestamp_utc", clock.HOUR).alias("start")
+    measured = (F.col(name).cast(DOUBLE) for name in _RESTING)
     hours = (
-        observations.where("temperature IS NOT NULL AND timestamp_utc IS NOT NULL")
-        .select(*CITY, "temperature", hour.alias("start"))
-        .distinct()
+        observations.where("timestamp_utc IS NOT NULL")
+        .select(*CITY, hour, *measured)
+        .unpivot([*CITY, "start"], list(_RESTING), "measure", "value")
+        .where(is_finite("value"))
+        .groupBy(*CITY, "measure", "start", "value")
+        .count()
+        .groupBy(*CITY, "measure", "start")
+        .agg(
+            F.max_by("value", "count").alias("value"),
+            (2 * F.max("count") > F.sum("count")).alias("dominates"),
+        )
+        .where("dominates")
         .withColumns({"end": F.col("start"), "size": F.lit(1)})
     )
-    return timeline.sessions(hours, (*CITY, "temperature"), clock.HOUR)
+    return timeline.sessions(hours, (*CITY, "measure", "value"), clock.HOUR)
+
+
+def _repeat_rates(runs: DataFrame) -> DataFrame:
+    """How often each measure repeats in each city, drawn towards its rate in all cities."""
+
+    def rate(prior: Column) -> Column:
+        repeats = F.sum("size") - F.count("*") + prior * _PRIOR_READINGS
+        return repeats / (F.sum("size") + _PRIOR_READINGS)
+
+    overall = runs.groupBy("measure").agg(rate(F.lit(_PRIOR_REPEAT_RATE)).alias("overall"))
+    return (
+        runs.join(F.broadcast(overall), "measure")
+        .groupBy(*CITY, "measure")
+        .agg(rate(F.greatest(F.first("overall"), F.lit(_PRIOR_REPEAT_RATE))).alias("rate"))
+        .groupBy(*CITY)
+        .agg(
+            *(
+                F.max(F.when(F.col("measure") == name, F.col("rate"))).alias(f"{name}_repeat_rate")
+                for name in _RESTING
+            )
+        )
+    )
+
+
+def _flat_hours(runs: DataFrame) -> DataFrame:
+    """Per city and ``hour`` of a long run: ``flat``, a map from measure to the run's value and size."""
+    hours = F.explode(F.sequence(clock.slot("start", clock.HOUR), clock.slot("end", clock.HOUR)))
+    entries = F.collect_list(F.struct("measure", F.struct("value", "size")))
+    by_hour = runs.where("size > 2").withColumn("hour", hours).groupBy(*CITY, "hour")
+    return by_hour.agg(F.map_from_entries(entries).alias("flat"))
 
 
 def learn_profiles(observations: DataFrame, runs: DataFrame) -> DataFrame:
     """One row of ``PROFILES`` for each city, from its observations and their ``flat_runs``."""
     statistics = []
     for name, least in _LEAST_SPREAD.items():
-        value = if_finite(_signal(name, F.col("temperature")))
+        value = _signal(name, F.col("temperature"))
         quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 200)
         spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(least))
         doubt = F.sqrt(1 + F.try_divide(F.lit(_PRIOR_READINGS), F.count(value)))
         statistics.append(quartiles[1].alias(f"{name}_median"))
         statistics.append((spread * doubt).alias(f"{name}_spread"))
-    repeats = F.sum("size") - F.count("*") + _PRIOR_REPEAT_RATE * _PRIOR_READINGS
-    repeat_rate = (repeats / (F.sum("size") + _PRIOR_READINGS)).alias("repeat_rate")
     return (
         observations.groupBy(*CITY)
         .agg(*statistics)
-        .join(runs.groupBy(*CITY).agg(repeat_rate), list(CITY), "left")
+        .join(_repeat_rates(runs), list(CITY), "left")
         .select(*PROFILES.schema.names)
     )
 
@@ -89,30 +142,33 @@ def _departure(name: str, temperature: Column) -> Column:
     return distance / F.col(f"{name}_spread")
 
 
+def _repetition(name: str) -> Column:
+    """The chance of as many repeats in a row as the reading's value has, as a normal deviate."""
+    run = F.try_element_at("flat", F.lit(name))
+    in_run = (F.col(name) == run["value"]) & ~F.col(name).eqNullSafe(_RESTING[name])
+    return F.when(in_run, F.sqrt(-2 * (run["size"] - 1) * F.log(f"{name}_repeat_rate")))
+
+
 def score(
     observations: DataFrame, runs: DataFrame, profiles: DataFrame, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Each reading's ``score``, the ``signal`` behind it and, if it is anomalous, its ``fault``.
 
-    A fault is 'stuck', 'wrong_unit' if the temperature fits once it is read as Fahrenheit or
-    Kelvin, 'out_of_range' if a measure is impossible, or else 'unusual'.
+    A fault is 'not_finite' if a measure is NaN or infinite, 'stuck', 'wrong_unit' if the temperature
+    fits once it is read as Fahrenheit or Kelvin, 'out_of_range' if a measure is impossible, or else
+    'unusual'. Scores have no upper limit, and rest on the reading's finite measures.
     """
     temperature = F.col("temperature")
-    run_hours = F.sequence(clock.slot("start", clock.HOUR), clock.slot("end", clock.HOUR))
-    flat_hours = runs.where("size > 2").select(
-        *CITY, "temperature", F.explode(run_hours).alias("hour"), F.col("size").alias("flat_for")
-    )
     readings = observations.withColumn("hour", clock.slot("timestamp_utc", clock.HOUR))
-    joined = salted_join(readings, flat_hours, (*CITY, "temperature", "hour"), ["id"], "left")
+    joined = salted_join(readings, _flat_hours(runs), (*CITY, "hour"), ["id"], "left")
     joined = salted_join(joined, profiles, CITY, ["id"], "left", census=observations)
 
     departures = {name: _departure(name, temperature) for name in _LEAST_SPREAD}
-    # The chance of so many repeats in a row, expressed as a normal deviate.
-    departures["repeats"] = F.sqrt(-2 * (F.col("flat_for") - 1) * F.log("repeat_rate"))
+    repetitions = {f"{name}_repeats": _repetition(name) for name in _RESTING}
     worst = F.greatest(
         *(
             F.struct(departure.alias("score"), F.lit(name).alias("signal"))
-            for name, departure in departures.items()
+            for name, departure in (departures | repetitions).items()
         )
     )
 
@@ -120,9 +176,12 @@ def score(
         return F.greatest(_departure("temperature", celsius), _departure("felt_gap", celsius))
 
     converted = F.least(misfit((temperature - 32) / 1.8), misfit(temperature - 273.15))
-    is_impossible = ~plausible("temperature", "humidity", "pressure", "windspeed", "cloud_cover")
+    ranged = ("temperature", "humidity", "pressure", "windspeed", "winddirection", "cloud_cover")
+    is_impossible = ~plausible(*ranged) | (F.col("visibility") < 0)
+    measures = (F.col(name).cast(DOUBLE) for name in (*_RESTING, "visibility", "uv_index"))
     fault = (
-        F.when(departures["repeats"] > threshold, "stuck")
+        F.when(~F.least(*map(is_finite, measures)), "not_finite")
+        .when(F.greatest(*repetitions.values()) > threshold, "stuck")
         .when((misfit(temperature) > threshold) & (converted < threshold / 2), "wrong_unit")
         .when(is_impossible, "out_of_range")
         .when(F.col("worst.score") > threshold, "unusual")
@@ -131,7 +190,7 @@ def score(
         "id",
         *READING,
         "temperature",
-        F.least(F.zeroifnull("worst.score"), F.lit(MAX_SCORE)).alias("score"),
+        F.zeroifnull("worst.score").alias("score"),
         F.when(F.col("worst.score").isNotNull(), F.col("worst.signal")).alias("signal"),
         fault.alias("fault"),
     )

@@ -78,6 +78,12 @@ def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
+def sharing_keys(rows: DataFrame, batch: DataFrame, *keys: Column | str) -> DataFrame:
+    """``prefiltered`` for keys of any type: a superset of the rows whose keys occur in ``batch``."""
+    hashed = F.xxhash64(*keys).alias("_keys")
+    return prefiltered(rows.select("*", hashed), batch.select(hashed).distinct()).drop("_keys")
+
+
 def with_even_slices(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Add a column that rises with ``order`` and cuts the rows into slices of about equal size."""
     slices = min(shares(rows), MAX_SLICES)

@@ -144,8 +144,10 @@ def conflicting_readings(observations: DataFrame) -> DataFrame:
             F.max("temperature").alias("max_temperature"),
             F.max("id").alias("kept_id"),
             F.max_by("temperature", "id").alias("kept_temperature"),
+            F.count("temperature").alias("measured"),
         )
-        .where("min_temperature < max_temperature OR NOT kept_temperature <=> max_temperature")
+        .where("min_temperature < max_temperature OR measured BETWEEN 1 AND copies - 1")
+        .drop("measured")
     )
 
 

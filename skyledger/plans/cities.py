@@ -29,7 +29,7 @@ def initialize_store(store: Store, defaults: DataFrame, now: datetime) -> DataFr
         store.create(CITIES)
         if not added.isEmpty():
             store.append(CITIES, added)
-    define_views(store.read(OBSERVATIONS))
+    define_views(store)
     return added
 
 

@@ -114,15 +114,21 @@ def top_temperatures(
 
 
 def refresh_dashboard(
-    store: Store, observations: DataFrame, selection: Selection, gauge_city: str | None = None
+    store: Store,
+    observations: DataFrame,
+    selection: Selection,
+    gauge_city: str | None = None,
+    newest: DataFrame | None = None,
 ) -> None:
     """Publish the selector and all panels together, from one state of the observations.
 
-    The history is scanned once, for the newest rows; everything else reads only the range. The
-    gauge shows the first city by name unless one is given.
+    The history is scanned once for the ``newest`` rows, unless they are given; everything else reads
+    only the range. The gauge shows the first city by name unless one is given.
     """
     shown = [name for name in CONDITIONS.names if name in observations.columns]
-    newest = materialize(newest_rows(observations.select("id", "timestamp_utc", *shown)))
+    if newest is None:
+        newest = newest_rows(observations)
+    newest = materialize(newest.select("id", "timestamp_utc", *shown))
     if gauge_city is None:
         gauge_city = newest.agg(F.min("city_name")).collect()[0][0]
     panels = {

@@ -1,16 +1,19 @@
 """The hourly job: load the landed answers of the forecast API, then report on the table."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions import clock
-from skyledger.plans import loading, reports
+from skyledger.operators.skew import salted_join
+from skyledger.plans import loading, reports, views
 from skyledger.plans.extraction import land_forecasts
 from skyledger.plans.locations import read_locations
 from skyledger.plans.responses import judge_responses
+from skyledger.plans.writing import append_to_log
 from skyledger.schemas import INSTANT, TEXT, columns
 from skyledger.sources.http import FetchPolicy, Transport
 from skyledger.sources.inputs import read_input
@@ -23,10 +26,26 @@ RESPONSE_QUARANTINE = Table(
     schemas.extended(schemas.FORECAST_RESPONSES, stage=TEXT, outcome=TEXT),
     dated_by="run_at",
 )
-RUN_SUMMARIES = Table("run_summaries", columns(run_at=INSTANT, **loading.COUNTS, **reports.SUMMARY))
+RUN_SUMMARIES = Table(
+    "run_summaries",
+    columns(run_at=INSTANT, **loading.COUNTS, **reports.SUMMARY, etl_timestamp_local=TEXT),
+)
 QUALITY_REPORTS = Table("quality_reports", columns(run_at=INSTANT, **reports.QUALITY))
 FORECASTS = loading.Feed("forecasts", "response_id", OBSERVATIONS, RESPONSE_QUARANTINE)
 
+_POLLED = "forecast_responses.loaded"
+
+
+@dataclass(frozen=True)
+class Replay:
+    """What a replay of the quarantine loaded, and how many responses remain in it."""
+
+    load: loading.Load
+    remaining: int
+
+    def __str__(self) -> str:
+        return f"{self.load.counts.loaded_records} responses loaded, {self.remaining} in quarantine"
+
 
 def run_hourly_job(
     store: Store, inputs: str, now: datetime, correct_zones: bool = False
@@ -35,7 +54,7 @@ def run_hourly_job(
     responses = read_input(store.spark, inputs, "forecast_responses")
     with store.transaction():
         locations = read_locations(store.spark, inputs)
-        load = load_responses(store, responses, locations, now, correct_zones)
+        load = load_responses(store, responses, locations, now, correct_zones, retry=True)
         save_reports(store, load.counts, now)
     return load
 
@@ -49,16 +68,20 @@ def poll_and_load(
 ) -> loading.Load:
     """Call the API for the store's own cities, then load the answers and save the reports.
 
-    The answers are published first. A rerun in the same hour finds them and calls nothing again.
+    The answers are published first. A rerun in the same hour finds them and calls nothing again,
+    and a later run loads them if this one stops.
     """
     run_at = clock.as_utc(now).replace(minute=0, second=0, microsecond=0)
     locations = read_locations(store.spark, str(store.path))
     that_day = store.read(LANDED_FORECASTS, [run_at.date().isoformat()])
-    answers = that_day.where(F.col("run_at") == clock.instant(run_at))
-    if answers.isEmpty():
-        answers = land_forecasts(store, locations, transport, run_at, policy)
+    if that_day.where(F.col("run_at") == clock.instant(run_at)).isEmpty():
+        land_forecasts(store, locations, transport, run_at, policy)
     with store.transaction():
-        load = load_responses(store, answers, locations, now, correct_zones)
+        answers = store.appended_since(LANDED_FORECASTS, store.marks.get(_POLLED))
+        if answers is None:
+            answers = store.read(LANDED_FORECASTS)
+        load = load_responses(store, answers, locations, now, correct_zones, retry=True)
+        store.marks[_POLLED] = store.bookmark(LANDED_FORECASTS)
         save_reports(store, load.counts, now)
     return load
 
@@ -69,13 +92,59 @@ def load_responses(
     locations: DataFrame,
     now: datetime,
     correct_zones: bool = False,
+    retry: bool = False,
 ) -> loading.Load:
     """Append an observation for each good response that is new, and quarantine the bad ones.
 
     The API answers in the city's wall time, which by default is stored as if it were UTC, like
-    the existing history. ``correct_zones`` stores the true instant where the zone is known.
+    the existing history. ``correct_zones`` stores the true instant where the zone is known. With
+    ``retry``, quarantined responses whose location has become known are judged again too.
+    """
+    with store.transaction():
+        pending = loading.unseen(store, FORECASTS, responses)
+        if retry and (released := _release(store, locations)) is not None:
+            pending = pending.select(*released.columns).unionByName(released)
+        return _load(store, pending, locations, now, correct_zones)
+
+
+def replay_quarantine(
+    store: Store, locations: DataFrame, now: datetime, correct_zones: bool = False
+) -> Replay:
+    """Judge again the responses that were quarantined for a location that is now known.
+
+    Those that load leave the quarantine, and the others stay with their present reason.
     """
-    values = {name: F.col(name) for name in schemas.RECORD} | {
+    with store.transaction():
+        released = _release(store, locations)
+        if released is None:
+            nothing = loading.loaded_rows(store, FORECASTS).limit(0)
+            load = loading.Load(loading.LoadCounts(0, 0, 0, 0), nothing)
+        else:
+            load = _load(store, released, locations, now, correct_zones)
+    return Replay(load, store.read(RESPONSE_QUARANTINE).count())
+
+
+def _release(store: Store, locations: DataFrame) -> DataFrame | None:
+    """Take the responses whose location has become known out of the quarantine, if there are any."""
+    if not store.has(RESPONSE_QUARANTINE):
+        return None
+    waiting = store.read(RESPONSE_QUARANTINE).where("outcome = 'unknown_location'")
+    keys = waiting.select("response_id", "run_at", "city_key")
+    known = materialize(salted_join(keys, locations.select("city_key"), ["city_key"], ["response_id"]))
+    if not (days := RESPONSE_QUARANTINE.days_of(known)):
+        return None
+    held = store.read(RESPONSE_QUARANTINE, days)
+    store.replace(RESPONSE_QUARANTINE, held.join(known, "response_id", "left_anti"), days)
+    unloaded = known.join(loading.loaded_ids(store, FORECASTS, days), "response_id", "left_anti")
+    released = held.join(unloaded, "response_id", "left_semi")
+    return materialize(released.select(*schemas.FORECAST_RESPONSES.names))
+
+
+def _load(
+    store: Store, responses: DataFrame, locations: DataFrame, now: datetime, correct_zones: bool
+) -> loading.Load:
+    further = store.added_columns(OBSERVATIONS)
+    values = {name: F.col(name) for name in (*schemas.RECORD, *further)} | {
         "visibility": F.lit(None).cast(schemas.DOUBLE),
         "timestamp": clock.to_wall_clock("timestamp_utc"),
         "created_at": clock.wall_clock(now),
@@ -88,25 +157,33 @@ def load_responses(
         .when(F.col("stage") == "load", loading.FAILED)
         .otherwise(loading.DROPPED)
     )
-    verdicts = FORECASTS.verdicts(judge_responses(responses, locations), result, record)
-    return loading.load_once(store, FORECASTS, verdicts, now)
+    verdicts = FORECASTS.verdicts(judge_responses(responses, locations, further), result, record)
+    return loading.load(store, FORECASTS, verdicts, now)
 
 
-def save_reports(store: Store, counts: loading.LoadCounts, now: datetime) -> None:
-    """Save the summary and the quality report of the table. A failed check is only reported."""
+def save_reports(
+    store: Store,
+    counts: loading.LoadCounts,
+    now: datetime,
+    local_offset: timedelta = clock.COLLECTOR_OFFSET,
+) -> None:
+    """Save the summary and the quality report of the table. A failed check is only reported.
+
+    They read the last day and the cities' saved newest rows, not the history.
+    """
     observations = store.read(OBSERVATIONS)
-    run = {"run_at": clock.instant(now)}
+    local_time = clock.as_utc(now).astimezone(timezone(local_offset))
+    run = {"run_at": clock.instant(now), "etl_timestamp_local": F.lit(local_time.isoformat())}
     with store.transaction():
-        summary = reports.weather_summary(observations, now)
-        store.append(RUN_SUMMARIES, summary.withColumns(run | counts.as_columns()))
-        store.append(QUALITY_REPORTS, reports.quality_report(observations, now).withColumns(run))
+        summary = reports.weather_summary(observations, now, views.save_newest_rows(store))
+        append_to_log(store, RUN_SUMMARIES, summary.withColumns(run | counts.as_columns()))
+        quality = reports.quality_report(observations, now)
+        append_to_log(store, QUALITY_REPORTS, quality.withColumns(run))
 
 
 def closing_report(store: Store) -> DataFrame:
-    """The counts, summary and quality score of the run that changed the store last, in one row."""
-    summary, quality = (
-        store.written_since(table, store.version - 1) for table in (RUN_SUMMARIES, QUALITY_REPORTS)
-    )
+    """The counts, summary and quality score of the last run through this handle, in one row."""
+    summary, quality = store.last_written(RUN_SUMMARIES), store.last_written(QUALITY_REPORTS)
     checks = ("future_records", "extreme_temperatures", "overall_score", "all_passed")
     return summary.join(quality.select("run_at", *checks), "run_at").select(
         "loaded_records",

@@ -11,7 +11,7 @@ from skyledger.functions import json_values as json
 from skyledger.operators.expand import repeated
 from skyledger.operators.ranking import top_row
 from skyledger.operators.skew import salted_join
-from skyledger.operators.timeline import with_latest_match
+from skyledger.operators.timeline import fitting_block, with_latest_match
 from skyledger.plans import loading
 from skyledger.plans.locations import forecast_endpoint
 from skyledger.plans.responses import is_ok, with_answer
@@ -85,13 +85,14 @@ def run_daily_job(
 
     Failed runs are kept with their cause; with ``strict`` they stop the job before it writes.
     """
+    responses = loading.unseen(store, DAILY, responses)
     if strict:
         failed_runs(responses, strict=True)
     loaded_at = clock.to_wall_clock("run_at", clock.COLLECTOR_OFFSET)
     record = F.struct(*POINT, *LEGACY_MEASURES, loaded_at.alias("timestamp"))
     result = F.when(F.col("cause").isNull(), loading.LOADED).otherwise(loading.FAILED)
     verdicts = DAILY.verdicts(judge_runs(responses), result, record)
-    return loading.load_once(store, DAILY, verdicts, now)
+    return loading.load(store, DAILY, verdicts, now)
 
 
 def _utc_time() -> Column:
@@ -147,7 +148,11 @@ def compare_readings(
     hourly = observations.select(
         *POINT, "timestamp_utc", F.struct("timestamp_utc", "id", "temperature").alias("match")
     )
-    paired = with_latest_match(readings, hourly, POINT, "timestamp_utc", tolerance, ["temperature"])
+    times = readings.select("timestamp_utc").unionByName(hourly.select("timestamp_utc"))
+    block = min(clock.HOUR, fitting_block(times, "timestamp_utc"))
+    paired = with_latest_match(
+        readings, hourly, POINT, "timestamp_utc", tolerance, ["temperature"], block
+    )
     return paired.selectExpr(
         *POINT,
         "timestamp_utc AS legacy_utc",

@@ -4,10 +4,11 @@ import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger import schemas
+from skyledger.functions import clock
 from skyledger.functions.numbers import plain_decimal
 from skyledger.functions.weather import city_key
 from skyledger.operators.ranking import top_row
@@ -52,7 +53,7 @@ _UNREADABLE_FILE = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
 
 def active_cities(cities: DataFrame) -> DataFrame:
     """The configured cities that are switched on, each with its ``city_key``."""
-    return cities.where("is_active").withColumn("city_key", city_key("city_name"))
+    return _keyed(cities.where("is_active"))
 
 
 def resolve_locations(cities: DataFrame | None, defaults: DataFrame) -> DataFrame:
@@ -60,12 +61,40 @@ def resolve_locations(cities: DataFrame | None, defaults: DataFrame) -> DataFram
 
     Defaults and configured cities never mix, so that switching a default city off sticks.
     """
-    is_default = cities is None or active_cities(cities).isEmpty()
-    if is_default:
+    if cities is None or active_cities(cities).isEmpty():
         log.warning("No active city is configured; polling the default cities.")
-        keyed, precedence = defaults.withColumn("city_key", city_key("city_name")), "city_name"
-    else:
-        keyed, precedence = active_cities(cities), "id"
+        return _winners(_keyed(defaults), "city_name", True)
+    return _winners(active_cities(cities), "id", False)
+
+
+def locations_by_run(cities: DataFrame, defaults: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each key and ``run_at`` of the responses, its location among the cities created by then.
+
+    A city without a creation time has always been there. Entries from before the first of the runs
+    collapse into one per key, so a key's window holds only its runs and the changes between them.
+    """
+    asked = responses.select("city_key", "run_at").distinct()
+    first_run = F.timestamp_micros(F.lit(responses.agg(F.min(F.unix_micros("run_at"))).first()[0] or 0))
+    since = F.greatest(clock.to_instant(F.col("created_at")), first_run).alias("run_at")
+    entries = active_cities(cities).groupBy("city_key", since)
+    changes = entries.agg(F.max(F.struct("id", *schemas.PLACE)).alias("entry"))
+    configured = (
+        asked.unionByName(changes, allowMissingColumns=True)
+        .withColumn("winner", F.max("entry").over(Window.partitionBy("city_key").orderBy("run_at")))
+        .where("entry IS NULL AND winner IS NOT NULL")
+        .select("city_key", "run_at", "winner.*", F.lit(False).alias("is_default"))
+    )
+    has_cities = F.col("run_at") >= active_cities(cities).agg(F.min(since)).scalar()
+    unconfigured = asked.where(~has_cities.eqNullSafe(True))
+    fallen_back = unconfigured.join(_winners(_keyed(defaults), "city_name", True), "city_key")
+    return configured.drop("id").unionByName(fallen_back)
+
+
+def _keyed(cities: DataFrame) -> DataFrame:
+    return cities.withColumn("city_key", city_key("city_name"))
+
+
+def _winners(keyed: DataFrame, precedence: str, is_default: bool) -> DataFrame:
     winners = top_row(keyed, ["city_key"], F.desc(precedence))
     return winners.select("city_key", *schemas.PLACE, F.lit(is_default).alias("is_default"))
 
@@ -82,6 +111,14 @@ def read_locations(spark: SparkSession, folder: str) -> DataFrame:
     return resolve_locations(_readable_cities(spark, folder), read_default_cities(spark, folder))
 
 
+def read_locations_by_run(spark: SparkSession, folder: str, responses: DataFrame) -> DataFrame:
+    """``locations_by_run`` by the present configuration of a folder of inputs, even a broken one."""
+    cities = _readable_cities(spark, folder)
+    if cities is None:
+        cities = spark.createDataFrame([], schemas.CITIES_CONFIG)
+    return locations_by_run(cities, read_default_cities(spark, folder), responses)
+
+
 def _readable_cities(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
         cities = read_input(spark, folder, "cities_config")

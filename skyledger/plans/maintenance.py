@@ -1,12 +1,13 @@
 """Jobs that change stored observations: migration, backfill, deduplication, retention and layout.
 
 Each job first finds, from a few narrow columns, the days that it has to change, and rewrites only
-those. Readers see the table from before or after a job, never a mix.
+those. Readers see the table from before or after a job, never a mix. Rows that a load appends while a
+job runs stay as they were loaded.
 """
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ log = logging.getLogger(__name__)
 
 DAYS_TO_KEEP = 30
 _MIGRATED = "utc_migration"
+_FIRST_WHOLE_DAY = "retention.first_whole_day"
+# Retention goes by local clocks, of which none is further behind UTC than this.
+_FURTHEST_BEHIND = timedelta(hours=12)
 
 
 def utc_time(offset: timedelta = clock.COLLECTOR_OFFSET) -> Column:
@@ -56,7 +60,7 @@ def migrate_to_utc(
             if after != before:
                 raise RuntimeError(f"The migration read {before} rows but wrote {after}.")
             store.marks[_MIGRATED] = after
-    define_views(store.read(OBSERVATIONS))
+    define_views(store)
 
 
 def backfill_utc(store: Store, offset: timedelta = clock.COLLECTOR_OFFSET) -> DataFrame:
@@ -64,11 +68,10 @@ def backfill_utc(store: Store, offset: timedelta = clock.COLLECTOR_OFFSET) -> Da
 
     Returns the table afterwards, with ``backfilled`` true where a null became a value.
     """
-    version = store.version
     untouched = store.read(OBSERVATIONS).where("timestamp_utc IS NOT NULL")
     undated = store.read(OBSERVATIONS, [UNDATED])
     store.replace(OBSERVATIONS, undated.withColumn("timestamp_utc", utc_time(offset)), [UNDATED])
-    rewritten = store.written_since(OBSERVATIONS, version)
+    rewritten = store.last_written(OBSERVATIONS)
     return untouched.withColumn("backfilled", F.lit(False)).unionByName(
         rewritten.withColumn("backfilled", F.col("timestamp_utc").isNotNull())
     )
@@ -85,6 +88,18 @@ def _is_expired(now: datetime, days_to_keep: int) -> Column:
     return F.coalesce(F.col("timestamp") < _cutoff(now, days_to_keep), F.lit(False))
 
 
+def first_whole_day(store: Store) -> date | None:
+    """The UTC day from which on retention has removed nothing; ``None`` if it has never run."""
+    day = store.marks.get(_FIRST_WHOLE_DAY)
+    return day and date.fromisoformat(day)
+
+
+def _note_retention(store: Store, now: datetime, days_to_keep: int) -> None:
+    last_thinned = clock.as_utc(now) - timedelta(days=days_to_keep) + _FURTHEST_BEHIND
+    day = (last_thinned + clock.DAY - clock.MICROSECOND).date().isoformat()
+    store.marks[_FIRST_WHOLE_DAY] = max(day, store.marks.get(_FIRST_WHOLE_DAY, day))
+
+
 def apply_retention(store: Store, now: datetime, days_to_keep: int = DAYS_TO_KEEP) -> int:
     """Delete the rows older than ``days_to_keep`` and return how many went.
 
@@ -100,7 +115,9 @@ def apply_retention(store: Store, now: datetime, days_to_keep: int = DAYS_TO_KEE
     )
     if tallies:
         mixed = store.read(OBSERVATIONS, [day[DAY] for day in tallies if day.kept])
-        store.replace(OBSERVATIONS, mixed.where(~is_expired), [day[DAY] for day in tallies])
+        with store.transaction():
+            store.replace(OBSERVATIONS, mixed.where(~is_expired), [day[DAY] for day in tallies])
+            _note_retention(store, now, days_to_keep)
     deleted = sum(day.expired for day in tallies)
     log.info("Retention of %d days deleted %d rows.", days_to_keep, deleted)
     return deleted
@@ -165,13 +182,16 @@ def nightly_maintenance(
         "timestamp_utc": utc_time(offset),
         "backfilled": F.col("timestamp_utc").isNull() & F.col("timestamp").isNotNull(),
     }
-    accounts = materialize(_accounts(store.read(OBSERVATIONS).withColumns(backfill), is_expired))
-    # Backfilled rows leave the undated folder, and simply join a day that loses no row.
-    changed = [UNDATED, *distinct_days(accounts.where("rows_after < rows_before"))]
-    # A day that goes entirely is only read if its rows may supersede backfilled ones.
-    needed = {UNDATED, *distinct_days(accounts.where("rows_after > 0 OR backfilled > 0"))}
-    rows = store.read(OBSERVATIONS, needed.intersection(changed)).withColumns(backfill)
-    store.replace(OBSERVATIONS, _last_copies(rows).where(~is_expired), changed)
+    with store.transaction():
+        stored = store.read(OBSERVATIONS).withColumns(backfill)
+        accounts = materialize(_accounts(stored, is_expired))
+        # Backfilled rows leave the undated folder, and simply join a day that loses no row.
+        changed = [UNDATED, *distinct_days(accounts.where("rows_after < rows_before"))]
+        # A day that goes entirely is only read if its rows may supersede backfilled ones.
+        needed = {UNDATED, *distinct_days(accounts.where("rows_after > 0 OR backfilled > 0"))}
+        rows = store.read(OBSERVATIONS, needed.intersection(changed)).withColumns(backfill)
+        store.replace(OBSERVATIONS, _last_copies(rows).where(~is_expired), changed)
+        _note_retention(store, now, days_to_keep)
     counts = accounts.drop(*CITY, DAY, "latest_utc").columns
     totals = (F.sum(name).alias(name) for name in counts)
     return accounts.groupBy(*CITY).agg(*totals, F.max("latest_utc").alias("latest_utc"))

@@ -45,13 +45,19 @@ QUALITY = dict(
 )
 
 
-def weather_summary(observations: DataFrame, now: datetime) -> DataFrame:
-    """One row: statistics of the cities' newest readings, and the last day's row count."""
+def weather_summary(
+    observations: DataFrame, now: datetime, newest: DataFrame | None = None
+) -> DataFrame:
+    """One row: statistics of the cities' newest readings, and the last day's row count.
+
+    Where the ``newest`` rows are known already, only the last day of the observations is read.
+    """
+    if newest is None:
+        newest = newest_rows(observations)
     recent_rows = during(observations, now - RECENT, None).agg(F.count("*")).scalar()
     averaged = ("temperature", "humidity", "pressure")
     return (
-        newest_rows(observations)
-        .agg(
+        newest.agg(
             F.count("*").alias("total_cities"),
             F.min("temperature").alias("min_temperature"),
             F.max("temperature").alias("max_temperature"),

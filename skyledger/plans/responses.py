@@ -4,8 +4,11 @@ Bodies are parsed where they are read, and repeated deliveries are removed after
 shuffle moves a few numbers per response rather than its JSON.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from skyledger import schemas
 from skyledger.functions import clock, text, zones
@@ -57,15 +60,25 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return _with_values(answered).drop("body").dropDuplicates(["response_id"])
 
 
-def judge_responses(responses: DataFrame, locations: DataFrame) -> DataFrame:
+def with_current_fields(answered: DataFrame, kinds: Mapping[str, DataType]) -> DataFrame:
+    """Add fields of the document's ``current`` under their own names; null where they are invalid."""
+    return json.with_measures(answered, {name: f".current.{name}" for name in kinds}, kinds)
+
+
+def judge_responses(
+    responses: DataFrame, locations: DataFrame, further: Mapping[str, DataType] | None = None
+) -> DataFrame:
     """Every distinct response with its values, its location and its ``stage`` and ``outcome``.
 
-    ``corrected_utc`` reads a naive time in the location's zone. Only responses that do not load
-    keep their ``body``.
+    Locations that have a ``run_at`` hold for that run only. ``corrected_utc`` reads a naive time in
+    the location's zone. ``further`` fields are read too, but bar no load. Only responses that do
+    not load keep their ``body``.
     """
-    parsed = _with_values(with_answer(spread(responses)))
+    answered = with_answer(spread(responses))
+    parsed = _with_values(with_current_fields(answered, further) if further else answered)
     places = locations.withColumn("zone", zones.known_zone(locations.sparkSession, "timezone"))
-    placed = salted_join(parsed, places, ["city_key"], ["response_id"], "left", census=responses)
+    keys = [name for name in ("city_key", "run_at") if name in locations.columns]
+    placed = salted_join(parsed, places, keys, ["response_id"], "left", census=responses)
     outcome = F.when(F.col("city_name").isNull(), "unknown_location").otherwise(
         F.coalesce("defect", F.lit("loaded"))
     )

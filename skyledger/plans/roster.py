@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as json
 from skyledger.functions.weather import or_none
+from skyledger.operators.expand import repeated
+from skyledger.operators.serial import with_serial
+from skyledger.operators.skew import salted_join
+from skyledger.plans.writing import not_among
 from skyledger.schemas import BIGINT, FLAG, INSTANT, INT, TEXT, columns
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store, Table
@@ -13,9 +17,6 @@ from skyledger.sources.store import Store, Table
 MESSAGE = "%s is currently in space flying on the %s! %s"
 GREETING = "Hello! :)"
 
-# The fallback stands in for the list in one answer, and like it has to fit into one row.
-MAX_FALLBACK_SEATS = 10_000
-
 _HEADCOUNT = dict(number_of_people=INT, used_fallback=FLAG)
 RUNS = Table(
     "roster_runs",
@@ -29,9 +30,10 @@ SKIPPED = Table("roster_skipped", columns(response_id=BIGINT, position=INT, elem
 
 
 def read_rosters(responses: DataFrame, fallback: DataFrame) -> DataFrame:
-    """Every distinct run with its list of ``people``, which is the fallback if the call failed.
+    """Every distinct run with its own list of ``people``, and the number of entries ``listed``.
 
-    An entry has a ``name`` and a ``craft``, or the JSON of an unusable ``element``.
+    An entry has a ``name`` and a ``craft``, or the JSON of an unusable ``element``. A run whose
+    call failed has no list of its own, and counts the seats of the fallback.
     """
     number, people = json.value_at(".number"), json.value_at(".people")
     is_integer = F.schema_of_variant(number) == "BIGINT"
@@ -47,9 +49,14 @@ def read_rosters(responses: DataFrame, fallback: DataFrame) -> DataFrame:
         .dropDuplicates(["response_id"])
     )
     failed = F.col("used_fallback")
-    listed = F.when(failed, _fallback_entries(fallback)).otherwise(F.col("people"))
-    headcount = F.when(failed, F.size("people")).otherwise(F.col("number_of_people"))
-    return runs.withColumn("people", listed).withColumn("number_of_people", headcount)
+    seats = F.when(failed, F.lit(fallback.count()))
+    return runs.withColumns(
+        {
+            "listed": F.coalesce(seats, F.size("people")),
+            "number_of_people": F.coalesce(seats, "number_of_people"),
+            "people": F.when(failed, F.array()).otherwise(F.col("people")),
+        }
+    )
 
 
 def _entry(element: Column) -> Column:
@@ -62,18 +69,19 @@ def _entry(element: Column) -> Column:
     )
 
 
-def _fallback_entries(fallback: DataFrame) -> Column:
-    if fallback.count() > MAX_FALLBACK_SEATS:
-        raise ValueError(f"The fallback roster has more than {MAX_FALLBACK_SEATS} seats.")
-    entry = F.struct("name", "craft", F.lit(None).cast(TEXT).alias("element")).alias("entry")
-    return fallback.agg(F.sort_array(F.collect_list(F.struct("seat", entry)))["entry"]).scalar()
+def _fallback_entries(rosters: DataFrame, fallback: DataFrame) -> DataFrame:
+    """Every seat for every failed run. The fallback stays rows, so it may have any length."""
+    seats, _ = with_serial(fallback, "position", ["seat"], after=0)
+    failed = rosters.where("used_fallback").select("response_id", "listed", *_HEADCOUNT)
+    wanted = repeated(failed, "listed").withColumn("position", F.col("copy").cast(BIGINT))
+    seated = salted_join(wanted, seats, ["position"], ["response_id"])
+    return seated.withColumn("position", F.col("position").cast(INT)).drop("copy", "seat")
 
 
 def headcounts(rosters: DataFrame) -> DataFrame:
     """Each run's reported number of people beside the entries it ``listed`` and ``skipped``."""
     skipped = F.filter("people", lambda entry: entry["element"].isNotNull())
-    counted = rosters.withColumns({"listed": F.size("people"), "skipped": F.size(skipped)})
-    return counted.select(*RUNS.schema.names)
+    return rosters.withColumn("skipped", F.size(skipped)).select(*RUNS.schema.names)
 
 
 def _entries(rosters: DataFrame) -> DataFrame:
@@ -82,12 +90,13 @@ def _entries(rosters: DataFrame) -> DataFrame:
     return listed.select("response_id", position, "entry.*", *_HEADCOUNT)
 
 
-def messages(rosters: DataFrame, greeting: str = GREETING) -> DataFrame:
+def messages(rosters: DataFrame, fallback: DataFrame, greeting: str = GREETING) -> DataFrame:
     """One message for each usable entry of each run."""
     name, craft = or_none(F.col("name")), or_none(F.col("craft"))
     return (
         _entries(rosters)
         .where("element IS NULL")
+        .unionByName(_fallback_entries(rosters, fallback), allowMissingColumns=True)
         .withColumn("message", F.format_string(MESSAGE, name, craft, F.lit(greeting)))
         .select(*MESSAGES.schema.names)
     )
@@ -97,9 +106,11 @@ def run_roster_job(
     store: Store, responses: DataFrame, fallback: DataFrame, greeting: str = GREETING
 ) -> None:
     """Publish the headcount, the messages and the skipped elements of every new run."""
-    rosters = read_rosters(responses, fallback).join(store.read(RUNS), "response_id", "left_anti")
-    rosters = materialize(rosters)
+    if store.has(RUNS):
+        responses = not_among(responses, store.read(RUNS), "response_id")
+    rosters = materialize(read_rosters(responses, fallback))
     with store.transaction():
+        store.claim(RUNS.name)
         store.append(RUNS, headcounts(rosters))
-        store.append(MESSAGES, messages(rosters, greeting))
+        store.append(MESSAGES, messages(rosters, fallback, greeting))
         store.append(SKIPPED, _entries(rosters).where("element IS NOT NULL"))

@@ -36,13 +36,11 @@ def saved_view_rankings(
         .groupBy("city_name", *TILE)
         .agg(F.max("temperature").alias("value"), F.count("*").alias("record_count"))
     )
-    contenders = _contenders(of_all.select(*RANGE).distinct(), tiles, size)
-    questions = materialize(of_some.select(*QUESTION).unionByName(contenders).distinct())
-    answers = materialize(
-        salted_join(cover(spread(questions), *RANGE), tiles, ["city_name", *TILE], RANGE)
-        .groupBy(*QUESTION)
-        .agg(F.max("value").alias("value"), F.sum("record_count").alias("record_count"))
-    )
+    ranges = of_all.select(*RANGE).distinct()
+    # A city that leads a range by temperature also leads the tile that holds its maximum.
+    warmest = top_rows(tiles.where("value IS NOT NULL"), TILE, ranking_order(), size)
+    contenders = warmest.join(cover(ranges, *RANGE), list(TILE)).select(*QUESTION)
+    answers = _with_blank_leaders(of_some.select(*QUESTION).unionByName(contenders), ranges, tiles, size)
 
     leaders = top_rows(answers, RANGE, ranking_order(), size)
     listed = salted_join(of_some, answers, QUESTION, ["view_id"])
@@ -53,28 +51,61 @@ def saved_view_rankings(
     )
 
 
-def _contenders(ranges: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
-    """For each range a superset of its first ``size`` cities.
+def _answers(questions: DataFrame, tiles: DataFrame) -> DataFrame:
+    asked = cover(spread(materialize(questions.distinct())), *RANGE)
+    return materialize(
+        salted_join(asked, tiles, ["city_name", *TILE], RANGE)
+        .groupBy(*QUESTION)
+        .agg(F.max("value").alias("value"), F.sum("record_count").alias("record_count"))
+    )
+
+
+def _with_blank_leaders(
+    questions: DataFrame, ranges: DataFrame, tiles: DataFrame, size: int
+) -> DataFrame:
+    """Answers to ``questions``, and for each range its first ``size`` cities without a temperature.
 
-    A city that leads a range by temperature also leads the tile that holds its maximum. A city
-    that leads because it has no temperature is blank in some tile of the range, and has no
-    temperature in the range's widest tile either. That second test is made once per pair of
-    tiles, not per range, and leaves only the cities with a long blind spell.
+    Those rank by name, so each tile's blank cities are tried in name order, in growing chunks. A
+    range is settled once enough are confirmed that sort before every name it has not tried.
+    """
+    answers, tried, depth = None, 0, 2 * size
+    while True:
+        blank = materialize(top_rows(tiles.where("value IS NULL"), TILE, ["city_name"], depth + 1))
+        suspects = _suspects(ranges, blank.where(F.col("position").between(tried + 1, depth)), tiles)
+        if answers is None:
+            answers = _answers(questions.unionByName(suspects), tiles)
+        else:
+            unanswered = suspects.join(answers, list(QUESTION), "left_anti")
+            answers = answers.unionByName(_answers(unanswered, tiles))
+        untried = blank.where(F.col("position") > depth)
+        if untried.isEmpty() or (ranges := _unsettled(ranges, untried, answers, size)).isEmpty():
+            return answers
+        tried, depth = depth, 8 * depth
+
+
+def _suspects(ranges: DataFrame, blank: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The cities that are ``blank`` in a tile of a range, and have no temperature in its widest.
+
+    The second test is made once per pair of tiles, not per range.
     """
     widest = F.max(F.struct(*TILE)).over(Window.partitionBy(*RANGE))
     covered = cover(ranges, *RANGE).withColumn("widest", widest)
-    measured = tiles.where("value IS NOT NULL")
-    in_use = covered.select(*TILE, "widest").distinct()
-
-    warmest = top_rows(measured, TILE, ranking_order(), size).join(covered, list(TILE))
-    blind = (
-        tiles.where("value IS NULL")
-        .join(in_use, list(TILE))
-        .join(
-            measured.select("city_name", F.struct(*TILE).alias("widest")),
-            ["city_name", "widest"],
-            "left_anti",
-        )
+    measured = tiles.where("value IS NOT NULL").select("city_name", F.struct(*TILE).alias("widest"))
+    return (
+        blank.join(covered.select(*TILE, "widest").distinct(), list(TILE))
+        .join(measured, ["city_name", "widest"], "left_anti")
         .join(covered, [*TILE, "widest"])
+        .select(*QUESTION)
+    )
+
+
+def _unsettled(ranges: DataFrame, untried: DataFrame, answers: DataFrame, size: int) -> DataFrame:
+    horizons = cover(ranges, *RANGE).join(untried, list(TILE)).groupBy(*RANGE)
+    return materialize(
+        horizons.agg(F.min("city_name").alias("horizon"))
+        .join(answers.where("value IS NULL"), list(RANGE), "left")
+        .groupBy(*RANGE)
+        .agg(F.count_if(F.col("city_name") < F.col("horizon")).alias("confirmed"))
+        .where(F.col("confirmed") < size)
+        .select(*RANGE)
     )
-    return warmest.select(*QUESTION).unionByName(blind.select(*QUESTION))

@@ -1,6 +1,6 @@
 """Series and rankings that are derived from the readings of each city."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from skyledger.operators import timeline
 from skyledger.operators.ranking import top_row, top_rows
 from skyledger.operators.skew import salted_join
 from skyledger.plans.audits import MAX_GAP
-from skyledger.plans.maintenance import utc_time
+from skyledger.plans.maintenance import first_whole_day, utc_time
 from skyledger.plans.responses import is_ok, with_answer
 from skyledger.schemas import BIGINT, CITY, DATE, DOUBLE, INT, READING, TEXT, columns
 from skyledger.sources.scratch import materialize
-from skyledger.sources.store import Store, Table
+from skyledger.sources.store import DAY, UNDATED, Store, Table, distinct_days
+from skyledger.sources.tables import OBSERVATIONS
 
 DAILY_ROLLUP = Table(
     "daily_city_rollup",
@@ -76,21 +77,29 @@ def daily_rollup(current: DataFrame, older: DataFrame | None = None) -> DataFram
     )
 
 
-def save_daily_rollup(store: Store, rollup: DataFrame) -> None:
-    """Replace the stored days that ``rollup`` covers.
+def save_daily_rollup(store: Store, rollup: DataFrame, whole_from: date | None = None) -> None:
+    """Replace the stored days, from the first to the last that ``rollup`` covers.
 
-    Retention thins a day out before it removes it. A stored row that rests on more readings than
-    the new one therefore stays, and so the daily table outlives the observations.
+    Days before ``whole_from`` may have been thinned by retention. They are written only if they
+    have no rows yet, and so the daily table outlives the observations.
     """
     if not store.has(DAILY_ROLLUP):
-        store.append(DAILY_ROLLUP, rollup)
+        store.replace(DAILY_ROLLUP, rollup)
         return
     rollup = materialize(rollup)
-    days = DAILY_ROLLUP.days_of(rollup)
-    stored = store.read(DAILY_ROLLUP, days).select(*rollup.columns, F.lit(False).alias("is_new"))
-    both = stored.unionByName(rollup.withColumn("is_new", F.lit(True)))
-    fullest = top_row(both, [*CITY, "obs_date"], F.desc("readings"), F.desc("is_new"))
-    store.replace(DAILY_ROLLUP, fullest, days)
+    covered, stored = DAILY_ROLLUP.days_of(rollup), distinct_days(store.read(DAILY_ROLLUP))
+    between = {day for day in stored if covered and covered[0] < day < covered[-1]}
+    protected = {day for day in stored if whole_from and day < whole_from.isoformat()}
+    days = sorted(between.union(covered) - protected)
+    store.replace(DAILY_ROLLUP, rollup.where(DAILY_ROLLUP.on_days(days)), days)
+
+
+def roll_up_store(store: Store, since: date | None = None) -> None:
+    """Save the daily rows of the store's own observations: all, or the whole days ``since`` one."""
+    first = F.lit(since or date.min)
+    in_reach = (F.col(DAY).try_cast("date") >= first) | (F.col(DAY) == UNDATED)
+    rollup = daily_rollup(store.read(OBSERVATIONS).where(in_reach))
+    save_daily_rollup(store, rollup.where(F.col("obs_date") >= first), first_whole_day(store))
 
 
 def rolling_temperature(observations: DataFrame, block: timedelta | None = None) -> DataFrame:

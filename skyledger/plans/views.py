@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import top_row
-from skyledger.schemas import BIGINT, CITY, DOUBLE, RECORD, TEXT, WALL_CLOCK, columns
+from skyledger.schemas import BIGINT, CITY, DOUBLE, RECORD, TEXT, WALL_CLOCK, WEATHER_DATA, columns
 from skyledger.sources.store import Store, Table
+from skyledger.sources.tables import OBSERVATIONS
 
 ANALYTICS = columns(
     city_name=TEXT,
@@ -26,6 +27,7 @@ _LATEST_COLUMNS = [
 ]
 _AVERAGED = ("temperature", "humidity", "pressure", "windspeed")
 
+NEWEST_ROWS = Table("newest_observations", WEATHER_DATA)
 CITY_TOTALS = Table(
     "city_totals",
     columns(
@@ -60,10 +62,35 @@ def weather_analytics(observations: DataFrame) -> DataFrame:
     return analytics_of(_totals(observations))
 
 
-def define_views(observations: DataFrame) -> None:
-    """Make both views available to ``spark.sql`` under their names."""
-    latest_weather_by_city(observations).createOrReplaceTempView("latest_weather_by_city")
-    weather_analytics(observations).createOrReplaceTempView("weather_analytics")
+def stored_newest_rows(store: Store) -> DataFrame:
+    """The ``newest_rows`` of the store's observations, from those saved and those appended since.
+
+    The history is read only if none were saved, or maintenance has changed it since.
+    """
+    appended = store.appended_since(OBSERVATIONS, store.marks.get(NEWEST_ROWS.name))
+    if appended is None:
+        return newest_rows(store.read(OBSERVATIONS).select(*WEATHER_DATA.names))
+    return newest_rows(store.read(NEWEST_ROWS).unionByName(appended.select(*WEATHER_DATA.names)))
+
+
+def save_newest_rows(store: Store) -> DataFrame:
+    """Bring the saved newest row of every city up to date, and return these rows."""
+    with store.transaction():
+        if store.marks.get(NEWEST_ROWS.name) != store.bookmark(OBSERVATIONS):
+            store.replace(NEWEST_ROWS, stored_newest_rows(store))
+            store.marks[NEWEST_ROWS.name] = store.bookmark(OBSERVATIONS)
+    return store.read(NEWEST_ROWS)
+
+
+def define_views(store: Store) -> None:
+    """Offer both views to ``spark.sql`` by name. They follow every published change of the table."""
+
+    def define(published: Store) -> None:
+        observations = published.read(OBSERVATIONS)
+        latest_weather_by_city(observations).createOrReplaceTempView("latest_weather_by_city")
+        weather_analytics(observations).createOrReplaceTempView("weather_analytics")
+
+    store.follow(OBSERVATIONS, define)
 
 
 def _totals(observations: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers for jobs that write: giving out ids, and replacing rows by key."""
+"""Helpers for jobs that write: giving out ids, finding new input, and replacing rows by key."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.serial import with_serial
+from skyledger.operators.skew import prefiltered
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store, Table
 
+MAX_LOG_FOLDERS = 24
+
 
 def with_new_ids(
     store: Store, table: Table, rows: DataFrame, order: Sequence[str], column: str = "id"
@@ -18,14 +21,45 @@ def with_new_ids(
     Call this inside the transaction that writes the rows. The last id is kept as a mark, so only
     a table's first load has to scan it.
     """
-    mark = f"{table.name}.{column}"
-    if mark not in store.marks:
-        highest = store.read(table).agg(F.max(column)).collect()[0][0] if store.has(table) else 0
-        store.marks[mark] = highest or 0
-    numbered, store.marks[mark] = with_serial(rows, column, order, after=store.marks[mark])
+    numbered, last = with_serial(rows, column, order, after=last_id(store, table, column))
+    reserve_ids(store, table, last, column)
     return numbered
 
 
+def last_id(store: Store, table: Table, column: str = "id") -> int:
+    """The highest id that the table has held or given out; 0 if there is none."""
+    mark = f"{table.name}.{column}"
+    if mark in store.marks or not store.has(table):
+        return store.marks.get(mark, 0)
+    return store.read(table).agg(F.max(column)).collect()[0][0] or 0
+
+
+def reserve_ids(store: Store, table: Table, last: int, column: str = "id") -> None:
+    """Inside a transaction: let the table give out no id up to ``last``."""
+    store.marks[f"{table.name}.{column}"] = last
+
+
+def not_among(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """The landed rows whose ``key`` is not in ``seen``.
+
+    They are found from the key and ``run_at`` alone. The other columns are read only for the runs
+    that have something new, so a load does not pay for the bodies of its whole history.
+    """
+    new = materialize(rows.select(key, "run_at").distinct().join(seen, key, "left_anti"))
+    run = F.unix_micros("run_at")
+    ends = (F.timestamp_micros(F.lit(end or 0)) for end in new.agg(F.min(run), F.max(run)).first())
+    of_new_runs = prefiltered(rows.where(F.col("run_at").between(*ends)), new.select(key))
+    return materialize(of_new_runs.join(new, key, "left_semi"))
+
+
+def append_to_log(store: Store, table: Table, rows: DataFrame) -> None:
+    """Append to an undated table of a few rows per run, and keep it in a few folders."""
+    with store.transaction():
+        if store.fragmented(table, MAX_LOG_FOLDERS) is None:
+            store.replace(table, store.read(table).hint("rebalance"))
+        store.append(table, rows)
+
+
 def upsert(store: Store, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
     """Put ``changes`` in place of the rows with the same keys, rewriting only the days they touch.
 
@@ -33,7 +67,7 @@ def upsert(store: Store, table: Table, changes: DataFrame, keys: Sequence[str])
     """
     changes = changes.select(*table.schema.names)
     if not store.has(table):
-        store.append(table, changes)
+        store.replace(table, changes)
         return
     changes = materialize(changes)
     days = table.days_of(changes)

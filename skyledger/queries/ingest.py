@@ -1,5 +1,6 @@
 """From cities and landed answers to stored observations."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from skyledger.schemas import READING, RECORD
 from skyledger.sources.inputs import read_input
 from skyledger.sources.tables import LEGACY_WEATHER, OBSERVATIONS
 
+log = logging.getLogger(__name__)
+
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.parse_responses(read_input(spark, data_dir, "forecast_responses"))
@@ -97,6 +100,24 @@ def hourly_etl_report(
     return hourly.closing_report(store)
 
 
+@query
+def replay_quarantine(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """What becomes of the responses that a run on the default cities quarantined, once replayed."""
+    store = trial_store(spark, data_dir, OBSERVATIONS)
+    defaults = locations.resolve_locations(None, locations.read_default_cities(spark, data_dir))
+    hourly.load_responses(store, read_input(spark, data_dir, "forecast_responses"), defaults, now)
+    held = store.read(hourly.RESPONSE_QUARANTINE)
+    replay = hourly.replay_quarantine(store, locations.read_locations(spark, data_dir), now)
+    log.info("%s", replay)
+    remaining = store.read(hourly.RESPONSE_QUARANTINE).select("response_id", "outcome")
+    loaded = replay.load.appended.select("response_id", F.lit("loaded").alias("outcome"), *RECORD)
+    return held.selectExpr("response_id", "city_key", "outcome AS first_outcome").join(
+        loaded.unionByName(remaining, allowMissingColumns=True), "response_id"
+    )
+
+
 @query
 def load_staged_records(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME

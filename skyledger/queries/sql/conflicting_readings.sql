@@ -4,4 +4,4 @@ SELECT city_name, country, timestamp_utc, count(*) AS copies,
 FROM {{ observations }}
 WHERE timestamp_utc IS NOT NULL
 GROUP BY ALL
-HAVING count(DISTINCT temperature) + (kept_temperature IS NULL)::INTEGER > 1
+HAVING count(DISTINCT temperature) + bool_or(temperature IS NULL)::INTEGER > 1

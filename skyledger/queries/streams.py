@@ -4,13 +4,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.plans.hourly import FORECASTS
-from skyledger.plans.loading import loaded_rows
+from skyledger.functions.weather import city_key
+from skyledger.plans.hourly import FORECASTS, RESPONSE_QUARANTINE
+from skyledger.plans.loading import LOADED, loaded_ids, loaded_rows
 from skyledger.plans.locations import read_locations
 from skyledger.queries.support import query, trial_store
-from skyledger.schemas import READING, RECORD
+from skyledger.schemas import PLACE, READING, RECORD
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import Store
 from skyledger.sources.tables import OBSERVATIONS
@@ -34,6 +36,21 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_rows(store, FORECASTS).select("response_id", *RECORD)
 
 
+@query
+def stream_follow_configuration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each response when every run has only the cities configured by its time."""
+    job = partial(ingest.follow_configuration, configuration=data_dir)
+    store = _drained(spark, data_dir, "forecast_responses", job)
+    verdict = ("response_id", "run_at", "city_key", "outcome")
+    return (
+        store.read(OBSERVATIONS)
+        .join(loaded_ids(store, FORECASTS), "id")
+        .withColumns({"city_key": city_key("city_name"), "outcome": F.lit(LOADED)})
+        .select(*verdict, *PLACE, "temperature", "timestamp_utc")
+        .unionByName(store.read(RESPONSE_QUARANTINE).select(*verdict), allowMissingColumns=True)
+    )
+
+
 @query
 def stream_dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once, however often and however late it arrives."""
@@ -45,14 +62,14 @@ def stream_dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of every city's current conditions."""
     store = _drained(spark, data_dir, "weather_data", serving.serve_latest_conditions)
-    return store.read(serving.CURRENT_CONDITIONS)
+    return serving.CURRENT_CONDITIONS.read(store)
 
 
 @query
 def stream_weather_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table of every city's all-time statistics."""
     store = _drained(spark, data_dir, "weather_data", serving.serve_weather_analytics)
-    return store.read(serving.CITY_STATISTICS)
+    return serving.CITY_STATISTICS.read(store)
 
 
 @query
@@ -66,11 +83,11 @@ def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations and three-hour windows in which API calls mostly failed."""
     store = _drained(spark, data_dir, "forecast_responses", monitors.alert_on_fetch_errors)
-    return store.read(monitors.FETCH_ALERTS)
+    return monitors.FETCH_ALERTS.read(store)
 
 
 @query
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each city reported without interruption."""
     store = _drained(spark, data_dir, "weather_data", monitors.track_reporting_sessions)
-    return store.read(monitors.SESSIONS)
+    return monitors.SESSIONS.read(store)

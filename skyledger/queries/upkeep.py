@@ -1,20 +1,34 @@
 """Set-up, migration and maintenance of the stored tables."""
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans import cities, legacy, maintenance, relational
-from skyledger.plans.locations import read_default_cities
+from skyledger.plans import (
+    cities,
+    hourly,
+    legacy,
+    loading,
+    maintenance,
+    measures,
+    relational,
+    staging,
+    views,
+)
+from skyledger.plans.locations import read_default_cities, read_locations
 from skyledger.queries.support import SNAPSHOT_TIME, observations, query, trial_store
 from skyledger.schemas import CITY, PLACE, POINT, READING
-from skyledger.sources.inputs import input_path, read_input
+from skyledger.sources.inputs import has_files, input_path, read_input
 from skyledger.sources.jdbc import Database
 from skyledger.sources.parquet import read_history
-from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.scratch import materialize, scratch_folder
+from skyledger.sources.store import Store
 from skyledger.sources.tables import CITIES, OBSERVATIONS
 
+log = logging.getLogger(__name__)
+
 
 @query
 def initialize_store(
@@ -65,9 +79,9 @@ def merge_legacy_history(
     store = trial_store(spark, data_dir, OBSERVATIONS)
     history = read_input(spark, data_dir, "legacy_weather")
     legacy.merge_history(store, history, read_input(spark, data_dir, "cities_config"), now)
-    measures = ("temperature", "humidity", "windspeed", "winddirection", "weathercode")
+    values = ("temperature", "humidity", "windspeed", "winddirection", "weathercode")
     return legacy.with_source(store).select(
-        "source", *CITY, "timezone", *POINT, *measures, "timestamp", "timestamp_utc"
+        "source", *CITY, "timezone", *POINT, *values, "timestamp", "timestamp_utc"
     )
 
 
@@ -117,18 +131,76 @@ def nightly_maintenance(
     return maintenance.nightly_maintenance(trial_store(spark, data_dir, OBSERVATIONS), now)
 
 
+@query
+def maintain_during_load(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The table after a load has overtaken the nightly job, and the replaced data has been freed."""
+    store = trial_store(spark, data_dir)
+    store.append(OBSERVATIONS, observations(spark, data_dir))
+    with store.transaction():
+        maintenance.nightly_maintenance(store, now)
+        loader = Store(spark, str(store.path))
+        staging.load_records(loader, read_input(spark, data_dir, "staged_records"), now)
+    log.info("%s", store.free_superseded(older_than=timedelta()))
+    values = ("temperature", "humidity", "timestamp", "timestamp_utc")
+    return loading.with_origin(store, staging.STAGED).select("source", "origin_id", *CITY, *values)
+
+
+@query
+def serve_live_views(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """What a reader of the two views sees at first, after a load, and after retention."""
+
+    def seen(stage: str) -> DataFrame:
+        statement = """
+            SELECT :stage AS stage, city_name, totals.country, record_count, avg_temperature,
+                   first_record, last_record, timestamp_utc AS latest_utc
+            FROM weather_analytics totals JOIN latest_weather_by_city USING (city_name)"""
+        return materialize(spark.sql(statement, {"stage": stage}))
+
+    store = trial_store(spark, data_dir, OBSERVATIONS)
+    views.define_views(store)
+    stored = seen("stored")
+    staging.load_records(store, read_input(spark, data_dir, "staged_records"), now)
+    loaded = seen("loaded")
+    maintenance.apply_retention(store, now)
+    return stored.unionByName(loaded).unionByName(seen("cleaned"))
+
+
+@query
+def extend_stored_measures(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The loaded table after it has been given the measures that it never stored."""
+    store = trial_store(spark, data_dir, OBSERVATIONS)
+    landed = read_input(spark, data_dir, "forecast_responses")
+    hourly.load_responses(store, landed, read_locations(spark, data_dir), now)
+    measures.extend_measures(store, landed)
+    return loading.with_origin(store, hourly.FORECASTS).select(
+        "source", "origin_id", *CITY, "temperature", "timestamp_utc", *measures.UNSTORED
+    )
+
+
 @query
 def sync_relational_store(
-    spark: SparkSession, data_dir: str, database: Database | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = SNAPSHOT_TIME,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Whether each city's rows agree once they are written over JDBC and read back.
+    """Import the database, load the staged records and export them: do both sides agree per city?
 
-    Without a ``database`` the trial uses an embedded one, which works only in local mode.
+    Without a ``database`` the trial uses an embedded copy of the folder's tables, which works only
+    in local mode.
     """
     if database is None:
         database = Database.embedded(spark, scratch_folder(spark, "database"))
         for table in relational.SHARED_TABLES:
             database.create(table)
-    store = trial_store(spark, data_dir, *relational.SHARED_TABLES)
+            database.insert_missing(table, read_input(spark, data_dir, table.name))
+    store = trial_store(spark, data_dir)
+    relational.import_tables(store, database)
+    if has_files(spark, data_dir, "staged_records"):
+        staging.load_records(store, read_input(spark, data_dir, "staged_records"), now)
     relational.export_new_rows(store, database)
     return relational.reconcile(store, database)

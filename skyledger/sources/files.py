@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,22 +49,31 @@ class SharedPath:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self._text)
+        try:
+            if self._system.getUri().getScheme() == "file":
+                # Here a rename would overwrite, but a link is refused atomically.
+                os.link(*(self._system.pathToFile(end).getPath() for end in (draft, self._path)))
+            elif self.exists() or not self._system.rename(draft, self._path):
+                raise FileExistsError(self._text)
+        finally:
+            self._system.delete(draft, False)
+
 
+class OwnFolder(SharedPath):
+    """A folder that this application made, the only kind that the library ever removes."""
 
-class TemporaryFolder(SharedPath):
-    """A new, uniquely named folder under ``parent`` that goes when the application ends.
+    def discard(self) -> int:
+        """Remove the folder, and return how many bytes it held."""
+        size = self._system.getContentSummary(self._path).getLength() if self.exists() else 0
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+        return size
 
-    This is the only kind of path that the library ever removes.
-    """
+
+class TemporaryFolder(OwnFolder):
+    """A new, uniquely named folder under ``parent`` that goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent.rstrip('/')}/skyledger-{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
-
-    def discard(self) -> None:
-        """Remove the folder now rather than at the end of the application."""
-        self._system.cancelDeleteOnExit(self._path)
-        self._system.delete(self._path, True)

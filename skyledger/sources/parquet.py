@@ -42,23 +42,23 @@ def read_history(spark: SparkSession, layouts: dict[str, str]) -> DataFrame:
 
     ``layouts`` maps a label, returned as ``layout``, to a path. Columns are matched by name, and
     those that a file predates are null. Every footer is checked for conflicting types, and a
-    file without a required column stops the scan with its name.
+    file without a required column is refused by name.
     """
     required = ("id", *schemas.REQUIRED_VALUES)
     history = None
     for label, path in layouts.items():
         found = spark.read.option("mergeSchema", True).parquet(path).schema
         check_schema(found, schemas.WEATHER_DATA, required, path)
-        file = F.col("_metadata.file_path")
-        guarded = {
-            name: F.coalesce(name, F.raise_error(F.concat(file, F.lit(f": {name} is missing"))))
-            for name in required
-        }
-        rows = (
-            spark.read.schema(schemas.WEATHER_DATA)
-            .parquet(path)
-            .withColumns(guarded)
-            .select(F.lit(label).alias("layout"), *schemas.WEATHER_DATA.names)
-        )
+        rows = spark.read.schema(schemas.WEATHER_DATA).parquet(path)
+        _refuse_gaps(rows, required)
+        rows = rows.select(F.lit(label).alias("layout"), *schemas.WEATHER_DATA.names)
         history = rows if history is None else history.unionByName(rows)
     return history
+
+
+def _refuse_gaps(rows: DataFrame, required: Collection[str]) -> None:
+    """Parquet's null counts answer this for sound files, so their rows are not read."""
+    lacking = rows.where(" OR ".join(f"{name} IS NULL" for name in required))
+    column = F.coalesce(*(F.when(F.col(name).isNull(), name) for name in required))
+    if gap := lacking.agg(F.min(F.struct("_metadata.file_path", column))).first()[0]:
+        raise SchemaMismatch(f"{gap[0]}: {gap[1]} is missing")

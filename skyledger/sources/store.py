@@ -7,34 +7,38 @@ publish a small JSON manifest that lists the folders of every table::
     <store>/weather_data/write=7-<token>/utc_day=2024-04-08/*.parquet
 
 A job that stops early publishes nothing, so its rerun starts from the state before it. Nothing is
-overwritten or deleted: a reader keeps the state that it opened, and ``retired_folders`` tells an
-operator what may be removed. A store takes one writing job at a time.
+overwritten, so a reader keeps the state that it opened. Jobs may overlap: their changes are combined
+unless they conflict, as ``Manifest.rebased`` describes.
 """
 
-import json
 import uuid
-from collections.abc import Collection, Iterator
+import zlib
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from copy import deepcopy
+from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from skyledger import schemas
 from skyledger.functions import clock
 from skyledger.session import configure
-from skyledger.sources.files import SharedPath
+from skyledger.sources.files import OwnFolder, SharedPath
+from skyledger.sources.manifest import Contents, Manifest
+from skyledger.sources.own_folders import Freed, own_folders
 from skyledger.sources.parquet import read_parquet
 
 DAY = "utc_day"
 UNDATED = "none"
 _MANIFESTS = "_manifests"
 
-
-class ConcurrentWrite(RuntimeError):
-    """Another job changed the store first. Nothing was published, and the job can run again."""
+# For a table's name: the address of the store in which it is followed, and whom to tell.
+_followers: dict[str, tuple[str, Callable[["Store"], None]]] = {}
 
 
 @dataclass(frozen=True)
@@ -77,15 +81,6 @@ def distinct_days(rows: DataFrame) -> list[str]:
     return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
 
 
-@dataclass
-class _Contents:
-    """The store's own folders of a table, and linked files without their replaced days."""
-
-    folders: list[str] = field(default_factory=list)
-    linked: str | None = None
-    replaced_days: list[str] = field(default_factory=list)
-
-
 def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -95,32 +90,37 @@ def _version_of(folder: str) -> int:
 
 
 class Store:
-    """One state of a store: the newest when it was opened, plus this handle's own changes.
-
-    ``marks`` are counters that are published with the tables, such as the last id given out or
-    the last batch of a stream.
-    """
+    """One state of a store: the newest when it was opened, plus this handle's own changes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = configure(spark)
         self.path = SharedPath(spark, path)
         self.version = 0
+        self._address = self.path.absolute()
+        self._own = own_folders(self._address)
+        self._last_written: dict[str, list[str]] = {}
         self._in_transaction = False
-        self.refresh()
+        self._read_newest()
+
+    @property
+    def marks(self) -> dict[str, int | str]:
+        """Values that are published with the tables. Two jobs that change one mark conflict."""
+        return self._state.marks
 
     def refresh(self) -> None:
         """Move to the newest published state."""
-        # Versions are consecutive, so doubling steps find the last without listing years of them.
-        while self._manifest(self.version + 1).exists():
-            step = 1
-            while self._manifest(self.version + 2 * step).exists():
-                step *= 2
-            self.version += step
-        if not self.version and any(n.endswith(".json") for n in (self.path / _MANIFESTS).names()):
-            raise FileNotFoundError(f"{self._manifest(1)} is missing; restore it before going on.")
-        state = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self.marks: dict[str, int] = state.get("marks", {})
-        self._tables = {name: _Contents(**kept) for name, kept in state.get("tables", {}).items()}
+        before = self._state
+        self._read_newest()
+        self._tell_followers(before)
+
+    def follow(self, table: Table, on_change: Callable[["Store"], None]) -> None:
+        """Call ``on_change`` with the published store, now and after each change of the table.
+
+        Other applications' changes count once a handle here meets them. A table's name has one
+        follower, the last to ask.
+        """
+        _followers[table.name] = self._address, on_change
+        on_change(Store(self.spark, self._address))
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -128,25 +128,33 @@ class Store:
         if self._in_transaction:
             yield
             return
-        unchanged = self._state()
+        base = deepcopy(self._state)
         self._in_transaction = True
         try:
-            yield
-            if self._state() != unchanged:
-                self._publish()
+            with self._own.holding(base.folders()):
+                yield
+                if self._state != base:
+                    self._publish(base)
         except BaseException:
-            self.refresh()
+            self._read_newest()
             raise
         finally:
             self._in_transaction = False
+        self._tell_followers(base)
+
+    def claim(self, name: str) -> int:
+        """Inside a transaction: conflict with any other job that claims ``name``. Counts the claims."""
+        mark = f"claims.{name}"
+        self.marks[mark] = self.marks.get(mark, 0) + 1
+        return self.marks[mark]
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._state.tables
 
     def create(self, table: Table) -> None:
         """Add an empty table unless it exists."""
         with self.transaction():
-            self._tables.setdefault(table.name, _Contents())
+            self._state.tables.setdefault(table.name, Contents())
 
     def link(self, table: Table, path: str) -> None:
         """Start a table from existing Parquet files, unless it exists.
@@ -157,21 +165,49 @@ class Store:
         if not self.has(table):
             read_parquet(self.spark, path, table.schema)
             with self.transaction():
-                self._tables[table.name] = _Contents(linked=SharedPath(self.spark, path).absolute())
+                self._rewritten(table).linked = SharedPath(self.spark, path).absolute()
+
+    def add_columns(self, table: Table, types: Mapping[str, DataType]) -> None:
+        """Give the table more columns. They are null in stored rows, and in writes that lack them."""
+        with self.transaction():
+            added = self._rewritten(table).added_columns
+            added.update({name: kind.simpleString() for name, kind in types.items()})
+
+    def added_columns(self, table: Table) -> dict[str, DataType]:
+        """The columns that the stored table has beyond its declared schema."""
+        added = self._contents(table).added_columns
+        return {name: DataType.fromDDL(kind) for name, kind in added.items()}
 
     def read(self, table: Table, days: Collection[str] | None = None) -> DataFrame:
         """The table, or some of its days; empty if it is absent. Dated rows carry ``utc_day``."""
-        contents = self._tables.get(table.name, _Contents())
+        contents = self._contents(table)
         folders = [name for name in contents.folders if days is None or _day_of(name) in days]
         parts = [self._read_folders(table, folders)] if folders or not contents.linked else []
         if contents.linked:
             parts.append(self._read_linked(table, contents, days))
         return reduce(DataFrame.unionByName, parts)
 
-    def written_since(self, table: Table, version: int) -> DataFrame:
-        """The table's rows that were appended or rewritten after ``version`` of the store."""
-        folders = self._tables.get(table.name, _Contents()).folders
-        return self._read_folders(table, [name for name in folders if _version_of(name) > version])
+    def last_written(self, table: Table) -> DataFrame:
+        """The rows of this handle's last write to the table."""
+        return self._read_folders(table, self._last_written.get(table.name, []))
+
+    def bookmark(self, table: Table) -> str:
+        """A short name for the table's present rows, to be kept as a mark."""
+        return self._bookmark(table, len(self._contents(table).folders))
+
+    def appended_since(self, table: Table, bookmark: str | None) -> DataFrame | None:
+        """The rows added after a bookmark; ``None`` without one, or if others have changed too."""
+        count = int(bookmark.partition(":")[0]) if bookmark else 0
+        if bookmark != self._bookmark(table, count):
+            return None
+        return self._read_folders(table, self._contents(table).folders[count:])
+
+    def fragmented(self, table: Table, max_folders: int) -> list[str] | None:
+        """The days that lie in more folders than that; ``None``, all, for such an undated table."""
+        folders = self._contents(table).folders
+        if not table.dated_by:
+            return None if len(folders) > max_folders else []
+        return [day for day, count in Counter(map(_day_of, folders)).items() if count > max_folders]
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
@@ -189,24 +225,34 @@ class Store:
         ``clustered`` also orders rows across the files of a day, at the cost of a sampling pass.
         """
         with self.transaction():
-            written = self._write(table, rows, clustered)
+            written = self._last_written[table.name] = self._write(table, rows, clustered)
+            for name in (f"{table.name}/{folder}" for folder in written):
+                self._own.add(name, OwnFolder(self.spark, f"{self.path}/{name}"))
+            self.create(table)
+            contents = self._rewritten(table) if days is None or days else self._contents(table)
             if days is None:
-                self._tables[table.name] = _Contents(written)
-                return
-            contents = self._tables.setdefault(table.name, _Contents())
-            kept = [name for name in contents.folders if _day_of(name) not in days]
-            contents.folders = kept + written
-            if contents.linked:
+                contents.folders, contents.linked, contents.replaced_days = [], None, []
+            elif contents.linked:
                 contents.replaced_days = sorted({*contents.replaced_days, *days})
+            contents.folders = [name for name in contents.folders if _day_of(name) not in days]
+            contents.folders += written
+
+    def free_superseded(self, older_than: timedelta) -> Freed:
+        """Remove the data that this application wrote and then replaced, at least so long ago.
+
+        What a running job of this application may read is kept; ``older_than`` is the time that
+        other readers get to finish. Linked inputs and the folders of earlier runs are never touched.
+        """
+        return self._own.free(older_than)
 
     def retired_folders(self) -> list[str]:
         """Folders that this state does not use: replaced days, and the writes of stopped jobs.
 
-        They can be removed once no reader of an older state is running. The writes of a job that
-        may still be under way are not listed.
+        They can be removed once nothing that started from an older state is running: a reader may
+        still need them, and a job that was overtaken may yet publish its own.
         """
         retired = []
-        for name, contents in self._tables.items():
+        for name, contents in self._state.tables.items():
             used = set(contents.folders)
             for write in (self.path / name).names():
                 if write in used or _version_of(write) > self.version:
@@ -216,10 +262,27 @@ class Store:
                 retired += [f"{self.path}/{name}/{each}" for each in folders if each not in used]
         return retired
 
+    def _contents(self, table: Table) -> Contents:
+        return self._state.tables.get(table.name, Contents())
+
+    def _rewritten(self, table: Table) -> Contents:
+        """The table's contents, for a change that does more than append."""
+        contents = self._state.tables.setdefault(table.name, Contents())
+        contents.rewrites += 1
+        return contents
+
+    def _schema(self, table: Table) -> StructType:
+        return schemas.extended(table.schema, **self.added_columns(table))
+
+    def _bookmark(self, table: Table, count: int) -> str:
+        contents = self._contents(table)
+        return f"{count}:{contents.rewrites}:{zlib.crc32(' '.join(contents.folders[:count]).encode())}"
+
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
         write = f"write={self.version + 1}-{uuid.uuid4().hex}"
         target = self.path / f"{table.name}/{write}"
-        rows = rows.selectExpr(*table.schema.names).to(table.schema)
+        added = [name for name in self.added_columns(table) if name in rows.columns]
+        rows = rows.selectExpr(*table.schema.names, *added).to(self._schema(table))
         if not table.dated_by:
             rows.write.parquet(str(target))
             return [write]
@@ -231,7 +294,8 @@ class Store:
         return [f"{write}/{name}" for name in target.names() if name.startswith(DAY)]
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = schemas.extended(table.schema, **({DAY: schemas.TEXT} if table.dated_by else {}))
+        day = {DAY: schemas.TEXT} if table.dated_by else {}
+        schema = schemas.extended(self._schema(table), **day)
         if not folders:
             # The false filter tells the optimizer that joins and unions can skip this side.
             return self.spark.createDataFrame([], schema).where(F.lit(False))
@@ -240,9 +304,9 @@ class Store:
         return reader.parquet(*(f"{root}/{name}" for name in folders)).drop("write")
 
     def _read_linked(
-        self, table: Table, contents: _Contents, days: Collection[str] | None
+        self, table: Table, contents: Contents, days: Collection[str] | None
     ) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(contents.linked).to(table.schema)
+        rows = self.spark.read.schema(table.schema).parquet(contents.linked).to(self._schema(table))
         if not table.dated_by:
             return rows
         rows = rows.withColumn(DAY, table.day())
@@ -253,13 +317,31 @@ class Store:
     def _manifest(self, version: int) -> SharedPath:
         return self.path / f"{_MANIFESTS}/{version:010d}.json"
 
-    def _state(self) -> str:
-        tables = {name: asdict(contents) for name, contents in self._tables.items()}
-        return json.dumps({"marks": self.marks, "tables": tables})
-
-    def _publish(self) -> None:
-        try:
-            self._manifest(self.version + 1).publish_text(self._state())
-        except FileExistsError as error:
-            raise ConcurrentWrite(f"{self.path} changed while this job ran") from error
+    def _read_newest(self) -> None:
+        # Versions are consecutive, so doubling steps find the last without listing years of them.
+        while self._manifest(self.version + 1).exists():
+            step = 1
+            while self._manifest(self.version + 2 * step).exists():
+                step *= 2
+            self.version += step
+        if not self.version and any(n.endswith(".json") for n in (self.path / _MANIFESTS).names()):
+            raise FileNotFoundError(f"{self._manifest(1)} is missing; restore it before going on.")
+        text = self._manifest(self.version).read_text() if self.version else None
+        self._state = Manifest.from_json(text) if text else Manifest()
+
+    def _publish(self, base: Manifest) -> None:
+        while True:
+            try:
+                self._manifest(self.version + 1).publish_text(self._state.to_json())
+                break
+            except FileExistsError:
+                ours = self._state
+                self._read_newest()
+                base, self._state = self._state, ours.rebased(base, self._state)
         self.version += 1
+        self._own.supersede(base.folders() - self._state.folders())
+
+    def _tell_followers(self, before: Manifest) -> None:
+        for name, (address, on_change) in list(_followers.items()):
+            if address == self._address and self._state.tables.get(name) != before.tables.get(name):
+                on_change(Store(self.spark, address))

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger import schemas
+from skyledger.functions import clock
 from skyledger.operators.ranking import top_row
-from skyledger.plans.hourly import load_responses
+from skyledger.operators.skew import sharing_keys
+from skyledger.plans.hourly import load_responses, save_reports
+from skyledger.plans.locations import read_locations_by_run
 from skyledger.schemas import READING
+from skyledger.sources.scratch import materialize
 from skyledger.sources.store import UNDATED, Store, Table
 from skyledger.sources.tables import OBSERVATIONS
 from skyledger.streaming.runner import start
@@ -23,7 +27,7 @@ UNTIMED = Table("untimed_quarantine", schemas.WEATHER_DATA)
 def ingest_responses(
     responses: DataFrame, store: Store, locations: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Load responses as they land, with the quarantine and the counts of the hourly job."""
+    """Load responses for fixed locations as they land, with the hourly job's quarantine and counts."""
 
     def load(batch: DataFrame) -> None:
         load_responses(store, batch, locations, datetime.now(UTC))
@@ -31,6 +35,23 @@ def ingest_responses(
     return start(responses, store, "ingest_responses", load, every)
 
 
+def follow_configuration(
+    responses: DataFrame, store: Store, configuration: str | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Load responses as they land, each for the cities that were configured when its run started.
+
+    The ``configuration``, a folder of inputs or else the store itself, is read afresh for every
+    batch, so added cities need no restart. Each batch also saves a summary and a quality report.
+    """
+
+    def load(batch: DataFrame) -> None:
+        now = datetime.now(UTC)
+        locations = read_locations_by_run(store.spark, configuration or str(store.path), batch)
+        save_reports(store, load_responses(store, batch, materialize(locations), now).counts, now)
+
+    return start(responses, store, "ingest_responses", load, every)
+
+
 def dedupe_observations(
     observations: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
@@ -39,8 +60,9 @@ def dedupe_observations(
     def append_unseen(batch: DataFrame) -> None:
         days = OBSERVATIONS.days_of(batch)
         firsts = top_row(batch.where("timestamp_utc IS NOT NULL"), READING, "id")
-        unseen = firsts.join(store.read(OBSERVATIONS, days), list(READING), "left_anti")
-        store.append(OBSERVATIONS, unseen)
+        hour = clock.slot("timestamp_utc", clock.HOUR)
+        nearby = sharing_keys(store.read(OBSERVATIONS, days), batch, *schemas.CITY, hour)
+        store.append(OBSERVATIONS, firsts.join(nearby, list(READING), "left_anti"))
         if UNDATED in days:
             store.append(UNTIMED, batch.where("timestamp_utc IS NULL"))
 

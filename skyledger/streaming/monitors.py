@@ -1,10 +1,10 @@
 """Streams that watch quality, API failures and reporting gaps.
 
 Late rows revise the results however late they are. Spark's windowed state would then grow for
-ever, so each monitor merges a batch into the days of its own table that the batch touches.
+ever, so each monitor merges a batch into the rows of its own table that the batch touches.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions import clock
 from skyledger.operators import timeline
+from skyledger.operators.skew import sharing_keys
 from skyledger.plans.audits import MAX_GAP
 from skyledger.plans.reports import temperature_check
 from skyledger.plans.responses import is_ok
 from skyledger.schemas import BIGINT, CITY, DOUBLE, FLAG, INSTANT, INT, TEXT, columns
-from skyledger.sources.store import DAY, Store, Table, distinct_days
+from skyledger.sources.scratch import materialize
+from skyledger.sources.store import DAY, Store, Table
+from skyledger.streaming.revisions import RevisedTable
 from skyledger.streaming.runner import start
 
 HOURLY_QUALITY = Table(
@@ -37,12 +40,13 @@ SEEN_REQUESTS = Table(
     columns(response_id=BIGINT, city_key=TEXT, requested_at=INSTANT, status=INT),
     dated_by="requested_at",
 )
-FETCH_ALERTS = Table(
+FETCH_ALERTS = RevisedTable(
     "fetch_alerts",
     columns(city_key=TEXT, window_start=INSTANT, requests=BIGINT, errors=BIGINT),
+    key=("city_key", "window_start"),
     dated_by="window_start",
 )
-SESSIONS = Table(
+SESSIONS = RevisedTable(
     "reporting_sessions",
     columns(
         city_name=TEXT,
@@ -51,6 +55,7 @@ SESSIONS = Table(
         session_end=INSTANT,
         record_count=BIGINT,
     ),
+    key=(*CITY, "session_end"),
     dated_by="session_end",
 )
 
@@ -95,25 +100,34 @@ def alert_on_fetch_errors(
 ) -> StreamingQuery:
     """Keep a table of the locations and sliding three-hour windows in which most calls failed.
 
-    The days that a batch touches are judged afresh, so an alert that later rows refute goes.
+    The windows that a batch touches are judged afresh, so an alert that later rows refute goes.
     """
-    sliding = F.window("requested_at", "3 hours", "1 hour")
+    window = ["city_key", "window_start"]
+
+    def in_windows(requests: DataFrame) -> DataFrame:
+        sliding = F.window("requested_at", "3 hours", "1 hour").alias("window")
+        return requests.select("*", sliding).withColumn("window_start", F.col("window.start"))
 
     def revise(batch: DataFrame) -> None:
-        days = FETCH_ALERTS.days_of(batch.select(sliding["start"].alias("window_start")))
-        seen = store.read(SEEN_REQUESTS, days)
-        store.append(SEEN_REQUESTS, batch.distinct().join(seen, "response_id", "left_anti"))
+        days = FETCH_ALERTS.log.days_of(in_windows(batch))
         # The last windows of a day reach into the next one.
-        day_before = F.date_sub(F.col(DAY).try_cast("date"), 1).cast("string")
+        reach = {*days, *(str(date.fromisoformat(day) + clock.DAY) for day in days)}
+        seen = sharing_keys(store.read(SEEN_REQUESTS, days), batch, "response_id")
+        store.append(SEEN_REQUESTS, batch.distinct().join(seen, "response_id", "left_anti"))
+        touched = materialize(in_windows(batch).select(*window).distinct())
+
+        def only_touched(rows: DataFrame) -> DataFrame:
+            return sharing_keys(rows, touched, *window)
+
         alerts = (
-            store.read(SEEN_REQUESTS)
-            .where(F.col(DAY).isin(days) | day_before.isin(days))
-            .groupBy("city_key", sliding)
+            only_touched(in_windows(store.read(SEEN_REQUESTS, reach)))
+            .groupBy(*window)
             .agg(F.count("*").alias("requests"), F.count_if(~is_ok()).alias("errors"))
             .where(F.col("errors") >= F.greatest(F.lit(min_errors), F.col("requests") * min_share))
-            .withColumn("window_start", F.col("window.start"))
         )
-        store.replace(FETCH_ALERTS, alerts.where(FETCH_ALERTS.day().isin(days)), days)
+        standing = FETCH_ALERTS.read(store, days, only_touched)
+        old, new = (rows.join(touched, window, "left_semi") for rows in (standing, alerts))
+        FETCH_ALERTS.exchange(store, old, new)
 
     requests = responses.select(*SEEN_REQUESTS.schema.names)
     return start(requests, store, "fetch_alerts", revise, every)
@@ -124,19 +138,29 @@ def track_reporting_sessions(
 ) -> StreamingQuery:
     """Keep a table of the periods in which each city reported without a longer gap.
 
-    A batch can only extend or join sessions that end at most ``max_gap`` before its first row, so
-    sessions that ended on earlier days are not read.
+    A city's new rows can only change its sessions that lie within ``max_gap`` of them. Only those
+    are merged again, and only the ones that did change are written.
     """
     names = {"start": "session_start", "end": "session_end", "size": "record_count"}
 
     def revise(batch: DataFrame) -> None:
-        reach = clock.utc_date(clock.shifted(F.min("timestamp_utc"), -max_gap))
-        first_day = batch.agg(reach).collect()[0][0]
-        in_reach = store.read(SESSIONS).where(F.col(DAY).try_cast("date") >= F.lit(first_day))
+        bursts = materialize(timeline.bursts(batch, CITY, "timestamp_utc", max_gap))
+        earliest = clock.shifted(F.min("start"), -max_gap).alias("earliest")
+        latest = clock.shifted(F.max("end"), max_gap).alias("latest")
+        first_day = bursts.agg(clock.utc_date(earliest)).first()[0]
+
+        def of_these_cities(rows: DataFrame) -> DataFrame:
+            recent = rows.where(F.col(DAY).try_cast("date") >= F.lit(first_day))
+            return sharing_keys(recent, bursts, *CITY)
+
+        in_reach = materialize(
+            SESSIONS.read(store, narrowed=of_these_cities)
+            .join(bursts.groupBy(*CITY).agg(earliest, latest), list(CITY))
+            .where("session_end >= earliest AND session_start <= latest")
+        )
         stored = in_reach.select(*CITY, *(F.col(own).alias(name) for name, own in names.items()))
-        pieces = stored.unionByName(timeline.bursts(batch, CITY, "timestamp_utc", max_gap))
-        merged = timeline.sessions(pieces, CITY, max_gap).withColumnsRenamed(names)
-        store.replace(SESSIONS, merged, distinct_days(in_reach))
+        merged = timeline.sessions(stored.unionByName(bursts), CITY, max_gap)
+        SESSIONS.exchange(store, in_reach, merged.withColumnsRenamed(names))
 
     times = observations.select(*CITY, "timestamp_utc")
     return start(times, store, "reporting_sessions", revise, every)

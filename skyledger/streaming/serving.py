@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans import dashboard, views
-from skyledger.plans.writing import upsert
 from skyledger.schemas import CITY
-from skyledger.sources.store import Store, Table
+from skyledger.sources.store import Store
+from skyledger.streaming.revisions import RevisedTable
 from skyledger.streaming.runner import start
 
-CURRENT_CONDITIONS = Table("current_conditions", dashboard.CONDITIONS)
-CITY_STATISTICS = Table("city_statistics", views.ANALYTICS)
+CURRENT_CONDITIONS = RevisedTable("current_conditions", dashboard.CONDITIONS, ["city_name"])
+CITY_STATISTICS = RevisedTable("city_statistics", views.ANALYTICS, CITY)
 
 
 def serve_latest_conditions(
@@ -23,7 +23,7 @@ def serve_latest_conditions(
     shown = F.struct("temperature", "humidity", "windspeed", "weather_description", "timestamp_utc")
     newest = observations.groupBy("city_name").agg(F.max_by(shown, views.recency()).alias("row"))
     changed = dashboard.as_conditions(newest.select("city_name", "row.*"))
-    publish = partial(upsert, store, CURRENT_CONDITIONS, keys=["city_name"])
+    publish = partial(CURRENT_CONDITIONS.upsert, store)
     return start(changed, store, "latest_conditions", publish, every, "update")
 
 
@@ -32,5 +32,5 @@ def serve_weather_analytics(
 ) -> StreamingQuery:
     """Keep each city's all-time statistics current."""
     changed = views.weather_analytics(observations)
-    publish = partial(upsert, store, CITY_STATISTICS, keys=CITY)
+    publish = partial(CITY_STATISTICS.upsert, store)
     return start(changed, store, "weather_analytics", publish, every, "update")

@@ -5,9 +5,9 @@ import math
 import re
 from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import cache
 from zoneinfo import ZoneInfo, available_timezones
 
-from skyledger.functions.weather import WEATHER_CODES
 from tests.support import read_table
 
 INVALID = object()
@@ -23,6 +23,37 @@ CURRENT = {
     "weathercode": ("weather_code", int),
 }
 LEGACY = {"temperature": float, "windspeed": float, "winddirection": float, "weathercode": int}
+# The WMO weather codes, with the wordings that the dashboards show.
+WEATHER_CODES = {
+    0: "Clear sky",
+    1: "Mainly clear",
+    2: "Partly cloudy",
+    3: "Overcast",
+    45: "Fog",
+    48: "Depositing rime fog",
+    51: "Light drizzle",
+    53: "Moderate drizzle",
+    55: "Dense drizzle",
+    56: "Light freezing drizzle",
+    57: "Dense freezing drizzle",
+    61: "Slight rain",
+    63: "Moderate rain",
+    65: "Heavy rain",
+    66: "Light freezing rain",
+    67: "Heavy freezing rain",
+    71: "Slight snow fall",
+    73: "Moderate snow fall",
+    75: "Heavy snow fall",
+    77: "Snow grains",
+    80: "Slight rain showers",
+    81: "Moderate rain showers",
+    82: "Violent rain showers",
+    85: "Slight snow showers",
+    86: "Heavy snow showers",
+    95: "Thunderstorm",
+    96: "Thunderstorm with slight hail",
+    99: "Thunderstorm with heavy hail",
+}
 
 
 def distinct(folder: str, name: str) -> list[dict]:
@@ -89,10 +120,19 @@ def _times(value, run_at: datetime, zone: str | None) -> dict:
     return dict(time_source="naive", timestamp_utc=time, corrected_utc=corrected)
 
 
-def locations(folder: str) -> dict[str, dict]:
+def _by_key(cities: list[dict], precedence: str) -> dict[str, dict]:
+    ranked = sorted(cities, key=lambda row: row[precedence])
+    return {"_".join(row["city_name"].lower().split(" ")): row for row in ranked}
+
+
+def default_locations(folder: str) -> dict[str, dict]:
+    return _by_key(read_table(folder, "default_cities"), "city_name")
+
+
+def locations(folder: str, run_at: datetime = datetime.max) -> dict[str, dict]:
     active = [row for row in read_table(folder, "cities_config") if row["is_active"]]
-    active.sort(key=lambda row: row["id"])
-    return {"_".join(row["city_name"].lower().split(" ")): row for row in active}
+    created = [row for row in active if (row["created_at"] or datetime.min) <= run_at]
+    return _by_key(created, "id") or default_locations(folder)
 
 
 def _forecast(row: dict, place: dict) -> dict:
@@ -131,10 +171,10 @@ def _forecast(row: dict, place: dict) -> dict:
     return place | row | values | times | derived
 
 
-def forecasts(folder: str) -> list[dict]:
-    places = locations(folder)
+def forecasts(folder: str, locations_of_run=None) -> list[dict]:
+    places = cache(locations_of_run or (lambda run_at: locations(folder)))
     rows = distinct(folder, "forecast_responses")
-    return [_forecast(row, places.get(row["city_key"], {})) for row in rows]
+    return [_forecast(row, places(row["run_at"]).get(row["city_key"], {})) for row in rows]
 
 
 def plain_decimal(value: float) -> str:

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.queries.support import presented
@@ -89,6 +89,19 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def written_plans():
+    """A list that gathers the plan of everything that is written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:

@@ -7,7 +7,7 @@ import pytest
 from skyledger.queries import sql
 from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import INPUT_TABLES
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, write_tables, written_plans
 
 STATED = [name for name in QUERIES if name in sql.names()]
 
@@ -19,9 +19,11 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+    with written_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
     assert_same_rows(result, run_sql(data_dir, sql.load(name)))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    for plan in (*plans, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -33,6 +33,8 @@ def test_loading_maintaining_and_reading_a_store(spark, run, inputs, tmp_path):
     for name in ("init", "add-cities", "load-staged", "load-legacy"):
         run(name, *target, *inputs, *AT_NOW)
     assert "overall_score" in run("load-responses", *target, *inputs, *AT_NOW)
+    assert "in quarantine" in run("replay", *target, *AT_NOW)
+    assert run("extend", *target, *inputs, "--measures", "rain") == "columns added: ['rain']\n"
     assert "updated" in run("load-staged", "--upsert", *target, *inputs)
     assert "is currently in space" in run("load-roster", *target, *inputs)
     run("merge-legacy", *target, *AT_NOW)
@@ -77,7 +79,7 @@ def test_migrating_streaming_and_scoring(spark, run, inputs, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(inputs[1] / "weather_data.parquet", tmp_path / "landing")
     run("stream", "latest", "--store", tmp_path / "serving", "--landing", tmp_path / "landing")
-    served = values_of(Store(spark, tmp_path / "serving").read(CURRENT_CONDITIONS), "city_name")
+    served = values_of(CURRENT_CONDITIONS.read(Store(spark, tmp_path / "serving")), "city_name")
     assert served == sorted({row["city_name"] for row in read_table(inputs[1], "weather_data")})
 
     model = ("feels-like", "--model", tmp_path / "model")

@@ -3,17 +3,19 @@
 import io
 import urllib.error
 from collections import Counter
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 
-from skyledger.plans import extraction, hourly, legacy, relational, roster, staging
-from skyledger.plans.locations import resolve_locations
+from skyledger.plans import cities, extraction, hourly, legacy, maintenance, relational, roster, staging
+from skyledger.plans.locations import read_default_cities, resolve_locations
 from skyledger.sources.http import FetchPolicy, HttpTransport, fetch
 from skyledger.sources.jdbc import Database
 from skyledger.sources.tables import CITIES, LANDED_FORECASTS, OBSERVATIONS
 from tests.support import (
     NOW,
+    Stopped,
     ago,
     assert_same_rows,
     city,
@@ -57,6 +59,16 @@ def test_polling_retries_and_skips_only_the_location_that_fails(spark, store):
     assert values_of(store.read(OBSERVATIONS), "city_name") == ["Town 3", "Town 4"]
 
 
+def test_a_later_poll_loads_the_answers_of_a_run_that_stopped(spark, store):
+    store.append(CITIES, frame(spark, "cities_config", [city(1)]))
+    poll = partial(hourly.poll_and_load, store, lambda endpoint: (200, "{}"), IMPATIENT)
+    poll(ago(hours=26))
+    with patch.object(hourly, "save_reports", side_effect=Stopped), pytest.raises(Stopped):
+        poll(ago(hours=25))
+    assert poll(NOW).counts.loaded_records == 2
+    assert values_of(store.read(OBSERVATIONS), "timestamp_utc") == [ago(hours=26), ago(hours=25), NOW]
+
+
 def test_calls_are_paced(spark):
     requests = spark.createDataFrame([(str(number),) for number in range(5)], "endpoint string")
     policy = FetchPolicy(tasks=1, threads=1, calls_per_second=10)
@@ -119,3 +131,31 @@ def test_loaded_rows_reach_the_database_once(spark, store, database):
         exported = relational.export_new_rows(store, database, since=ago(days=1))
         assert exported == {"cities_config": 0, "weather_data": inserted}
     assert_same_rows(database.read(OBSERVATIONS), store.read(OBSERVATIONS))
+
+
+def test_a_store_that_was_set_up_first_still_imports_and_exports_everything(spark, store, database):
+    history = [observation(id, ago(days=20 * id)) for id in (1, 2, 3)]
+    database.insert_missing(OBSERVATIONS, frame(spark, "weather_data", history))
+    london = city(2, "London", country="United Kingdom")
+    database.insert_missing(CITIES, frame(spark, "cities_config", [city(1), london]))
+
+    cities.initialize_store(store, read_default_cities(spark), NOW)
+    assert relational.import_tables(store, database) == {"cities_config": 2, "weather_data": 3}
+    staging.load_records(store, frame(spark, "staged_records", list(map(staged, range(5)))), NOW)
+    exported = relational.export_new_rows(store, database, rows_per_statement=2)
+    assert exported == {"cities_config": 4, "weather_data": 5}
+    for table in relational.SHARED_TABLES:
+        assert_same_rows(database.read(table), store.read(table))
+
+    assert maintenance.apply_retention(store, NOW) == 2
+    assert not any(relational.import_tables(store, database).values())
+    with patch.object(Database, "read", side_effect=AssertionError):
+        assert not any(relational.export_new_rows(store, database).values())
+
+
+def test_one_id_for_two_readings_is_refused(spark, store, database):
+    staging.load_records(store, frame(spark, "staged_records", [staged(1)]), NOW)
+    database.insert_missing(OBSERVATIONS, frame(spark, "weather_data", [observation(1, ago(hours=1))]))
+    for step in (relational.import_tables, relational.export_new_rows):
+        with pytest.raises(relational.IdClash, match="weather_data, from 1 on"):
+            step(store, database)

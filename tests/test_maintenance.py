@@ -129,13 +129,24 @@ def test_clustered_files_are_ordered_and_do_not_overlap(spark, sample_dir):
     assert laid_out == sorted(laid_out)
 
 
-def test_daily_rows_are_replaced_but_outlive_retention(spark, store):
-    rows = [observation(id, ago(hours=hours)) for id, hours in enumerate([50, 26, 25, 1])]
-
-    def saved(observations: list[dict]) -> list[int]:
+def test_a_rollup_of_corrected_rows_replaces_its_days(spark, store):
+    rows = [observation(id, ago(hours=hours)) for id, hours in enumerate([50, 49, 25, 1])]
+    corrected = [rows[0], rows[3]]
+    for observations in ([*rows, observation(9, city="Farby")], corrected, corrected):
         rollup = trends.daily_rollup(frame(spark, "weather_data", observations))
         trends.save_daily_rollup(store, rollup)
+        assert_same_rows(store.read(trends.DAILY_ROLLUP), rollup)
+
+
+def test_daily_rows_outlive_retention(spark, store):
+    rows = [observation(id, ago(hours=hours)) for id, hours in enumerate([50, 26, 23, 1])]
+
+    def saved(since=None) -> list[int]:
+        trends.roll_up_store(store, since)
         return [n for _, n in values_of(store.read(trends.DAILY_ROLLUP), "obs_date", "readings")]
 
-    assert saved(rows) == saved(rows) == [1, 2, 1]
-    assert saved([*rows[2:], observation(9)]) == [1, 2, 2]
+    store.append(OBSERVATIONS, frame(spark, "weather_data", rows))
+    assert saved() == [1, 2, 1]
+    assert maintenance.apply_retention(store, NOW, days_to_keep=1) == 2
+    store.append(OBSERVATIONS, frame(spark, "weather_data", [observation(9)]))
+    assert saved(NOW.date()) == saved() == [1, 2, 2]

@@ -146,6 +146,37 @@ def test_planted_faults_are_found_and_named(spark, tmp_path):
     assert {row["id"]: row["fault"] for row in scored if row["fault"]} == planted
 
 
+def test_a_busy_healthy_city_raises_no_alarms(spark, tmp_path):
+    draw = random.Random(6)
+    rows = [
+        observation(id, ago(seconds=3 * id), temperature=round(draw.gauss(9, 2), 1))
+        | dict(humidity=draw.randint(40, 90), pressure=round(draw.gauss(1012, 4), 1))
+        for id in range(60_000)
+    ]
+    scored = QUERIES["learned_anomaly_scores"](spark, write_tables(tmp_path, weather_data=rows))
+    assert scored.where("fault IS NOT NULL").count() < len(rows) / 1000
+
+
+def test_other_measures_can_be_stuck_and_scores_have_no_ceiling(spark, tmp_path):
+    draw = random.Random(7)
+    rows = [
+        observation(id, ago(hours=id), temperature=draw.gauss(9, 2), pressure=draw.gauss(1012, 4))
+        | dict(winddirection=draw.uniform(1, 360), visibility=draw.uniform(5e3, 3e4))
+        for id in range(400)
+    ]
+    # The faults are made up for the test.
+    faults = {id: ("stuck", dict(pressure=1010.0)) for id in range(20, 30)}
+    faults |= {id: ("stuck", dict(winddirection=90.0)) for id in range(50, 60)}
+    faults |= {1: ("out_of_range", dict(temperature=1e5)), 2: ("out_of_range", dict(temperature=1e9))}
+    faults |= {3: ("not_finite", dict(pressure=math.nan)), 4: ("unusual", dict(visibility=1e6))}
+    for id, (_, values) in faults.items():
+        rows[id] |= values
+    scored = QUERIES["learned_anomaly_scores"](spark, write_tables(tmp_path, weather_data=rows))
+    found = {row["id"]: row for row in rows_of(scored) if row["fault"]}
+    assert {id: row["fault"] for id, row in found.items()} == {id: f for id, (f, _) in faults.items()}
+    assert found[2]["score"] > found[1]["score"] > 1000
+
+
 def test_every_reading_gets_one_finite_score(spark, data_dir):
     scored = values_of(QUERIES["learned_anomaly_scores"](spark, data_dir), "id", "score")
     assert [id for id, _ in scored] == sorted(r["id"] for r in read_table(data_dir, "weather_data"))

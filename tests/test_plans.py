@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import skew, timeline
 from skyledger.plans import dashboard, reports, responses, views
+from skyledger.queries.catalog import QUERIES
 from skyledger.sources.inputs import read_input
 from skyledger.sources.store import UNDATED
 from skyledger.sources.tables import OBSERVATIONS
@@ -86,3 +87,8 @@ def test_both_quality_checks_share_one_scan(spark, sample_dir):
 def test_a_body_is_parsed_once(spark, sample_dir):
     parsed = responses.parse_responses(read_input(spark, sample_dir, "forecast_responses"))
     assert plan_of(parsed.where("temperature > 0")).count("parseJson") == 1
+
+
+def test_a_filter_on_the_mixed_history_reaches_both_scans(spark, sample_dir):
+    history = QUERIES["scan_mixed_history"](spark, sample_dir).where("city_name = 'Quenvarra'")
+    assert plan_of(history).count("EqualTo(city_name,Quenvarra)") == 2

@@ -10,8 +10,9 @@ import pytest
 from skyledger import schemas
 from skyledger.sources import scratch
 from skyledger.sources.inputs import read_input
+from skyledger.sources.manifest import ConcurrentWrite
 from skyledger.sources.parquet import SchemaMismatch, read_history, read_parquet
-from skyledger.sources.store import UNDATED, ConcurrentWrite, Store
+from skyledger.sources.store import UNDATED, Store
 from skyledger.sources.tables import CITIES, OBSERVATIONS
 from tests.support import (
     NOW,
@@ -75,13 +76,13 @@ def test_tables_change_together_or_not_at_all(spark, store):
     assert (ids(after), ids(after, CITIES), after.marks) == ([1, 2, 3], [7], {"runs": 1})
 
 
-def test_a_reader_keeps_its_state_and_a_second_writer_is_refused(spark, store):
+def test_a_reader_keeps_its_state_and_a_second_rewrite_is_refused(spark, store):
     store.append(OBSERVATIONS, frame(spark, "weather_data", THREE_DAYS))
     other = reopened(store)
     store.replace(OBSERVATIONS, frame(spark, "weather_data", [observation(9)]))
     assert ids(other) == [1, 2, 3]
     with pytest.raises(ConcurrentWrite):
-        other.append(OBSERVATIONS, frame(spark, "weather_data", [observation(10)]))
+        other.replace(OBSERVATIONS, frame(spark, "weather_data", [observation(10)]))
     assert ids(other) == [9]
 
 

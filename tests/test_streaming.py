@@ -15,8 +15,9 @@ from skyledger.queries.catalog import QUERIES
 from skyledger.schemas import INPUT_TABLES, READING, RECORD
 from skyledger.sources.files import SharedPath
 from skyledger.sources.inputs import read_input
-from skyledger.sources.tables import OBSERVATIONS
-from skyledger.streaming import ingest, monitors, runner, serving
+from skyledger.sources.store import Store
+from skyledger.sources.tables import CITIES, OBSERVATIONS
+from skyledger.streaming import ingest, monitors, revisions, runner, serving
 from tests import row_by_row
 from tests.support import (
     NOW,
@@ -24,6 +25,8 @@ from tests.support import (
     ago,
     arrow_table,
     assert_same_rows,
+    city,
+    frame,
     observation,
     only,
     read_table,
@@ -73,11 +76,11 @@ class Landing:
 @pytest.mark.parametrize(
     "job, output, name",
     [
-        (serving.serve_latest_conditions, serving.CURRENT_CONDITIONS, "latest_conditions"),
-        (serving.serve_weather_analytics, serving.CITY_STATISTICS, "weather_analytics"),
-        (monitors.check_hourly_quality, monitors.HOURLY_QUALITY, "hourly_quality"),
-        (monitors.track_reporting_sessions, monitors.SESSIONS, "reporting_sessions"),
-        (monitors.alert_on_fetch_errors, monitors.FETCH_ALERTS, "fetch_alerts"),
+        (serving.serve_latest_conditions, serving.CURRENT_CONDITIONS.read, "latest_conditions"),
+        (serving.serve_weather_analytics, serving.CITY_STATISTICS.read, "weather_analytics"),
+        (monitors.check_hourly_quality, lambda s: s.read(monitors.HOURLY_QUALITY), "hourly_quality"),
+        (monitors.track_reporting_sessions, monitors.SESSIONS.read, "reporting_sessions"),
+        (monitors.alert_on_fetch_errors, monitors.FETCH_ALERTS.read, "fetch_alerts"),
     ],
 )
 def test_a_stream_survives_stops(store, tmp_path, awkward_dir, job, output, name):
@@ -85,7 +88,7 @@ def test_a_stream_survives_stops(store, tmp_path, awkward_dir, job, output, name
     Landing(store, tmp_path, table, job).deliver_with_stops(read_table(awkward_dir, table))
     expected = run_sql(awkward_dir, sql.load(f"stream_{name}"))
     assert expected
-    assert_same_rows(store.read(output), expected)
+    assert_same_rows(output(store), expected)
 
 
 def test_the_ingest_survives_stops(spark, store, tmp_path, awkward_dir):
@@ -138,10 +141,10 @@ def test_later_successes_withdraw_an_alert_across_midnight(store, tmp_path):
     landing = Landing(store, tmp_path, "forecast_responses", monitors.alert_on_fetch_errors)
     landing.deliver([response(id, status=None, requested_at=ago(hours=13)) for id in range(3)])
     landing.drain()
-    assert store.read(monitors.FETCH_ALERTS).count() == 3
+    assert monitors.FETCH_ALERTS.read(store).count() == 3
     landing.deliver([response(id, requested_at=ago(hours=12)) for id in range(3, 7)])
     landing.drain()
-    assert values_of(store.read(monitors.FETCH_ALERTS), "window_start") == [ago(hours=15)]
+    assert values_of(monitors.FETCH_ALERTS.read(store), "window_start") == [ago(hours=15)]
 
 
 def test_a_late_row_joins_two_sessions(store, tmp_path):
@@ -149,7 +152,68 @@ def test_a_late_row_joins_two_sessions(store, tmp_path):
     landing.deliver([observation(1, ago(hours=13)), observation(2, ago(hours=10)), observation(3)])
     landing.deliver([observation(4, ago(hours=11.5))])
     landing.drain()
-    assert values_of(store.read(monitors.SESSIONS), "session_start", "record_count") == [
+    assert values_of(monitors.SESSIONS.read(store), "session_start", "record_count") == [
         (ago(hours=13), 3),
         (NOW, 1),
     ]
+
+
+def test_each_response_is_judged_by_the_cities_of_its_own_run(spark, data_dir):
+    judged = row_by_row.forecasts(data_dir, partial(row_by_row.locations, data_dir))
+    expected = [row if row["outcome"] == "loaded" else row | dict.fromkeys(RECORD) for row in judged]
+    result = QUERIES["stream_follow_configuration"](spark, data_dir)
+    assert_same_rows(result, only(expected, *result.columns))
+
+
+def test_added_cities_count_from_their_creation_without_a_restart(spark, store, tmp_path):
+    landing = Landing(store, tmp_path, "forecast_responses", None)
+    files = runner.landed_files(spark, landing.folder, INPUT_TABLES["forecast_responses"])
+    running = ingest.follow_configuration(files, store, every="0 seconds")
+    landing.deliver([response(1, city_key="paris", run_at=ago(hours=4))])
+    running.processAllAvailable()
+    added = [city(1, created_at=ago(hours=2)), city(2, country="Sudland", created_at=NOW)]
+    Store(spark, str(store.path)).append(CITIES, frame(spark, "cities_config", added))
+    later = [response(10 + back, run_at=ago(hours=back)) for back in (3, 2, 0)]
+    landing.deliver([*later, response(20, city_key="paris")])
+    running.processAllAvailable()
+    running.stop()
+    loaded = values_of(loading.loaded_rows(store, hourly.FORECASTS), "response_id", "country")
+    assert loaded == [(1, "France"), (10, "Sudland"), (12, "Norland")]
+    assert values_of(store.read(hourly.RUN_SUMMARIES), "loaded_records", "total_cities") == [(1, 1), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    "job, output, changes",
+    [
+        (serving.serve_latest_conditions, serving.CURRENT_CONDITIONS.log, 1),
+        (serving.serve_weather_analytics, serving.CITY_STATISTICS.log, 1),
+        (monitors.track_reporting_sessions, monitors.SESSIONS.log, 2),
+        (monitors.alert_on_fetch_errors, monitors.FETCH_ALERTS.log, 3),
+        (ingest.dedupe_observations, OBSERVATIONS, 1),
+    ],
+)
+def test_one_late_row_writes_only_what_it_changes(store, tmp_path, job, output, changes):
+    table = "forecast_responses" if job is monitors.alert_on_fetch_errors else "weather_data"
+
+    def row(id: int, hours_back: int) -> dict:
+        time, name = ago(hours=hours_back), f"town{id % 20}"
+        return observation(id, time, name) | response(id, None, 500, city_key=name, requested_at=time)
+
+    landing = Landing(store, tmp_path, table, job)
+    landing.deliver([row(id, 2 * (id // 60)) for id in range(2400)])
+    landing.drain()
+    before = set(store.read(output).inputFiles())
+    landing.deliver([row(5000, 71)])
+    landing.drain()
+    assert store.last_written(output).count() == changes
+    assert before < set(store.read(output).inputFiles())
+
+
+def test_revisions_are_compacted_without_changing_the_rows(spark, store):
+    table = revisions.RevisedTable("cities", INPUT_TABLES["cities_config"], ["id"])
+    with patch.object(revisions, "MAX_FOLDERS", 2):
+        for step in range(5):
+            rows = frame(spark, "cities_config", [city(step, "passing"), city(9, f"step {step}")])
+            table.exchange(store, table.read(store), rows)
+            assert_same_rows(table.read(store), rows)
+    assert store.read(table.log).count() == 2
