@@ -54,7 +54,9 @@ def url_key(url: str) -> str:
     return f"{host}{parts['port']}){parts['path'].rstrip('/') or '/'}{query and '?'}{query}"
 
 
-def capture_histories(records: DataFrame, run_bytes: int = 64 << 20, block_lines: int = 64) -> DataFrame:
+def capture_histories(
+    records: DataFrame, run_bytes: int = 64 << 20, block_lines: int = 64
+) -> DataFrame:
     """The rows of ``read_archives``, without payloads, in the order of URL key and time.
 
     Adds ``url_key``, ``timestamp`` (14 digits, UTC), ``position`` in the whole index from 0,
@@ -63,7 +65,8 @@ def capture_histories(records: DataFrame, run_bytes: int = 64 << 20, block_lines
     position, a null URL or time is empty, and no records give no rows. Other columns are ignored.
     """
     ranges = shuffle_partitions(records.sparkSession)
-    lines = materialize(batches.map_batches(records.select("captured_at", *_ENTRY), _lines, "line string"))
+    entries = records.select("captured_at", *_ENTRY)
+    lines = materialize(batches.map_batches(entries, _lines, "line string"))
     sample = lines.orderBy(F.xxhash64("line")).limit(SAMPLES_PER_RANGE * ranges)
     sampled = sorted(row.line for row in sample.collect())
     splitters = [sampled[len(sampled) * i // ranges] for i in range(1, ranges) if sampled]
@@ -75,7 +78,8 @@ def capture_histories(records: DataFrame, run_bytes: int = 64 << 20, block_lines
             yield batches.as_columns(list(_blocks(number, sorted(run), splitters, block_lines)))
 
     blocks = batches.map_partitions(lines, sort_runs, _BLOCKS)
-    arriving = blocks.repartitionById(ranges, "range").sortWithinPartitions("range", "due", "run", "start")
+    dealt = blocks.repartitionById(ranges, "range")
+    arriving = dealt.sortWithinPartitions("range", "due", "run", "start")
     merged = materialize(batches.map_partitions(arriving, _merge_ranges, _MERGED))
 
     fields = F.split("line", " ", 3)
@@ -149,7 +153,7 @@ def _numbered(key_range: int, lines: Iterator[str]) -> Iterator[dict]:
 
 
 def _range_starts(merged: DataFrame) -> DataFrame:
-    """One row per range: its first position, and the history that the ranges before it leave open."""
+    """One row per range: its first position, and the history that earlier ranges leave open."""
     last = F.max(F.struct("place", "url_key", "visit"))
     starts, position, key, visits = [], 0, None, 0
     for key_range, end in sorted(merged.groupBy("range").agg(last).collect()):

@@ -8,7 +8,7 @@ import random
 import re
 from collections.abc import Iterator
 
-# In the templates, {short} and {long} stand for a few words and for sentences, {links} for a list of
+# In the templates, {short} and {long} stand for a few words and sentences, {links} for a list of
 # links, and {inner} for what an element wraps.
 _ABOVE = (
     "<header><h1>{short}</h1><p>{short}</p>{links}</header>",

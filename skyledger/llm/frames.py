@@ -54,7 +54,8 @@ def with_total_before(rows: DataFrame, order: Sequence[str], value: str, name: s
     Rows are dealt into ranges and written once, which fixes the ranges against retries. Only the
     totals meet, one per shuffle partition.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    dealt = rows.repartitionByRange(*order)
+    ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(F.sum(value).alias(value))
     bases = totals.select("_range", sum_before(value, Window.orderBy("_range")).alias(name))
     within = sum_before(value, Window.partitionBy("_range").orderBy(*order))

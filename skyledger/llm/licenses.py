@@ -44,7 +44,8 @@ class _Template:
         self._label = notice.label
         self._codes = np.array([codes[word] for word in words])
         self._weights = idf[self._codes] / idf[self._codes].sum()
-        self._phrases = [_place_of(words_of(key), words) for key in notice.key_phrases or [notice.text]]
+        phrases = notice.key_phrases or [notice.text]
+        self._phrases = [_place_of(words_of(phrase), words) for phrase in phrases]
         self._min_score, self._drift = (min_score, drift) if notice.key_phrases else (1.0, 0)
         by_rarity = np.argsort(-self._weights, kind="stable")
         may_be_missing = np.cumsum(self._weights[by_rarity]) <= 1 - self._min_score
@@ -114,7 +115,8 @@ def scan_licenses(
             "notices": list(map(_outermost, _by_text(full, words, places))),
         }
 
-    return map_batches(rows, scan, f"doc_id long, n_words long, mentions {_MATCHES}, notices {_MATCHES}")
+    schema = f"doc_id long, n_words long, mentions {_MATCHES}, notices {_MATCHES}"
+    return map_batches(rows, scan, schema)
 
 
 def _licence_words(texts: pa.Array, vocabulary: pa.Array) -> Words:

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 def merged(runs: Sequence[Iterator[str]]) -> Iterator[str]:
     """The lines of sorted runs in one order, with about log2(k) comparisons for each.
 
-    A run is asked for its next line only after its last one was given out. Ties go to the first run.
+    A run is asked for its next line only after its last was given out. Ties go to the first run.
     """
     count = len(runs)
     heads = [next(run, None) for run in runs]

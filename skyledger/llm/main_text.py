@@ -1,6 +1,6 @@
 """The main text of web pages, by a tree-structured graphical model of their DOM.
 
-The model is fitted to a bounded sample of labelled pages and applied to all pages without a shuffle.
+The model is fitted to a bounded sample of labelled pages, and applied to all without a shuffle.
 Where nobody has labelled pages, those whose markup declares their article label themselves.
 """
 
@@ -70,7 +70,7 @@ def train_extractor(
 
 
 def labelled_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """A sample of the pages that declare their article, with its ``text`` as their markup gives it."""
+    """A sample of the pages that declare their article, with its ``text`` by their markup."""
 
     def label(batch: pa.RecordBatch):
         parsed = _parsed(batch)
@@ -100,6 +100,7 @@ def _content_texts(pages: Pages, texts: Sequence[str]) -> np.ndarray:
         blocks = dom.blocks_of(tree.runs)
         matcher = SequenceMatcher(None, list(blocks.values()), text.split(BLOCK_SEPARATOR), False)
         numbers = list(blocks)
-        found = {n for at, _, size in matcher.get_matching_blocks() for n in numbers[at : at + size]}
+        matching = matcher.get_matching_blocks()
+        found = {number for at, _, size in matching for number in numbers[at : at + size]}
         is_content[[root + run.node for run in tree.runs if run.block in found]] = True
     return is_content

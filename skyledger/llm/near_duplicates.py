@@ -38,7 +38,7 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Exactly one row of each class of ``near_duplicate_classes``, the lowest id, with all columns."""
+    """One row of each class of ``near_duplicate_classes``, the lowest id, with all its columns."""
     firsts = _classes(docs, method).where("key = class_key")
     staying = firsts.select(frames.row_key(F.col("class_id"), F.col("key")).alias("row"))
     identity = frames.row_key(frames.doc_id(), frames.text_key()).alias("row")
@@ -53,7 +53,8 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     members = _shared_buckets(nodes)
     texts = materialize(_texts_of(docs, nodes.join(members, "node", "left_semi")))
     roots = class_roots(_verified(_leader_pairs(members, method), texts, method))
-    doubtful = with_root(texts, roots).join(_in_divided_buckets(members, roots), "node", "left_semi")
+    divided = _in_divided_buckets(members, roots)
+    doubtful = with_root(texts, roots).join(divided, "node", "left_semi")
     overlooked = _verified(_pairs_across_classes(doubtful, method), texts, method)
     if overlooked.count():
         roots = class_roots(roots.toDF("a", "b").unionByName(overlooked))
@@ -101,7 +102,8 @@ def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     hashed = F.xxhash64("key").alias("hashed")
     needed = prefiltered(rows.select("*", hashed), wanted.select(hashed))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("hashed"))
-    return needed.withColumn("copy", copy).where("copy = 1").join(wanted, "key").select("node", "text")
+    distinct = needed.withColumn("copy", copy).where("copy = 1")
+    return distinct.join(wanted, "key").select("node", "text")
 
 
 def _leader_pairs(members: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -153,7 +155,9 @@ def _pairs_across_classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     """
     held = materialize(_shingles_of(texts, method))
     reach = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("size").alias("shortest"), _is_divided().alias("divided")
+        F.count("*").alias("holders"),
+        F.min("size").alias("shortest"),
+        _is_divided().alias("divided"),
     )
     shared = held.join(materialize(reach.where("holders > 1")), "shingle")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
@@ -169,7 +173,8 @@ def _pairs_across_classes(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     met = rare.join(outsiders.select("shingle", F.struct("*").alias("other")), "shingle")
     most = F.least("rank", "other.rank")
     possible = _suffice(most, F.col("size"), F.col("other.size"), method)
-    return met.where("root != other.root").where(possible).selectExpr("other.node AS a", "node AS b")
+    across = met.where("root != other.root").where(possible)
+    return across.selectExpr("other.node AS a", "node AS b")
 
 
 def _shingles_of(texts: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two array kernels of near-duplicate detection: the sketch of a text, and the test of a pair."""
+"""The array kernels of near-duplicate detection: the sketch of a text, and the test of a pair."""
 
 import math
 from collections.abc import Iterator
@@ -124,7 +124,8 @@ def _matches_in_band(short: np.ndarray, long: np.ndarray, band: int) -> int:
     for row, item in enumerate(short):
         low, high = max(0, row - band), min(len(long), row + reach)
         diagonal = best[low:high] + (long[low:high] == item)
-        best[low + 1 : high + 1] = np.maximum.accumulate(np.maximum(diagonal, best[low + 1 : high + 1]))
+        cells = slice(low + 1, high + 1)
+        best[cells] = np.maximum.accumulate(np.maximum(diagonal, best[cells]))
     return int(best[-1])
 
 

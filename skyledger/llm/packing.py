@@ -73,7 +73,7 @@ class _RoundRobin:
         return phase.first_cycle + (needed - phase.credits[queue] - 1) // phase.quanta[queue]
 
     def turns(self, cycles: range) -> Iterator[tuple[int, int, int, int]]:
-        """For each turn: the queue, the first token it gives, how many, and their output position."""
+        """For each turn: the queue, its first token, how many it gives, and their position."""
         credits = self._phase_at(cycles.start).credits_at(cycles.start)
         given = [min(credit // _TOKEN, total) for credit, total in zip(credits, self._totals)]
         deficits = [credit % _TOKEN for credit in credits]
@@ -121,7 +121,8 @@ def pack_documents(
     encoded = materialize(_encoded(docs, vocabulary))
     queued, totals, weights = _queued(encoded, shares, max_queues)
     rotation = _RoundRobin(totals, weights, window * windows_per_cycle)
-    lined_up = frames.with_total_before(queued, ["queue", "doc_id", "tie", "row"], "doc_tokens", "head")
+    order = ["queue", "doc_id", "tie", "row"]
+    lined_up = frames.with_total_before(queued, order, "doc_tokens", "head")
     blocks = _in_blocks(lined_up, batches.bounds_of(totals), rotation, cycles_per_block)
     layout_schema = batches.arrow_schema(_LAYOUT)
 
@@ -133,7 +134,8 @@ def pack_documents(
     dealt = blocks.repartition(shuffle_partitions(docs.sparkSession), "block")
     layout = dealt.groupBy("block").applyInArrow(lay_out, _LAYOUT)
     placed = encoded.drop("tie").join(layout, "row")
-    return batches.map_batches(placed, lambda b: _cut(b, vocabulary.dtype), f"{_DOCUMENT}, {_PLACE}")
+    schema = f"{_DOCUMENT}, {_PLACE}"
+    return batches.map_batches(placed, lambda batch: _cut(batch, vocabulary.dtype), schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -167,7 +169,7 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _queued(
     encoded: DataFrame, shares: Mapping[str, float], max_queues: int
 ) -> tuple[DataFrame, list[int], list[Fraction]]:
-    """The documents with their ``queue`` and without their ids, and each queue's tokens and weight."""
+    """The documents with their ``queue`` but no ids, and each queue's tokens and weight."""
     by_source = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
     is_named = F.coalesce(F.col("source").isin(list(shares)), F.lit(False))
     ranked = by_source.orderBy(is_named.desc(), F.desc("tokens"), "source")

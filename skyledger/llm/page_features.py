@@ -28,11 +28,13 @@ class Pages:
         self.forest = Forest(np.where(parents < 0, -1, parents + self._root), depths)
         self._hints = np.zeros_like(hints) if blind else hints
         self._own = self._text_counts()
-        self._chars, self._link_chars, self._runs, self._sentences = self.forest.summed_upward(self._own).T
+        totals = self.forest.summed_upward(self._own)
+        self._chars, self._link_chars, self._runs, self._sentences = totals.T
         self._has_title = self._holds(self._kinds == Kind.TITLE)
         self._is_furniture = self._furniture()
         self.in_furniture = self.forest.inherited(self._is_furniture)
-        self._prose = self.forest.summed_upward((self._own[:, 0] - self._own[:, 1]) * ~self.in_furniture)
+        unlinked = self._own[:, 0] - self._own[:, 1]
+        self._prose = self.forest.summed_upward(unlinked * ~self.in_furniture)
         self._is_article = self._declared_article()
         self.in_article = self.forest.inherited(self._is_article)
 
@@ -44,7 +46,7 @@ class Pages:
             yield BLOCK_SEPARATOR.join(blocks_of(runs).values())
 
     def labels(self, is_content_text: np.ndarray) -> np.ndarray:
-        """Label all nodes: an element is content if it holds some, up to the lowest that holds all."""
+        """An element is content if it holds some, up to the lowest element that holds all."""
         held = self.forest.summed_upward(is_content_text)
         holds_all = (held > 0) & (held == held[self._root]) & (self._kinds != Kind.TEXT)
         is_wrapper = np.zeros(len(held) + 1, bool)
@@ -52,7 +54,7 @@ class Pages:
         return (held > 0) & ~is_wrapper[:-1]
 
     def features(self) -> np.ndarray:
-        """One row per node. Text and place count twice: as such, and where no article is declared."""
+        """One row per node. Text and place count again where no article is declared."""
         parents = np.where(self.forest.parents < 0, self._root, self.forest.parents)
         page_prose = np.maximum(self._prose[self._root], 1)
         share = self._prose / page_prose

@@ -33,28 +33,33 @@ _SPAN = "segment long, document int, first_word long, end_word long, exact boole
 
 
 class PostingIndex:
-    """The stored postings of a corpus. A document is known by its ``segment`` and its number there."""
+    """A corpus's stored postings. A document is known by its ``segment`` and its number there."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.postings = spark.read.parquet(path)
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> "PostingIndex":
+    def build(
+        cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES
+    ) -> "PostingIndex":
         """Index every word of every ``text`` into a new folder, without a shuffle."""
         document = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, n_words: long>"
 
         def invert(rows: batches.Batches):
             segments = batches.gathered(rows, lambda batch: batch.nbytes, segment_bytes)
             for serial, segment in enumerate(segments):
-                yield _inverted(batches.partition_number() << 32 | serial, pa.concat_batches(segment))
+                number = batches.partition_number() << 32 | serial
+                yield _inverted(number, pa.concat_batches(segment))
 
         schema = f"segment long, term string, positions binary, documents array<{document}>"
-        batches.map_partitions(docs.select("doc_id", frames.whole_text()), invert, schema).write.parquet(path)
+        texts = docs.select("doc_id", frames.whole_text())
+        batches.map_partitions(texts, invert, schema).write.parquet(path)
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:
         """Every indexed row: ``segment``, ``document``, ``doc_id`` and ``n_words``."""
-        listed = self.postings.select("segment", F.posexplode("documents").alias("document", "entry"))
+        entries = F.posexplode("documents").alias("document", "entry")
+        listed = self.postings.select("segment", entries)
         return listed.select("segment", "document", "entry.*")
 
     def search(
@@ -63,7 +68,7 @@ class PostingIndex:
         """Where any ``window`` consecutive words of an item (``item_id``, ``text``) occur.
 
         An item of fewer words, but not none, is one window. An occurrence is ``exact``, or else has
-        the words in order with up to ``slop`` others between them. Returns spans from ``first_word``
+        the words in order with up to ``slop`` others between. Returns spans from ``first_word``
         up to ``end_word`` with their document and ``item_id``; overlapping ones may be merged.
         Items are searched in blocks of ``block_bytes``, which bounds what is broadcast.
         """
@@ -71,7 +76,8 @@ class PostingIndex:
             raise ValueError("The window must be positive, and the slop not negative.")
         sized = items.select("item_id", frames.whole_text()).distinct()
         sized = sized.withColumn("bytes", F.octet_length("text").cast("long") + 16)
-        lined_up = materialize(frames.with_total_before(sized, ["text", "item_id"], "bytes", "before"))
+        order = ["text", "item_id"]
+        lined_up = materialize(frames.with_total_before(sized, order, "bytes", "before"))
         block = F.floor(F.col("before") / block_bytes)
         numbers = [row[0] for row in lined_up.select(block).distinct().collect()] or [0]
         found = (self._search_block(lined_up.where(block == n), window, slop) for n in numbers)
@@ -90,14 +96,15 @@ class PostingIndex:
         def search_segment(key: tuple[pa.Scalar, ...], postings: pa.Table) -> pa.Table:
             item_ids, queries = shared.value
             found = []
-            for spans in _Segment.of(postings, len(queries.vocabulary)).search(queries, window, slop):
+            segment = _Segment.of(postings, len(queries.vocabulary))
+            for spans in segment.search(queries, window, slop):
                 owners = item_ids.take(spans.pop("item"))
                 columns = {**spans, "item_id": owners, "segment": pa.repeat(key[0], len(owners))}
                 found.append(pa.RecordBatch.from_pydict(columns, schema=schema))
             return pa.Table.from_batches(found, schema)
 
         batches.prepare_workers(spark)
-        needed = self.postings.join(F.broadcast(codes), "term").select("segment", "code", "positions")
+        needed = self.postings.join(F.broadcast(codes), "term").drop("term", "documents")
         spans = materialize(needed.groupBy("segment").applyInArrow(search_segment, ddl))
         shared.destroy()
         return spans
@@ -192,8 +199,10 @@ class _Segment:
         first, last, lengths = at.copy(), at.copy(), windows.lengths[which]
         for step in range(1, windows.terms.shape[1]):
             right, left = anchor + step < lengths, anchor - step >= 0
-            last[right] = self._next(windows.terms[which[right], anchor[right] + step], last[right] + 1)
-            first[left] = self._next(windows.terms[which[left], anchor[left] - step], first[left], -1)
+            following = windows.terms[which[right], anchor[right] + step]
+            last[right] = self._next(following, last[right] + 1)
+            preceding = windows.terms[which[left], anchor[left] - step]
+            first[left] = self._next(preceding, first[left], -1)
         extra = last + 1 - first - lengths
         bounds = self.document_bounds
         fits = (extra <= slop) & (owner_of(bounds, first) == owner_of(bounds, last))

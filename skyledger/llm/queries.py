@@ -148,7 +148,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     model = main_text.train_extractor(main_text.labelled_by_markup(pages))
     extracted = main_text.extract_main_text(spread(pages), model)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def _count(items: Column | str) -> Column:

@@ -35,7 +35,7 @@ class Rule:
     """One kind of secret. Every match of ``pattern`` must begin with one of ``keywords``.
 
     The secret is the group ``value``, which ends the match, or else the whole match. A match whose
-    secret is shorter than ``shortest`` or fails ``checksum`` is dropped, but still uses up its text.
+    secret is shorter than ``shortest`` or fails ``checksum`` is dropped, but uses up its text.
     """
 
     kind: str
@@ -129,7 +129,8 @@ class _Scanner:
         for last, (length, numbers) in self._keywords.iter(_folded(text)):
             start = last + 1 - length
             for number in numbers:
-                if start < resume[number] or not (match := self._patterns[number].match(text, start)):
+                match = start >= resume[number] and self._patterns[number].match(text, start)
+                if not match:
                     continue
                 resume[number] = end = match.end()
                 value_start = match.start(match.re.groupindex.get("value", 0))

@@ -72,7 +72,7 @@ def shard_documents(
     )
     per_shard = math.ceil(shuffle_partitions(spark) / shards)
     parts = shards * per_shard
-    slack = [PART_TOLERANCE / parts if i % per_shard else tolerance / shards for i in range(1, parts)]
+    slack = ([tolerance / shards, *[PART_TOLERANCE / parts] * (per_shard - 1)] * shards)[1:]
     splitters = _find_splitters(materialize(keyed.select("key", "size")), slack)
 
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
@@ -88,7 +88,7 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of ``shard_documents`` as a Parquet folder per shard, files in slot order."""
+    """Write ``shard_documents``' result as a Parquet folder per shard, files in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
@@ -142,7 +142,7 @@ def _find_splitters(sizes: DataFrame, slack: Sequence[float]) -> list[_Splitter]
 
 
 def _keys_inside(crowded: _Bin, count: int) -> list[str]:
-    """Evenly spaced keys above the bin's lowest. They part equal leading keys only if it has one."""
+    """Evenly spaced keys inside a bin. They part equal leading keys only if it has just one."""
     low, high = int(crowded.low, 16), int(crowded.high, 16)
     unit = 1 << 64 if low >> 64 != high >> 64 else 1
     first, width = low // unit + 1, high // unit - low // unit

@@ -70,7 +70,8 @@ def read_token_files(spark: SparkSession, path: str, wanted: DataFrame | None =
     folder = task_files.qualified(spark, path)
     listing = task_files.published(spark, folder, _LISTING)
     totals = listing.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
-    files = totals.select("file", frames.sum_before("n_tokens", Window.orderBy("file")).alias("base"))
+    base = frames.sum_before("n_tokens", Window.orderBy("file"))
+    files = totals.select("file", base.alias("base"))
     if wanted is not None:
         chosen = listing.join(wanted.select(frames.doc_id()).distinct(), "doc_id", "left_semi")
         numbers = chosen.groupBy("file").agg(F.sort_array(F.collect_list("frame")).alias("numbers"))

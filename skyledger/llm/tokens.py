@@ -26,7 +26,9 @@ _CACHE_BYTES = 48 << 20
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Added tokens of this form are neither cut nor mistaken for a plain word.
 _BRACKETED = re.compile(r"[<\[][^\s,.]+")
-_PROBE = "It's a, b.c  d \n\ne\n f.\ng... 12 3,4 x,'s é ΟΣ я\u00a0 中 h\u0301 i.) j!\nk\t l. mN ÄßÿoP "
+_PROBE = (
+    "It's a, b.c  d \n\ne\n f.\ng... 12 3,4 x,'s é ΟΣ я  中 h́ i.) j!\nk\t l. mN ÄßÿoP "
+)
 
 
 class Vocabulary:
@@ -62,7 +64,7 @@ class _Encoder:
         self._spelling = [self._prepared(chr(code)) for code in range(256)]
         self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts_words = all(_BRACKETED.fullmatch(one.content) and not one.rstrip for one in added)
+        self._cuts_words = all(_BRACKETED.fullmatch(t.content) and not t.rstrip for t in added)
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._text_ids(_PROBE):
             self._cuts_words, self._known = False, self._known[:0]
 

@@ -53,7 +53,7 @@ class TreeModel:
         penalty: float = 0.3,
         iterations: int = 150,
     ) -> "TreeModel":
-        """The weights under which the labels are most likely, less a ``penalty`` on their squares."""
+        """The weights that make the labels most likely, less a ``penalty`` on their squares."""
         shape, states = (features.shape[1], 2, 2), np.append(labels, 0).astype(int)
         observed = features.T @ np.eye(4)[2 * states[forest.parents] + states[:-1]]
 

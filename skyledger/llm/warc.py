@@ -30,7 +30,8 @@ NO_URL = "about:blank"
 _LISTING = "file string, n_records long, n_bytes long"
 _RECORDS = (
     "page_id long, url string, captured_at string, record_type string, refers_to long, "
-    "payload_digest string, payload_bytes long, payload binary, file string, offset long, length long"
+    "payload_digest string, payload_bytes long, payload binary, "
+    "file string, offset long, length long"
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP = zlib.MAX_WBITS | 16

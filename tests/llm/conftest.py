@@ -7,7 +7,7 @@ from tests.llm import corpus
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:
-    """Nulls, empty and very long texts, ties, repeated rows, and extra columns with clashing names."""
+    """Nulls, empty and very long texts, ties, repeated rows, and columns with clashing names."""
     return corpus.write_corpus(
         tmp_path_factory.mktemp("odd"),
         corpus.CLASHING,

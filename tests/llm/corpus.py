@@ -16,14 +16,15 @@ from tokenizers import Tokenizer
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
 }
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "document key row size node root part shard slot words lines votes kept quality clean ids start "
+    "document key row size node root part shard slot words lines votes kept quality "
+    "clean ids start "
     "tie queue head capture payload hash findings n_words segment _range _salt"
 ).split()
 
@@ -43,7 +44,9 @@ def prose(seed: int, count: int) -> str:
 
 def edited(text: str, places, mark: str = "x") -> str:
     """The text with the words at these places replaced."""
-    return " ".join(f"{mark}{at}" if at in places else word for at, word in enumerate(text.split(" ")))
+    return " ".join(
+        f"{mark}{at}" if at in places else word for at, word in enumerate(text.split(" "))
+    )
 
 
 def sha256(text: str) -> str:

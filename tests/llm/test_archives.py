@@ -21,7 +21,9 @@ def brute_force(pages: list[dict]) -> list[dict]:
     expected = []
     for page in pages:
         payload = (page["html"] or "").encode()
-        equal = [other["page_id"] for other in pages if (other["html"] or "") == (page["html"] or "")]
+        equal = [
+            other["page_id"] for other in pages if (other["html"] or "") == (page["html"] or "")
+        ]
         first = min((one for one in equal if one is not None), default=None)
         is_first = first == page["page_id"]
         expected.append(
@@ -78,7 +80,9 @@ def test_the_files_are_plain_warc(folder):
 def test_the_index_locates_every_payload(spark, folder):
     index = capture_histories(warc.read_archives(spark, str(folder)))
     fetched = warc.fetch_records(str(folder), index.where("record_type = 'response'"))
-    assert set(values_of(fetched, "payload")) == {(page["html"] or "").encode() for page in ODD_PAGES}
+    assert set(values_of(fetched, "payload")) == {
+        (page["html"] or "").encode() for page in ODD_PAGES
+    }
 
 
 def test_a_cut_archive_fails_the_read(spark, folder):

@@ -49,8 +49,11 @@ def test_common_words_over_many_segments_and_query_blocks(spark, tmp_path):
     draw = random.Random(4)
     texts = [" ".join(draw.choices("abc", k=draw.randrange(60))) for _ in range(80)]
     asked = [" ".join(draw.choices("abc", k=length)) for length in (3, 5, 6, 9, 12)]
-    index = PostingIndex.build(table(spark, numbered(texts)).repartition(5), str(tmp_path / "index"))
-    spans = rows_of(index.search(benchmark(spark, asked), 5, block_bytes=60).join(index.documents(), ["segment", "document"]))
+    index = PostingIndex.build(
+        table(spark, numbered(texts)).repartition(5), str(tmp_path / "index")
+    )
+    found = index.search(benchmark(spark, asked), 5, block_bytes=60)
+    spans = rows_of(found.join(index.documents(), ["segment", "document"]))
     hit = defaultdict(set)
     for span in spans:
         hit[span["doc_id"]].update(range(span["first_word"], span["end_word"]))
@@ -74,13 +77,17 @@ def test_proximity_matches_allow_a_few_words_between_but_keep_the_order(spark, t
 def test_a_twentieth_of_the_words_contaminates(spark):
     passage = " ".join(ITEM.split()[:13])
     texts = [f"{prose(1, 247)} {passage}", f"{prose(2, 248)} {passage}", passage.rpartition(" ")[0]]
-    kept = decontamination.drop_contaminated(table(spark, numbered(texts)), benchmark(spark, [ITEM]))
+    kept = decontamination.drop_contaminated(
+        table(spark, numbered(texts)), benchmark(spark, [ITEM])
+    )
     assert values_of(kept, "doc_id") == [1, 2]
 
 
 def test_rows_with_repeated_or_null_ids_go_by_their_own_text(spark, odd_corpus):
     names = ("documents", "benchmark")
-    kept = decontamination.drop_contaminated(*(queries.read_table(spark, odd_corpus, n) for n in names))
+    kept = decontamination.drop_contaminated(
+        *(queries.read_table(spark, odd_corpus, n) for n in names)
+    )
     judged = brute_force(*(read_table(odd_corpus, name) for name in names))
     rows = zip(read_table(odd_corpus, "documents"), judged)
     assert_same_rows(kept, [row for row, verdict in rows if not verdict["contaminated"]])

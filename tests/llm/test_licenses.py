@@ -1,4 +1,4 @@
-"""Mentions equal a scan of every place, and notices survive small changes but need their key phrases."""
+"""Mentions equal a scan of every place; notices may vary a little, but need their key phrases."""
 
 import pytest
 
@@ -21,7 +21,9 @@ def brute_force(row: dict) -> dict:
     }
     places = dict(first_word=min(found, default=None), last_word=max(found, default=None))
     labels = ",".join(sorted(set(found.values())))
-    return dict(doc_id=row["doc_id"], n_words=len(split), n_base=len(found), **places, base_labels=labels)
+    return dict(
+        doc_id=row["doc_id"], n_words=len(split), n_base=len(found), **places, base_labels=labels
+    )
 
 
 def labels_of(spark, texts, **options) -> list[list[str]]:
@@ -32,7 +34,9 @@ def labels_of(spark, texts, **options) -> list[list[str]]:
 def test_mentions_match_brute_force(spark, corpus_dir):
     result = queries.license_labels(spark, corpus_dir)
     found, base = rows_of(result), result.drop("labels", "score").columns
-    assert_same_rows(only(found, *base), list(map(brute_force, read_table(corpus_dir, "documents"))))
+    assert_same_rows(
+        only(found, *base), list(map(brute_force, read_table(corpus_dir, "documents")))
+    )
     for row in found:
         assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(","))
         assert 0 < row["score"] <= 1 if row["labels"] else row["score"] == 0

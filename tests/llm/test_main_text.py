@@ -1,4 +1,4 @@
-"""Message passing is exact, and the trained model extracts pages and layouts that it has not seen."""
+"""Message passing is exact, and the model extracts pages and layouts that it has not seen."""
 
 import html
 import re
@@ -21,12 +21,17 @@ CASES = {
     "<article><h1> A\n&amp;lt;\tB</h1><p>c<b>d</b> <i>e</i><br>f&nbsp;&#x1F600;<p>g</article>": (
         "A &lt; B\n\ncd e f 😀\n\ng"
     ),
-    f"<title>x</title><style>p{{}}</style><article>{STORY}<script>a='</p>'</script><!-- <p>x -->": TEXT,
+    f"<title>x</title><style>p{{}}</style><article>{STORY}"
+    "<script>a='</p>'</script><!-- <p>x -->": TEXT,
     f"<article>{STORY}<p hidden>x</p><div style='display: none'><p>x</div><button>x</button>": TEXT,
-    f"<article><header><h1>Title</h1></header><p>{ONE}<aside>{OTHER}</aside><p>{TWO}</article>": TEXT,
-    f"<article>{STORY}<div id=comments>{f'<article><p>{OTHER}</article>' * 300}</div></article>": TEXT,
-    f"<header><h1>Site</h1></header><main>{STORY}<form>{OTHER}</form></main><div>{OTHER}</div>": TEXT,
-    f"<div class='has-sidebar'><div class=entry>{STORY}</div><div class=sideBar>{OTHER}</div>": TEXT,
+    "<article><header><h1>Title</h1></header>"
+    f"<p>{ONE}<aside>{OTHER}</aside><p>{TWO}</article>": TEXT,
+    f"<article>{STORY}<div id=comments>"
+    f"{f'<article><p>{OTHER}</article>' * 300}</div></article>": TEXT,
+    "<header><h1>Site</h1></header>"
+    f"<main>{STORY}<form>{OTHER}</form></main><div>{OTHER}</div>": TEXT,
+    f"<div class='has-sidebar'><div class=entry>{STORY}</div>"
+    f"<div class=sideBar>{OTHER}</div>": TEXT,
     f"<form><div class=menu>{MENU}</div><div>{STORY}</div></form>": TEXT,
     f"<div>{MENU}</div><div>{STORY}</div><div><p>Nice one</p></div><div>(c) 2020</div>": TEXT,
     f"<table><tr><td>{MENU}<td>{STORY}</table>": TEXT,
@@ -40,13 +45,17 @@ CASES = {
 
 def article_of(page: str | None) -> str:
     inside = "".join(re.findall("(?s)<article>(.*)</article>", page or ""))
-    blocks = (html.unescape(re.sub("<[^>]*>", "", part)) for part in re.split("</?(?:p|h1)>", inside))
+    blocks = (
+        html.unescape(re.sub("<[^>]*>", "", part)) for part in re.split("</?(?:p|h1)>", inside)
+    )
     return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
 def extracted(spark, model, pages) -> list[str]:
     rows = table(spark, [dict(page_id=n, html=page) for n, page in enumerate(pages)], "pages")
-    return [text for _, text in values_of(main_text.extract_main_text(rows, model), "page_id", "text")]
+    return [
+        text for _, text in values_of(main_text.extract_main_text(rows, model), "page_id", "text")
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -67,12 +76,16 @@ def test_layouts_and_broken_markup(spark, model):
 
 def test_held_out_pages_are_extracted_exactly(spark, model):
     pages, texts = zip(*example_pages(300, seed=99))
-    assert np.mean(np.array(extracted(spark, model, pages), object) == np.array(texts, object)) > 0.95
+    assert np.mean(
+        np.array(extracted(spark, model, pages), object) == np.array(texts, object)
+    ) > 0.95
 
 
 def test_held_out_pages_need_no_semantic_markup(spark, model, data_root):
     pages = [page["html"] for page in read_table(data_root / "sf0.1", "pages")[-300:]]
-    plain = [re.sub(r'(</?)(?:article|nav|footer|div class="ad")>', r"\1div>", page) for page in pages]
+    plain = [
+        re.sub(r'(</?)(?:article|nav|footer|div class="ad")>', r"\1div>", page) for page in pages
+    ]
     found = extracted(spark, model, plain)
     assert np.mean([text == article_of(page) for text, page in zip(found, pages)]) > 0.95
 
@@ -90,6 +103,8 @@ def test_marginals_equal_a_sum_over_all_labellings():
     features, weights = draw.normal(size=(8, 3)), draw.normal(size=(3, 2, 2))
     labellings = np.array([(*states, 0) for states in product((0, 1), repeat=8)])
     potentials = np.tensordot(features, weights, 1)
-    mass = np.exp([potentials[range(8), states[parents], states[:8]].sum() for states in labellings])
+    mass = np.exp(
+        [potentials[range(8), states[parents], states[:8]].sum() for states in labellings]
+    )
     marginals = TreeModel(weights).marginals(Forest(parents, depths), features)
     assert marginals == pytest.approx(mass @ labellings[:, :8] / mass.sum())

@@ -44,7 +44,9 @@ def brute_force(rows: list[dict]) -> list[dict]:
                 classes |= dict.fromkeys(united := classes[a] | classes[b], united)
     expected = []
     for row in rows:
-        ids = [other["doc_id"] for other in rows if (other["text"] or "") in classes[row["text"] or ""]]
+        ids = [
+            other["doc_id"] for other in rows if (other["text"] or "") in classes[row["text"] or ""]
+        ]
         lowest = min((one for one in ids if one is not None), default=None)
         expected.append(dict(doc_id=row["doc_id"], class_id=lowest, class_size=len(ids)))
     return expected
@@ -57,7 +59,9 @@ def test_classes_match_brute_force(spark, corpus_dir):
 
 def test_a_large_mixed_group_loses_no_link_and_is_not_paired_in_full(spark, nothing_is_small):
     draw, base = random.Random(1), prose(1, 150)
-    texts = [edited(base, draw.sample(range(150), draw.randint(1, 9)), f"v{n}x") for n in range(300)]
+    texts = [
+        edited(base, draw.sample(range(150), draw.randint(1, 9)), f"v{n}x") for n in range(300)
+    ]
     texts += [edited(text, {draw.randrange(150)}, "again") for text in texts[:60]]
     aligned, verify = [], near_duplicates._verified
 

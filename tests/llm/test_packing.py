@@ -29,7 +29,8 @@ def assert_packs(pieces: list[dict], docs: list[dict], window: int = 2048) -> No
         assert divmod(position, window) == (piece["sequence_id"], piece["offset"])
         assert 0 < piece["length"] <= window - piece["offset"]
         position += piece["length"]
-        owner, span = (piece["doc_id"], piece["doc_tokens"]), (piece["start"], piece["start"] + piece["length"])
+        owner = piece["doc_id"], piece["doc_tokens"]
+        span = piece["start"], piece["start"] + piece["length"]
         assert piece["ids_crc32"] in [ids_crc32(ids[slice(*span)]) for ids in texts[owner]]
         unplaced.subtract((*owner, at) for at in range(*span))
     assert not any(unplaced.values())
@@ -56,7 +57,9 @@ def vocabulary(spark) -> Vocabulary:
 
 
 def test_every_token_is_packed_once(spark, corpus_dir):
-    assert_packs(rows_of(queries.packed_pieces(spark, corpus_dir)), read_table(corpus_dir, "documents"))
+    assert_packs(
+        rows_of(queries.packed_pieces(spark, corpus_dir)), read_table(corpus_dir, "documents")
+    )
 
 
 @pytest.mark.parametrize("cycles_per_block, partitions", [(3, 7), (1000, 1)])

@@ -11,7 +11,8 @@ def test_planted_documents_go_and_clean_ones_are_packed(spark, tmp_path):
     clean = [prose(seed, 120) for seed in range(30)]
     # The junk and the credential are made up for the test.
     leaking = f"{prose(40, 60)} password: made-up-1234 {prose(41, 60)}"
-    planted = [prose(42, 60).replace(" ", "### "), clean[0], edited(clean[1], {50}), f"{ITEM} {prose(43, 99)}"]
+    junk, contaminated = prose(42, 60).replace(" ", "### "), f"{ITEM} {prose(43, 99)}"
+    planted = [junk, clean[0], edited(clean[1], {50}), contaminated]
     docs = numbered([*clean, leaking, *planted])
     folder = write_corpus(tmp_path, documents=docs, benchmark=[dict(item_id=1, text=ITEM)])
     expected = [*numbered(clean), document(30, leaking.replace("made-up-1234", "[REDACTED]"))]

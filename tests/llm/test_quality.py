@@ -38,7 +38,9 @@ def test_counts_match_brute_force(spark, corpus_dir):
 
 def test_overlapping_repeats_match_brute_force(spark, tmp_path):
     draw = random.Random(3)
-    docs = numbered(" ".join(draw.choices(["a", "b", "a\n"], k=length % 70)) for length in range(300))
+    docs = numbered(
+        " ".join(draw.choices(["a", "b", "a\n"], k=length % 70)) for length in range(300)
+    )
     judged = queries.quality_verdicts(spark, write_corpus(tmp_path, documents=docs))
     assert_same_rows(judged.drop("kept", "quality"), list(map(brute_force, docs)))
 
@@ -58,7 +60,9 @@ def test_accuracies_are_recovered_and_a_noisy_rule_has_no_veto(spark):
         return 0 if draw.random() < 0.2 else truth if draw.random() < accuracy else -truth
 
     truths = draw.choices((1, -1), (0.7, 0.3), k=30_000)
-    model = quality.fit_label_model(Counter(tuple(vote(t, a) for a in accuracies) for t in truths), 4)
+    model = quality.fit_label_model(
+        Counter(tuple(vote(t, a) for a in accuracies) for t in truths), 4
+    )
     assert abs(model.good_share - 0.7) < 0.02
     for learnt in (model.accuracy_on_good, model.accuracy_on_bad):
         assert all(abs(ours - true) < 0.03 for ours, true in zip(learnt, accuracies))
@@ -73,7 +77,9 @@ def test_a_clean_corpus_is_kept_whole_and_copies_of_junk_do_not_win(spark):
     junk = [prose(1, 60).upper().replace(" ", "!! "), prose(2, 60).replace(" ", " | ")]
     junk.append("".join(f"{word} " * 7 for word in prose(3, 8).split()))
     for texts in (clean, clean + junk * 200):
-        assert values_of(quality.keep_good(table(spark, numbered(texts))), "doc_id") == list(range(150))
+        assert values_of(
+            quality.keep_good(table(spark, numbered(texts))), "doc_id"
+        ) == list(range(150))
 
 
 def test_only_built_in_functions_measure_a_text(spark, sample_dir):

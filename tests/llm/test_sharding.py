@@ -14,7 +14,9 @@ from tests.support import assert_same_rows, only, plan_of, read_table, rows_of,
 def test_every_row_has_one_slot_in_balanced_shards(spark, corpus_dir):
     found = rows_of(queries.document_shards(spark, corpus_dir))
     texts = [(row, (row["text"] or "").encode()) for row in read_table(corpus_dir, "documents")]
-    expected = [dict(doc_id=r["doc_id"], size=len(t) + 1, text_crc32=zlib.crc32(t)) for r, t in texts]
+    expected = [
+        dict(doc_id=r["doc_id"], size=len(t) + 1, text_crc32=zlib.crc32(t)) for r, t in texts
+    ]
     assert_same_rows(only(found, "doc_id", "size", "text_crc32"), expected)
     shards = defaultdict(list)
     for row in found:
@@ -41,7 +43,9 @@ def test_a_third_of_all_rows_as_copies_is_cut_but_small_groups_are_not(spark):
 
 
 def test_written_shards_are_one_sort_by_a_chosen_key(spark, tmp_path):
-    docs = spark.range(-500, 500).selectExpr("id * id * id AS doc_id", "repeat('é', id % 7) AS text")
+    docs = spark.range(-500, 500).selectExpr(
+        "id * id * id AS doc_id", "repeat('é', id % 7) AS text"
+    )
     write_shards(shard_documents(docs, 3, key=-F.col("doc_id")), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))
     stored = [one for file in files for one in pq.ParquetFile(file).read()["doc_id"].to_pylist()]

@@ -24,9 +24,15 @@ TRICKY = [*"aZé1 .,'\n\t!я中 \u0085 ́Σ😀", "'s", "'ll", "  ", "<|endof
 
 
 def test_every_document_comes_back_in_order(spark, corpus_dir):
-    found = sorted(rows_of(queries.token_file_contents(spark, corpus_dir)), key=lambda r: r["start"])
-    encoded = [(row, token_ids(FILE, row["text"], 0)) for row in read_table(corpus_dir, "documents")]
-    expected = [dict(doc_id=r["doc_id"], n_tokens=len(i), ids_crc32=ids_crc32(i)) for r, i in encoded]
+    found = sorted(
+        rows_of(queries.token_file_contents(spark, corpus_dir)), key=lambda r: r["start"]
+    )
+    encoded = [
+        (row, token_ids(FILE, row["text"], 0)) for row in read_table(corpus_dir, "documents")
+    ]
+    expected = [
+        dict(doc_id=r["doc_id"], n_tokens=len(i), ids_crc32=ids_crc32(i)) for r, i in encoded
+    ]
     assert_same_rows(only(found, "doc_id", "n_tokens", "ids_crc32"), expected)
     assert [row["start"] for row in found] == [0, *accumulate(r["n_tokens"] for r in found)][:-1]
     order = [(row["doc_id"] is None, row["doc_id"] or 0) for row in found]
@@ -45,7 +51,9 @@ def test_any_zstd_reader_sees_one_flat_array(folder):
     stored = io.BytesIO(b"".join(file.read_bytes() for file in files))
     content = zstandard.ZstdDecompressor().stream_reader(stored, read_across_frames=True).read()
     assert len(files) > 3
-    assert np.frombuffer(content, "<u2").tolist() == [i for t in TEXTS for i in token_ids(FILE, t, 0)]
+    assert np.frombuffer(content, "<u2").tolist() == [
+        i for t in TEXTS for i in token_ids(FILE, t, 0)
+    ]
 
 
 def test_only_requested_documents_are_read_and_leftovers_are_ignored(spark, folder):
@@ -56,7 +64,8 @@ def test_only_requested_documents_are_read_and_leftovers_are_ignored(spark, fold
     wanted = spark.createDataFrame([(1,), (1,), (2,), (33,), (99,), (None,)], "doc_id long")
     starts = [0, *accumulate(len(token_ids(FILE, text, 0)) for text in TEXTS)]
     assert values_of(read_token_files(spark, str(folder), wanted), "doc_id", "start", "ids") == [
-        (number, starts[number], packed_ids(token_ids(FILE, TEXTS[number], 0))) for number in (1, 2, 33)
+        (number, starts[number], packed_ids(token_ids(FILE, TEXTS[number], 0)))
+        for number in (1, 2, 33)
     ]
     with pytest.raises(Exception, match="DamagedFile"):
         read_token_files(spark, str(folder)).collect()
@@ -82,7 +91,9 @@ def test_encoding_by_words_equals_encoding_whole_texts(spark, file):
     vocabulary = Vocabulary(spark, file, 7)
 
     @settings(deadline=None, max_examples=500, database=None)
-    @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
+    @given(
+        st.lists(st.none() | st.text() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1)
+    )
     def check(texts):
         ids, bounds = vocabulary.encode(pa.array(texts, pa.string()))
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
