@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works
 on everything that the stage before it kept. All but the last return the columns of ``docs``. Nulls,
 repeated rows, empty tables and extra columns are treated as each stage's operator describes.
 """
