@@ -296,7 +296,8 @@ def sync(spark: SparkSession, args: Namespace) -> str:
     """Import the rows that the store lacks from a database, and send it the rows that it lacks."""
     store, database = Store(spark, args.store), Database(spark, args.jdbc_url)
     imported = relational.import_tables(store, database)
-    return f"imported: {imported}, exported: {relational.export_new_rows(store, database, args.since)}"
+    exported = relational.export_new_rows(store, database, args.since)
+    return f"imported: {imported}, exported: {exported}"
 
 
 @command(_option("name", choices=MODELS), INPUTS, _option("--model", required=True), SINCE)

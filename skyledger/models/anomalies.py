@@ -112,7 +112,7 @@ def _repeat_rates(runs: DataFrame) -> DataFrame:
 
 
 def _flat_hours(runs: DataFrame) -> DataFrame:
-    """Per city and ``hour`` of a long run: ``flat``, a map from measure to the run's value and size."""
+    """Per city and ``hour`` of a long run: ``flat``, a map from measure to value and size."""
     hours = F.explode(F.sequence(clock.slot("start", clock.HOUR), clock.slot("end", clock.HOUR)))
     entries = F.collect_list(F.struct("measure", F.struct("value", "size")))
     by_hour = runs.where("size > 2").withColumn("hour", hours).groupBy(*CITY, "hour")
@@ -154,7 +154,7 @@ def score(
 ) -> DataFrame:
     """Each reading's ``score``, the ``signal`` behind it and, if it is anomalous, its ``fault``.
 
-    A fault is 'not_finite' if a measure is NaN or infinite, 'stuck', 'wrong_unit' if the temperature
+    A fault is 'not_finite' for NaN or infinity, 'stuck', 'wrong_unit' if the temperature
     fits once it is read as Fahrenheit or Kelvin, 'out_of_range' if a measure is impossible, or else
     'unusual'. Scores have no upper limit, and rest on the reading's finite measures.
     """

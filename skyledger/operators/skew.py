@@ -79,7 +79,7 @@ def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def sharing_keys(rows: DataFrame, batch: DataFrame, *keys: Column | str) -> DataFrame:
-    """``prefiltered`` for keys of any type: a superset of the rows whose keys occur in ``batch``."""
+    """``prefiltered`` for keys of any type: at least the rows whose keys occur in ``batch``."""
     hashed = F.xxhash64(*keys).alias("_keys")
     return prefiltered(rows.select("*", hashed), batch.select(hashed).distinct()).drop("_keys")
 

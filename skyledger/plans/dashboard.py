@@ -122,7 +122,7 @@ def refresh_dashboard(
 ) -> None:
     """Publish the selector and all panels together, from one state of the observations.
 
-    The history is scanned once for the ``newest`` rows, unless they are given; everything else reads
+    The history is scanned once for the ``newest`` rows, unless they are given; all else reads
     only the range. The gauge shows the first city by name unless one is given.
     """
     shown = [name for name in CONDITIONS.names if name in observations.columns]

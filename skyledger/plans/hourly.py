@@ -125,12 +125,13 @@ def replay_quarantine(
 
 
 def _release(store: Store, locations: DataFrame) -> DataFrame | None:
-    """Take the responses whose location has become known out of the quarantine, if there are any."""
+    """Take any responses whose location has become known out of the quarantine."""
     if not store.has(RESPONSE_QUARANTINE):
         return None
     waiting = store.read(RESPONSE_QUARANTINE).where("outcome = 'unknown_location'")
     keys = waiting.select("response_id", "run_at", "city_key")
-    known = materialize(salted_join(keys, locations.select("city_key"), ["city_key"], ["response_id"]))
+    configured = locations.select("city_key")
+    known = materialize(salted_join(keys, configured, ["city_key"], ["response_id"]))
     if not (days := RESPONSE_QUARANTINE.days_of(known)):
         return None
     held = store.read(RESPONSE_QUARANTINE, days)

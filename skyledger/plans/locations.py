@@ -74,7 +74,8 @@ def locations_by_run(cities: DataFrame, defaults: DataFrame, responses: DataFram
     collapse into one per key, so a key's window holds only its runs and the changes between them.
     """
     asked = responses.select("city_key", "run_at").distinct()
-    first_run = F.timestamp_micros(F.lit(responses.agg(F.min(F.unix_micros("run_at"))).first()[0] or 0))
+    first_micros = responses.agg(F.min(F.unix_micros("run_at"))).first()[0]
+    first_run = F.timestamp_micros(F.lit(first_micros or 0))
     since = F.greatest(clock.to_instant(F.col("created_at")), first_run).alias("run_at")
     entries = active_cities(cities).groupBy("city_key", since)
     changes = entries.agg(F.max(F.struct("id", *schemas.PLACE)).alias("entry"))
@@ -112,7 +113,7 @@ def read_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_locations_by_run(spark: SparkSession, folder: str, responses: DataFrame) -> DataFrame:
-    """``locations_by_run`` by the present configuration of a folder of inputs, even a broken one."""
+    """``locations_by_run`` by the present configuration in a folder, even a broken one."""
     cities = _readable_cities(spark, folder)
     if cities is None:
         cities = spark.createDataFrame([], schemas.CITIES_CONFIG)

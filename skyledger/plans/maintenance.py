@@ -1,7 +1,7 @@
 """Jobs that change stored observations: migration, backfill, deduplication, retention and layout.
 
 Each job first finds, from a few narrow columns, the days that it has to change, and rewrites only
-those. Readers see the table from before or after a job, never a mix. Rows that a load appends while a
+those. Readers see the table from before or after a job, never a mix. Rows appended while a
 job runs stay as they were loaded.
 """
 

@@ -61,7 +61,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
 
 def with_current_fields(answered: DataFrame, kinds: Mapping[str, DataType]) -> DataFrame:
-    """Add fields of the document's ``current`` under their own names; null where they are invalid."""
+    """Add fields of the document's ``current`` under their own names; null where invalid."""
     return json.with_measures(answered, {name: f".current.{name}" for name in kinds}, kinds)
 
 

@@ -40,7 +40,8 @@ def saved_view_rankings(
     # A city that leads a range by temperature also leads the tile that holds its maximum.
     warmest = top_rows(tiles.where("value IS NOT NULL"), TILE, ranking_order(), size)
     contenders = warmest.join(cover(ranges, *RANGE), list(TILE)).select(*QUESTION)
-    answers = _with_blank_leaders(of_some.select(*QUESTION).unionByName(contenders), ranges, tiles, size)
+    questions = of_some.select(*QUESTION).unionByName(contenders)
+    answers = _with_blank_leaders(questions, ranges, tiles, size)
 
     leaders = top_rows(answers, RANGE, ranking_order(), size)
     listed = salted_join(of_some, answers, QUESTION, ["view_id"])
@@ -71,7 +72,8 @@ def _with_blank_leaders(
     answers, tried, depth = None, 0, 2 * size
     while True:
         blank = materialize(top_rows(tiles.where("value IS NULL"), TILE, ["city_name"], depth + 1))
-        suspects = _suspects(ranges, blank.where(F.col("position").between(tried + 1, depth)), tiles)
+        chunk = blank.where(F.col("position").between(tried + 1, depth))
+        suspects = _suspects(ranges, chunk, tiles)
         if answers is None:
             answers = _answers(questions.unionByName(suspects), tiles)
         else:

@@ -83,7 +83,7 @@ def save_newest_rows(store: Store) -> DataFrame:
 
 
 def define_views(store: Store) -> None:
-    """Offer both views to ``spark.sql`` by name. They follow every published change of the table."""
+    """Offer both views to ``spark.sql`` by name. They follow every published change."""
 
     def define(published: Store) -> None:
         observations = published.read(OBSERVATIONS)

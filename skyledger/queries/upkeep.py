@@ -135,7 +135,7 @@ def nightly_maintenance(
 def maintain_during_load(
     spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """The table after a load has overtaken the nightly job, and the replaced data has been freed."""
+    """The table after a load has overtaken the nightly job, and replaced data has been freed."""
     store = trial_store(spark, data_dir)
     store.append(OBSERVATIONS, observations(spark, data_dir))
     with store.transaction():
@@ -148,7 +148,9 @@ def maintain_during_load(
 
 
 @query
-def serve_live_views(spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME) -> DataFrame:
+def serve_live_views(
+    spark: SparkSession, data_dir: str, now: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """What a reader of the two views sees at first, after a load, and after retention."""
 
     def seen(stage: str) -> DataFrame:

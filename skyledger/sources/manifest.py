@@ -21,7 +21,7 @@ class Contents:
 
 @dataclass
 class Manifest:
-    """The tables of a store, and ``marks`` such as the last id given out or a stream's last batch."""
+    """A store's tables, and ``marks`` such as the last id given out or a stream's last batch."""
 
     tables: dict[str, Contents] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
@@ -29,7 +29,8 @@ class Manifest:
     @classmethod
     def from_json(cls, text: str) -> "Manifest":
         state = json.loads(text)
-        return cls({name: Contents(**kept) for name, kept in state["tables"].items()}, state["marks"])
+        tables = {name: Contents(**kept) for name, kept in state["tables"].items()}
+        return cls(tables, state["marks"])
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -55,7 +56,8 @@ class Manifest:
             dropped = known.difference(ours.folders)
             folders = [each for each in theirs.folders if each not in dropped]
             folders += [each for each in ours.folders if each not in known]
-            tables[name] = replace(ours if ours.rewrites > before.rewrites else theirs, folders=folders)
+            rewriter = ours if ours.rewrites > before.rewrites else theirs
+            tables[name] = replace(rewriter, folders=folders)
         if clashes:
             raise ConcurrentWrite(f"Another job changed {', '.join(clashes)} while this one ran.")
         return Manifest(tables, newer.marks | marks)

@@ -7,7 +7,7 @@ publish a small JSON manifest that lists the folders of every table::
     <store>/weather_data/write=7-<token>/utc_day=2024-04-08/*.parquet
 
 A job that stops early publishes nothing, so its rerun starts from the state before it. Nothing is
-overwritten, so a reader keeps the state that it opened. Jobs may overlap: their changes are combined
+overwritten, so a reader keeps the state that it opened. Overlapping jobs' changes are combined
 unless they conflict, as ``Manifest.rebased`` describes.
 """
 
@@ -143,7 +143,7 @@ class Store:
         self._tell_followers(base)
 
     def claim(self, name: str) -> int:
-        """Inside a transaction: conflict with any other job that claims ``name``. Counts the claims."""
+        """Inside a transaction: conflict with other jobs that claim ``name``. Counts the claims."""
         mark = f"claims.{name}"
         self.marks[mark] = self.marks.get(mark, 0) + 1
         return self.marks[mark]
@@ -168,7 +168,7 @@ class Store:
                 self._rewritten(table).linked = SharedPath(self.spark, path).absolute()
 
     def add_columns(self, table: Table, types: Mapping[str, DataType]) -> None:
-        """Give the table more columns. They are null in stored rows, and in writes that lack them."""
+        """Give the table more columns, null in stored rows and in writes that lack them."""
         with self.transaction():
             added = self._rewritten(table).added_columns
             added.update({name: kind.simpleString() for name, kind in types.items()})
@@ -241,7 +241,7 @@ class Store:
         """Remove the data that this application wrote and then replaced, at least so long ago.
 
         What a running job of this application may read is kept; ``older_than`` is the time that
-        other readers get to finish. Linked inputs and the folders of earlier runs are never touched.
+        other readers get to finish. Linked inputs and earlier runs' folders are never touched.
         """
         return self._own.free(older_than)
 
@@ -276,7 +276,8 @@ class Store:
 
     def _bookmark(self, table: Table, count: int) -> str:
         contents = self._contents(table)
-        return f"{count}:{contents.rewrites}:{zlib.crc32(' '.join(contents.folders[:count]).encode())}"
+        digest = zlib.crc32(" ".join(contents.folders[:count]).encode())
+        return f"{count}:{contents.rewrites}:{digest}"
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
         write = f"write={self.version + 1}-{uuid.uuid4().hex}"

@@ -27,7 +27,7 @@ UNTIMED = Table("untimed_quarantine", schemas.WEATHER_DATA)
 def ingest_responses(
     responses: DataFrame, store: Store, locations: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Load responses for fixed locations as they land, with the hourly job's quarantine and counts."""
+    """Load responses for fixed locations as they land, with quarantine and load counts."""
 
     def load(batch: DataFrame) -> None:
         load_responses(store, batch, locations, datetime.now(UTC))

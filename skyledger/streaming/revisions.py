@@ -20,8 +20,11 @@ class RevisedTable:
     dated table the key must decide the day.
     """
 
-    def __init__(self, name: str, schema: StructType, key: Sequence[str], dated_by: str | None = None):
-        self.log = Table(name, extended(schema, revision=BIGINT, withdrawn=FLAG), dated_by, tuple(key))
+    def __init__(
+        self, name: str, schema: StructType, key: Sequence[str], dated_by: str | None = None
+    ):
+        revised = extended(schema, revision=BIGINT, withdrawn=FLAG)
+        self.log = Table(name, revised, dated_by, tuple(key))
         self._columns, self._key = schema.names, list(key)
 
     def read(
@@ -30,7 +33,7 @@ class RevisedTable:
         days: Collection[str] | None = None,
         narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The current rows. ``narrowed`` may drop whole keys before their revisions are compared."""
+        """The current rows. ``narrowed`` may drop whole keys before revisions are compared."""
         last = top_row(narrowed(store.read(self.log, days)), self._key, F.desc("revision"))
         return last.where("withdrawn IS NOT TRUE").select(*self._columns)
 
@@ -50,7 +53,8 @@ class RevisedTable:
 
     def _append(self, store: Store, changes: DataFrame) -> None:
         with store.transaction():
-            store.append(self.log, changes.withColumn("revision", F.lit(store.claim(self.log.name))))
+            revision = store.claim(self.log.name)
+            store.append(self.log, changes.withColumn("revision", F.lit(revision)))
             if (days := store.fragmented(self.log, MAX_FOLDERS)) != []:
                 settled = {"revision": F.lit(0), "withdrawn": F.lit(False)}
                 store.replace(self.log, self.read(store, days).withColumns(settled), days)

@@ -41,7 +41,9 @@ def test_blank_cities_are_found_behind_many_that_only_seem_blank(report):
     rows = [observation(0, ago(minutes=90), name) for name in (*seeming, "Y", "Z")]
     rows += [observation(0, NOW, name, temperature=1.0) for name in seeming]
     ranked = report("saved_view_rankings", weather_data=rows, dashboard_views=[view(1, "")])
-    assert values_of(ranked, "position", "city_name") == list(enumerate(["Y", "Z", *seeming[:8]], 1))
+    assert values_of(ranked, "position", "city_name") == list(
+        enumerate(["Y", "Z", *seeming[:8]], 1)
+    )
 
 
 def test_twice_the_cities_and_ranges_give_twice_the_questions(spark):
@@ -51,7 +53,9 @@ def test_twice_the_cities_and_ranges_give_twice_the_questions(spark):
         tables = frame(spark, "dashboard_views", views), frame(spark, "weather_data", rows)
         with patch.object(saved_views, "_answers", wraps=saved_views._answers) as answer:
             ranked = saved_views.saved_view_rankings(*tables)
-        assert values_of(ranked, "city_name") == [f"{n:04}" for n in range(0, 100, 10) for _ in views]
+        assert values_of(ranked, "city_name") == [
+            f"{n:04}" for n in range(0, 100, 10) for _ in views
+        ]
         return sum(call.args[0].count() for call in answer.call_args_list)
 
     assert questions(600) <= 2.1 * questions(300)
@@ -79,7 +83,9 @@ def test_summary_history_does_not_fill_a_null_from_an_older_row(report):
         observation(4, ago(minutes=59), "Farby", temperature=2.0),
         observation(5, None, "Nowhen", temperature=99.0),
     ]
-    history = values_of(report("summary_history", weather_data=rows), "as_of", "total_cities", "max_temperature")
+    history = values_of(
+        report("summary_history", weather_data=rows), "as_of", "total_cities", "max_temperature"
+    )
     assert history[-3:] == [(ago(hours=2), 1, 4.0), (ago(hours=1), 1, None), (NOW, 2, 2.0)]
 
 
@@ -87,7 +93,9 @@ def test_a_temperature_on_the_fence_is_no_outlier(report):
     usual = [10.1] * 11 + [10.2] * 11
     series = {"Aldby": [*usual, 10.5, 9.7, 60.1], "Fewby": [*usual, 40.0]}
     rows = [observation(0, city=name, temperature=one) for name in series for one in series[name]]
-    found = report("temperature_outliers", weather_data=[row | {"id": n} for n, row in enumerate(rows)])
+    found = report(
+        "temperature_outliers", weather_data=[row | {"id": n} for n, row in enumerate(rows)]
+    )
     assert values_of(found, "reason", "temperature", "q1", "q3") == [
         ("out_of_range", 60.1, 10.1, 10.2),
         ("unusual", 9.7, 10.1, 10.2),
@@ -103,23 +111,30 @@ def test_an_equal_time_is_not_late_and_a_full_day_is_not_over_a_day(report):
 def test_the_previous_position_may_lie_beyond_ten_but_not_two_days_back(report):
     rows = [observation(n, ago(days=1), f"{n:02}", temperature=5.0) for n in range(12)]
     rows += [observation(20, ago(days=2), "new", temperature=5.0)]
-    rows += [observation(21, NOW, name, temperature=t) for name, t in (("11", 60.0), ("new", 1.0), ("00", 60.1))]
+    latest = {"11": 60.0, "new": 1.0, "00": 60.1}
+    rows += [observation(21, NOW, name, temperature=value) for name, value in latest.items()]
     ranked = report("daily_country_rankings", weather_data=rows)
     today = ranked.where(ranked.obs_date == NOW.date())
-    assert values_of(today, "position", "city_name", "previous_position") == [(1, "11", 12), (2, "new", None)]
+    assert values_of(today, "position", "city_name", "previous_position") == [
+        (1, "11", 12), (2, "new", None)
+    ]
     assert ranked.count() == 1 + 10 + 2
 
 
 def test_six_empty_hours_are_bridged_but_seven_are_not(report):
     rows = [observation(n, ago(hours=n), temperature=float(n)) for n in (0, 7, 15)]
-    series = values_of(report("hourly_series_filled", weather_data=rows), "hour_start", "temperature", "filled")
+    series = values_of(
+        report("hourly_series_filled", weather_data=rows), "hour_start", "temperature", "filled"
+    )
     assert series == [(ago(hours=n), pytest.approx(n), 0 < n < 7) for n in (15, *range(7, -1, -1))]
 
 
 def test_completeness_counts_the_start_of_the_day_but_not_its_end(report):
     rows = [observation(n, ago(hours=n)) for n in range(26)]
     rows += [observation(30, ago(hours=24), "Farby"), observation(31, NOW, "Farby")]
-    configured = [city(1), city(2), city(3, "Farby"), city(4, "Muteby"), city(5, "Off", is_active=None)]
+    configured = [
+        city(1), city(2), city(3, "Farby"), city(4, "Muteby"), city(5, "Off", is_active=None)
+    ]
     found = report("city_completeness", weather_data=rows, cities_config=configured).drop("country")
     assert values_of(found, *found.columns) == [
         ("Aldby", 24, 24, None, True),
@@ -130,9 +145,13 @@ def test_completeness_counts_the_start_of_the_day_but_not_its_end(report):
 
 def test_an_outage_passes_over_missing_runs_and_ends_with_any_success(report):
     calls = [(9, 500), (9, None), (7, 503), (3, 429), (2, 500), (2, 200), (1, 500), (0, 500)]
-    rows = [response(n, status=status, run_at=ago(hours=back)) for n, (back, status) in enumerate(calls)]
+    rows = [
+        response(n, status=status, run_at=ago(hours=back)) for n, (back, status) in enumerate(calls)
+    ]
     found = report("fetch_outages", forecast_responses=rows * 2)
-    assert values_of(found, *found.columns) == [("aldby", ago(hours=9), ago(hours=3), 3, 4, ago(hours=2))]
+    assert values_of(found, *found.columns) == [
+        ("aldby", ago(hours=9), ago(hours=3), 3, 4, ago(hours=2))
+    ]
 
 
 def test_retries_are_counted_by_the_status_of_the_first_attempt(report):
@@ -148,14 +167,22 @@ def test_retries_are_counted_by_the_status_of_the_first_attempt(report):
 
 def test_a_null_conflicts_with_a_value_in_either_order(report):
     copies = dict(a=(None, 1.0), b=(1.0, None), c=(1.0, 2.0), d=(1.0, 1.0), e=(None, None))
-    rows = [observation(2 * ord(name) + n, city=name, temperature=copies[name][n]) for name in copies for n in (0, 1)]
+    rows = [
+        observation(2 * ord(name) + n, city=name, temperature=copies[name][n])
+        for name in copies
+        for n in (0, 1)
+    ]
     found = report("conflicting_readings", weather_data=rows)
-    assert values_of(found, "city_name", "kept_temperature") == [("a", 1.0), ("b", None), ("c", 2.0)]
+    assert values_of(found, "city_name", "kept_temperature") == [
+        ("a", 1.0), ("b", None), ("c", 2.0)
+    ]
 
 
 def test_each_unmonitored_city_has_its_reason(report):
     names = ["Old Town", "old_town ", "Offby", "Unsure", "Strayby"]
-    configured = [city(1, "Old Town"), city(2, "Offby", is_active=False), city(3, "Unsure", is_active=None)]
+    configured = [
+        city(1, "Old Town"), city(2, "Offby", is_active=False), city(3, "Unsure", is_active=None)
+    ]
     rows = [observation(n, city=name) for n, name in enumerate(names)]
     found = report("unmonitored_cities", weather_data=rows, cities_config=configured)
     assert values_of(found, "city_name", "reason", "configured_as") == [

@@ -8,7 +8,16 @@ from unittest.mock import patch
 
 import pytest
 
-from skyledger.plans import cities, extraction, hourly, legacy, maintenance, relational, roster, staging
+from skyledger.plans import (
+    cities,
+    extraction,
+    hourly,
+    legacy,
+    maintenance,
+    relational,
+    roster,
+    staging,
+)
 from skyledger.plans.locations import read_default_cities, resolve_locations
 from skyledger.sources.http import FetchPolicy, HttpTransport, fetch
 from skyledger.sources.jdbc import Database
@@ -66,7 +75,9 @@ def test_a_later_poll_loads_the_answers_of_a_run_that_stopped(spark, store):
     with patch.object(hourly, "save_reports", side_effect=Stopped), pytest.raises(Stopped):
         poll(ago(hours=25))
     assert poll(NOW).counts.loaded_records == 2
-    assert values_of(store.read(OBSERVATIONS), "timestamp_utc") == [ago(hours=26), ago(hours=25), NOW]
+    assert values_of(store.read(OBSERVATIONS), "timestamp_utc") == [
+        ago(hours=26), ago(hours=25), NOW
+    ]
 
 
 def test_calls_are_paced(spark):
@@ -155,7 +166,9 @@ def test_a_store_that_was_set_up_first_still_imports_and_exports_everything(spar
 
 def test_one_id_for_two_readings_is_refused(spark, store, database):
     staging.load_records(store, frame(spark, "staged_records", [staged(1)]), NOW)
-    database.insert_missing(OBSERVATIONS, frame(spark, "weather_data", [observation(1, ago(hours=1))]))
+    database.insert_missing(
+        OBSERVATIONS, frame(spark, "weather_data", [observation(1, ago(hours=1))])
+    )
     for step in (relational.import_tables, relational.export_new_rows):
         with pytest.raises(relational.IdClash, match="weather_data, from 1 on"):
             step(store, database)

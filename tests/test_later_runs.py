@@ -1,4 +1,4 @@
-"""What a later run does: it pays only for what is new, and mends what an earlier run could not load."""
+"""A later run pays only for what is new, and mends what an earlier run could not load."""
 
 import json
 from unittest.mock import patch
@@ -67,7 +67,8 @@ def test_a_replay_survives_a_stop_and_loads_nothing_twice(spark, store, run_job)
 
 def test_every_quarantined_response_is_accounted_for_after_a_replay(spark, data_dir):
     defaults = row_by_row.default_locations(data_dir)
-    at_first, now = row_by_row.forecasts(data_dir, lambda _: defaults), row_by_row.forecasts(data_dir)
+    at_first = row_by_row.forecasts(data_dir, lambda _: defaults)
+    now = row_by_row.forecasts(data_dir)
     expected = []
     for first, again in zip(at_first, now):
         last = again if first["outcome"] == "unknown_location" else first
@@ -94,12 +95,17 @@ def test_a_second_run_parses_only_new_answers_and_reads_no_old_day(spark, store,
     for change in (lambda: None, lambda: (maintenance.apply_retention(store, NOW, 1), run_job([]))):
         change()
         saved = store.last_written(hourly.RUN_SUMMARIES)
-        assert_same_rows(saved.select(*reports.SUMMARY), reports.weather_summary(store.read(OBSERVATIONS), NOW))
-    assert values_of(saved, "total_cities", "etl_timestamp_local") == [(1, "2024-04-08T17:30:00+05:30")]
+        from_all_rows = reports.weather_summary(store.read(OBSERVATIONS), NOW)
+        assert_same_rows(saved.select(*reports.SUMMARY), from_all_rows)
+    assert values_of(saved, "total_cities", "etl_timestamp_local") == [
+        (1, "2024-04-08T17:30:00+05:30")
+    ]
 
 
 def test_added_measures_are_filled_now_and_by_later_loads(spark, store, run_job):
-    store.append(OBSERVATIONS, frame(spark, "weather_data", [observation(1), observation(2, ago(days=3))]))
+    store.append(
+        OBSERVATIONS, frame(spark, "weather_data", [observation(1), observation(2, ago(days=3))])
+    )
     views.define_views(store)
     answers = [answer(7, rain="0.5", is_day=0.5), answer(8, rain="wet")]
     run_job(answers)

@@ -213,7 +213,9 @@ def test_the_roster_job_publishes_empty_runs_and_skipped_elements(spark, store):
 
 
 def test_a_fallback_roster_may_have_any_length(spark, store):
-    seats = spark.range(20_000).selectExpr("-3 * id AS seat", "'Ring' AS craft", "string(id) AS name")
+    seats = spark.range(20_000).selectExpr(
+        "-3 * id AS seat", "'Ring' AS craft", "string(id) AS name"
+    )
     roster.run_roster_job(store, frame(spark, "roster_responses", [response(1, status=500)]), seats)
     assert values_of(store.read(roster.RUNS), "number_of_people", "listed") == [(20_000, 20_000)]
     sent = values_of(store.read(roster.MESSAGES), "position", "name")

@@ -167,13 +167,17 @@ def test_other_measures_can_be_stuck_and_scores_have_no_ceiling(spark, tmp_path)
     # The faults are made up for the test.
     faults = {id: ("stuck", dict(pressure=1010.0)) for id in range(20, 30)}
     faults |= {id: ("stuck", dict(winddirection=90.0)) for id in range(50, 60)}
-    faults |= {1: ("out_of_range", dict(temperature=1e5)), 2: ("out_of_range", dict(temperature=1e9))}
+    faults |= {
+        1: ("out_of_range", dict(temperature=1e5)), 2: ("out_of_range", dict(temperature=1e9))
+    }
     faults |= {3: ("not_finite", dict(pressure=math.nan)), 4: ("unusual", dict(visibility=1e6))}
     for id, (_, values) in faults.items():
         rows[id] |= values
     scored = QUERIES["learned_anomaly_scores"](spark, write_tables(tmp_path, weather_data=rows))
     found = {row["id"]: row for row in rows_of(scored) if row["fault"]}
-    assert {id: row["fault"] for id, row in found.items()} == {id: f for id, (f, _) in faults.items()}
+    assert {id: row["fault"] for id, row in found.items()} == {
+        id: f for id, (f, _) in faults.items()
+    }
     assert found[2]["score"] > found[1]["score"] > 1000
 
 

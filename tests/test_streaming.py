@@ -78,7 +78,11 @@ class Landing:
     [
         (serving.serve_latest_conditions, serving.CURRENT_CONDITIONS.read, "latest_conditions"),
         (serving.serve_weather_analytics, serving.CITY_STATISTICS.read, "weather_analytics"),
-        (monitors.check_hourly_quality, lambda s: s.read(monitors.HOURLY_QUALITY), "hourly_quality"),
+        (
+            monitors.check_hourly_quality,
+            lambda store: store.read(monitors.HOURLY_QUALITY),
+            "hourly_quality",
+        ),
         (monitors.track_reporting_sessions, monitors.SESSIONS.read, "reporting_sessions"),
         (monitors.alert_on_fetch_errors, monitors.FETCH_ALERTS.read, "fetch_alerts"),
     ],
@@ -160,7 +164,9 @@ def test_a_late_row_joins_two_sessions(store, tmp_path):
 
 def test_each_response_is_judged_by_the_cities_of_its_own_run(spark, data_dir):
     judged = row_by_row.forecasts(data_dir, partial(row_by_row.locations, data_dir))
-    expected = [row if row["outcome"] == "loaded" else row | dict.fromkeys(RECORD) for row in judged]
+    expected = [
+        row if row["outcome"] == "loaded" else row | dict.fromkeys(RECORD) for row in judged
+    ]
     result = QUERIES["stream_follow_configuration"](spark, data_dir)
     assert_same_rows(result, only(expected, *result.columns))
 
@@ -179,7 +185,9 @@ def test_added_cities_count_from_their_creation_without_a_restart(spark, store,
     running.stop()
     loaded = values_of(loading.loaded_rows(store, hourly.FORECASTS), "response_id", "country")
     assert loaded == [(1, "France"), (10, "Sudland"), (12, "Norland")]
-    assert values_of(store.read(hourly.RUN_SUMMARIES), "loaded_records", "total_cities") == [(1, 1), (2, 2)]
+    assert values_of(store.read(hourly.RUN_SUMMARIES), "loaded_records", "total_cities") == [
+        (1, 1), (2, 2)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -197,7 +205,8 @@ def test_one_late_row_writes_only_what_it_changes(store, tmp_path, job, output,
 
     def row(id: int, hours_back: int) -> dict:
         time, name = ago(hours=hours_back), f"town{id % 20}"
-        return observation(id, time, name) | response(id, None, 500, city_key=name, requested_at=time)
+        failed_call = response(id, None, 500, city_key=name, requested_at=time)
+        return observation(id, time, name) | failed_call
 
     landing = Landing(store, tmp_path, table, job)
     landing.deliver([row(id, 2 * (id // 60)) for id in range(2400)])
