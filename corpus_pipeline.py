@@ -8,7 +8,7 @@ repeated rows, empty tables and extra columns are treated as each stage's operat
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.evaluation import spread
-from skyledger.llm import decontamination, near_duplicates, packing, quality, queries, secrets
+from skyledger.llm import decontamination, near_duplicates, quality, queries, secrets
 from skyledger.sources.scratch import scratch_folder, scratch_scope
 
 
