@@ -28,7 +28,7 @@ def brute_force(row: dict) -> dict:
 
 def labels_of(spark, texts, **options) -> list[list[str]]:
     scanned = scan_licenses(table(spark, numbered(texts)).coalesce(1), **options)
-    return [labels for _, labels in values_of(scanned.select("doc_id", "notices.label"), "doc_id", "label")]
+    return [row.label for row in scanned.orderBy("doc_id").select("notices.label").collect()]
 
 
 def test_mentions_match_brute_force(spark, corpus_dir):
@@ -43,7 +43,10 @@ def test_mentions_match_brute_force(spark, corpus_dir):
 
 
 def test_every_notice_is_found_under_its_own_label_alone(spark):
-    texts = [f"{prose(n, n % 3 * 20)} {notice.text} {prose(n, n % 2 * 9)}" for n, notice in enumerate(NOTICES)]
+    texts = [
+        f"{prose(n, n % 3 * 20)} {notice.text} {prose(n, n % 2 * 9)}"
+        for n, notice in enumerate(NOTICES)
+    ]
     assert labels_of(spark, texts) == [[notice.label] for notice in NOTICES]
 
 
