@@ -195,11 +195,11 @@ def _measured(rows: DataFrame) -> DataFrame:
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
         }
     )
-    joined = F.array_join(words, "")
+    word_chars = F.length(F.array_join(words, ""))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(joined),
-        "n_letters": F.length(F.regexp_replace(joined, r"[^\p{L}\p{M}]+", "")),
+        "word_chars": word_chars,
+        "n_letters": word_chars - F.regexp_count("text", F.lit(r"[^a-z\s\p{L}\p{M}]")),
         "n_distinct_words": F.size(F.array_distinct(words)),
         # A text's vocabulary grows about as the square root of its length.
         "root_of_words": F.sqrt(F.size(words)),
@@ -218,20 +218,23 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more in the text."""
+    """How many words lie in a window that occurs twice or more in the text.
+
+    Windows are compared by a 64-bit hash, and only a text that has a repeat is sorted.
+    """
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
-    places = [str(place) for place in range(1, REPEAT_WINDOW + 1)]
-    shifted = [F.slice(words, int(place), n_windows).alias(place) for place in places]
-    windows = F.transform(
-        F.arrays_zip(*shifted), lambda row: F.concat_ws(" ", *(row[place] for place in places))
-    )
+
+    def hashed_windows(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), n_windows - 1)
+        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + n] for n in range(REPEAT_WINDOW))))
 
     def covered(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+        numbered = F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         starts = _let(F.sort_array(numbered), _repeated_starts)
         return F.when(has_repeats, _let(starts, _words_under_windows)).otherwise(0)
 
+    windows = _let(F.transform(words, lambda word: F.xxhash64(word)), hashed_windows)
     return F.when(n_windows > 1, _let(windows, covered)).otherwise(0)
 
 
@@ -241,7 +244,7 @@ def _neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> C
 
 
 def _repeated_starts(sorted_windows: Column) -> Column:
-    equal = _neighbours(sorted_windows, lambda a, b: F.when(a.text == b.text, F.array(a.at, b.at)))
+    equal = _neighbours(sorted_windows, lambda a, b: F.when(a.key == b.key, F.array(a.at, b.at)))
     return F.sort_array(F.flatten(F.array_compact(equal)))
 
 
