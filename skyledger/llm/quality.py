@@ -173,7 +173,8 @@ def _scored(
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"Give 1 to {MAX_RULES} rules; their vote patterns are fitted in memory.")
     votes = F.array(*(rule.vote() for rule in rules))
-    voted = materialize(_measured(docs.select(carried, frames.whole_text())).withColumn("votes", votes))
+    measured = _measured(docs.select(carried, frames.whole_text()))
+    voted = materialize(measured.withColumn("votes", votes))
     patterns = voted.select("votes", "text_hash").distinct().groupBy("votes").count().collect()
     model = fit_label_model({tuple(votes): count for votes, count in patterns}, len(rules))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -209,7 +210,8 @@ def _measured(rows: DataFrame) -> DataFrame:
         **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _COUNTED.items()},
     }
     columns = {name: count.cast("long") for name, count in counts.items()}
-    return split.withColumns({**columns, "text_hash": F.xxhash64("text")}).drop("text", words, lines)
+    columns["text_hash"] = F.xxhash64("text")
+    return split.withColumns(columns).drop("text", "words", "lines")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -225,8 +227,8 @@ def _repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
 
     def hashed_windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), n_windows - 1)
-        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + n] for n in range(REPEAT_WINDOW))))
+        starts, offsets = F.sequence(F.lit(0), n_windows - 1), range(REPEAT_WINDOW)
+        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + n] for n in offsets)))
 
     def covered(windows: Column) -> Column:
         numbered = F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
