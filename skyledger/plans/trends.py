@@ -96,7 +96,7 @@ def save_daily_rollup(store: Store, rollup: DataFrame, whole_from: date | None =
 
 def roll_up_store(store: Store, since: date | None = None) -> None:
     """Save the daily rows of the store's own observations: all, or the whole days ``since`` one."""
-    first = F.lit(since or date.min)
+    first = F.lit((since or date.min).isoformat()).cast("date")
     in_reach = (F.col(DAY).try_cast("date") >= first) | (F.col(DAY) == UNDATED)
     rollup = daily_rollup(store.read(OBSERVATIONS).where(in_reach))
     save_daily_rollup(store, rollup.where(F.col("obs_date") >= first), first_whole_day(store))
