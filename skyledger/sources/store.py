@@ -281,7 +281,7 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> list[str]:
         write = f"write={self.version + 1}-{uuid.uuid4().hex}"
-        target = self.path / f"{table.name}/{write}"
+        target = OwnFolder(self.spark, f"{self.path}/{table.name}/{write}")
         added = [name for name in self.added_columns(table) if name in rows.columns]
         rows = rows.selectExpr(*table.schema.names, *added).to(self._schema(table))
         if not table.dated_by:
@@ -292,7 +292,10 @@ class Store:
         # Either way a large day is spread over many tasks, and small days share one.
         rows = rows.repartitionByRange(*order) if clustered else rows.hint("rebalance", DAY)
         rows.sortWithinPartitions(*order).write.partitionBy(DAY).parquet(str(target))
-        return [f"{write}/{name}" for name in target.names() if name.startswith(DAY)]
+        days = [f"{write}/{name}" for name in target.names() if name.startswith(DAY)]
+        if not days:
+            target.discard()
+        return days
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         day = {DAY: schemas.TEXT} if table.dated_by else {}
