@@ -1,6 +1,6 @@
 """Token ids from a ``tokenizers`` vocabulary file, encoding each distinct word only once.
 
-Most tokenizers never let a token run from a word into the space, line break, comma or full stop
+Most tokenizers never let a token run from a word into the space, line break or punctuation mark
 after it. Texts are cut there, and the library encodes only the pieces that a worker has not met
 yet. Plain Latin words, which have nothing to split, go straight to the tokenizer's model. A
 tokenizer for which any of this changes the ids of a probe text gets whole texts instead.
@@ -24,10 +24,13 @@ PUBLIC_IDS = np.dtype("<u4")
 
 _CACHE_BYTES = 48 << 20
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = "!#$%&*,.:;?"
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
 # Added tokens of this form are neither cut nor mistaken for a plain word.
-_BRACKETED = re.compile(r"[<\[][^\s,.]+")
+_BRACKETED = re.compile(rf"[<\[][^\s{_MARKS}]+")
 _PROBE = (
-    "It's a, b.c  d \n\ne\n f.\ng... 12 3,4 x,'s é ΟΣ я  中 h́ i.) j!\nk\t l. mN ÄßÿoP "
+    "It's a, b.c  d \n\ne\n f.\ng... 12 3,4 x,'s é! ΟΣ я\u00a0 中 h\u0301 i.) j!\nk\t l\nmN ÄßÿoP "
+    + " ".join(f"the{mark}{mark}" for mark in _MARKS)
 )
 
 
@@ -118,13 +121,17 @@ def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
-    """For each pair of neighbouring UTF-8 bytes, whether a word certainly ends between them."""
+    """For each pair of neighbouring UTF-8 bytes, whether a token certainly ends between them."""
     before, after = data[:-1], data[1:]
-    is_visible = (before > 0x20) & (before < 0x7F)
-    # Two-byte characters from U+00C0 on include no white space.
-    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    lower = before | 0x20
-    is_letter = (lower >= ord("a")) & (lower <= ord("z"))
-    is_gap = (after == ord(" ")) | (after == ord("\n"))
-    is_stop = (after == ord(",")) | (after == ord("."))
-    return (is_visible & is_gap) | (is_letter & is_stop)
+    lower = data | 0x20
+    is_ascii_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    ends_letter = is_ascii_letter[:-1].copy()
+    ends_visible = (before > 0x20) & (before < 0x7F)
+    # After the byte C3 come letters, × and ÷. No later two-byte character is white space.
+    ends_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    ends_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    ends_line = ends_visible & (after == ord("\n"))
+    is_mark = np.frombuffer(after.tobytes().translate(_IS_MARK), bool)
+    is_cut = ends_line | (ends_visible & (after == ord(" "))) | (ends_letter & is_mark)
+    is_cut[1:] |= ends_line[:-1] & is_ascii_letter[2:]
+    return is_cut

@@ -20,7 +20,7 @@ from tests.support import assert_same_rows, only, read_table, rows_of, values_of
 
 FILE = "byte_bpe_50k.json"
 TEXTS = [prose(seed, 50 + seed) for seed in range(40)]
-TRICKY = [*"aZé1 .,'\n\t!я中 \u0085 ́Σ😀", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*"aZé×1 $;.,'\n\t!я中 \u0085 ́Σ😀", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 def test_every_document_comes_back_in_order(spark, corpus_dir):
