@@ -33,10 +33,14 @@ _MAX_ITERATIONS = 200
 _SETTLED = 1e-7
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_COUNTED = {
+_ECHO = r" (\S++)(?= \1(?!\S))"
+# Most of a text is runs of lower-case words. Its outline has one letter for each such run, which
+# changes none of the counts below.
+_PLAIN_RUN = r"\p{Ll}[\p{Ll} ]*\p{Ll}"
+_NON_LETTER = r"[^a-z\s\p{L}\p{M}]"
+_COUNTED_IN_OUTLINE = {
     "n_symbols": r"[#*$%&|<>]",
     "n_bare_words": r"(?<!\S)[^\p{L}\s]++(?!\S)",
-    "n_echoed_words": r" (\S++)(?= \1(?!\S))",
     "n_shouted_words": r"\p{Lu}{2,}+(?!\p{Ll})",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
     "n_sentences": r"[.!?。]++(?![\p{L}\p{N}&&[^\p{IsHan}]])",
@@ -192,7 +196,8 @@ def _measured(rows: DataFrame) -> DataFrame:
     words, lines = F.col("words"), F.col("lines")
     split = rows.withColumns(
         {
-            "words": F.regexp_extract_all("text", F.lit(_WORD), 0),
+            "words": _words(F.col("text")),
+            "outline": F.regexp_replace("text", _PLAIN_RUN, "a"),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)),
         }
     )
@@ -200,18 +205,27 @@ def _measured(rows: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size(words),
         "word_chars": word_chars,
-        "n_letters": word_chars - F.regexp_count("text", F.lit(r"[^a-z\s\p{L}\p{M}]")),
+        "n_letters": word_chars - F.regexp_count("outline", F.lit(_NON_LETTER)),
         "n_distinct_words": F.size(F.array_distinct(words)),
         # A text's vocabulary grows about as the square root of its length.
         "root_of_words": F.sqrt(F.size(words)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _COUNTED.items()},
+        "n_echoed_words": F.regexp_count("text", F.lit(_ECHO)),
     }
+    for name, pattern in _COUNTED_IN_OUTLINE.items():
+        counts[name] = F.regexp_count("outline", F.lit(pattern))
     columns = {name: count.cast("long") for name, count in counts.items()}
     columns["text_hash"] = F.xxhash64("text")
-    return split.withColumns(columns).drop("text", "words", "lines")
+    return split.withColumns(columns).drop("text", "words", "outline", "lines")
+
+
+def _words(text: Column) -> Column:
+    """The matches of ``_WORD``. Splitting at one plain character needs no regular expression."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -226,23 +240,26 @@ def _repeated_words(words: Column) -> Column:
     """
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
 
-    def hashed_windows(hashes: Column) -> Column:
-        starts, offsets = F.sequence(F.lit(0), n_windows - 1), range(REPEAT_WINDOW)
-        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + n] for n in offsets)))
-
     def covered(windows: Column) -> Column:
         numbered = F.transform(windows, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         starts = _let(F.sort_array(numbered), _repeated_starts)
         return F.when(has_repeats, _let(starts, _words_under_windows)).otherwise(0)
 
-    windows = _let(F.transform(words, lambda word: F.xxhash64(word)), hashed_windows)
-    return F.when(n_windows > 1, _let(windows, covered)).otherwise(0)
+    return F.when(n_windows > 1, _let(_windows(words, REPEAT_WINDOW), covered)).otherwise(0)
+
+
+def _windows(words: Column, width: int) -> Column:
+    """A key for every ``width`` consecutive words: the hash of the keys of its two halves."""
+    if width == 1:
+        return words
+    halves = _windows(words, width - width // 2)
+    return _let(halves, lambda keys: _neighbours(keys, lambda a, b: F.xxhash64(a, b), width // 2))
 
 
-def _neighbours(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    n_pairs = F.size(items) - 1
-    return F.zip_with(F.slice(items, 1, n_pairs), F.slice(items, 2, n_pairs), combine)
+def _neighbours(items: Column, combine: Callable[[Column, Column], Column], gap: int = 1) -> Column:
+    n_pairs = F.size(items) - gap
+    return F.zip_with(F.slice(items, 1, n_pairs), F.slice(items, 1 + gap, n_pairs), combine)
 
 
 def _repeated_starts(sorted_windows: Column) -> Column:

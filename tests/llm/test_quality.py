@@ -45,6 +45,18 @@ def test_overlapping_repeats_match_brute_force(spark, tmp_path):
     assert_same_rows(judged.drop("kept", "quality"), list(map(brute_force, docs)))
 
 
+def test_counts_in_the_outline_equal_those_in_the_whole_text(spark):
+    draw = random.Random(5)
+    parts = [*"aaa    éж𝐚ABÉ文7#|!?.。́ \t\n\v\f\r", "ab cd", "XY"]
+    texts = ["".join(draw.choices(parts, k=length % 60)) for length in range(2000)]
+    texts += ["a" + " " * 200_000 + "!", "é𝐚 b" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    patterns = quality._COUNTED_IN_OUTLINE | {"n_words": r"\S+", "n_letters": r"[\p{L}\p{M}]"}
+    counts = (F.regexp_count("text", F.lit(regex)).alias(name) for name, regex in patterns.items())
+    scored, _ = quality.score_quality(docs)
+    assert_same_rows(scored.select("doc_id", *patterns), rows_of(docs.select("doc_id", *counts)))
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     labels = {row["doc_id"]: row["quality"] for row in read_table(sample_dir, "labels")}
     judged = rows_of(queries.quality_verdicts(spark, sample_dir).where("NOT base_failed"))
