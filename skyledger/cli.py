@@ -291,13 +291,22 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     running.awaitTermination()
 
 
-@command(STORE, _option("--jdbc-url", required=True), SINCE)
+@command(
+    STORE,
+    _option("--jdbc-url", required=True),
+    SINCE,
+    _option("--mirror", action="store_true", help="also update and delete observations there"),
+)
 def sync(spark: SparkSession, args: Namespace) -> str:
     """Import the rows that the store lacks from a database, and send it the rows that it lacks."""
     store, database = Store(spark, args.store), Database(spark, args.jdbc_url)
     imported = relational.import_tables(store, database)
     exported = relational.export_new_rows(store, database, args.since)
-    return f"imported: {imported}, exported: {exported}"
+    report = f"imported: {imported}, exported: {exported}"
+    if args.mirror:
+        updated, deleted = relational.mirror_changes(store, database)
+        report += f", updated: {updated}, deleted: {deleted}"
+    return report
 
 
 @command(_option("name", choices=MODELS), INPUTS, _option("--model", required=True), SINCE)

@@ -7,6 +7,7 @@ from functools import partial
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from skyledger.plans import (
     cities,
@@ -172,3 +173,36 @@ def test_one_id_for_two_readings_is_refused(spark, store, database):
     for step in (relational.import_tables, relational.export_new_rows):
         with pytest.raises(relational.IdClash, match="weather_data, from 1 on"):
             step(store, database)
+
+
+def test_corrections_and_deletions_are_mirrored_once(spark, store, database):
+    history = [observation(id, ago(days=12 * id), temperature=1.0) for id in range(1, 6)]
+    database.insert_missing(OBSERVATIONS, frame(spark, "weather_data", history))
+    with pytest.raises(ValueError, match="Import the database first"):
+        relational.mirror_changes(store, database)
+
+    relational.import_tables(store, database)
+    history[0]["temperature"], history[1]["temperature"] = 2.0, float("nan")
+    store.replace(OBSERVATIONS, frame(spark, "weather_data", history))
+    assert maintenance.apply_retention(store, NOW) == 3
+    not_imported = observation(9, NOW, temperature=9.0)
+    database.insert_missing(OBSERVATIONS, frame(spark, "weather_data", [not_imported]))
+
+    assert relational.mirror_changes(store, database, rows_per_statement=2) == (2, 3)
+    assert relational.mirror_changes(store, database) == (0, 0)
+    left = values_of(database.read(OBSERVATIONS), "id", "temperature")
+    assert left == [(1, 2.0), (2, None), (9, 9.0)]
+
+
+def test_a_refused_change_leaves_the_database_as_it_was(spark, store, database):
+    stored = frame(spark, "weather_data", [observation(1, NOW), observation(2, ago(hours=1))])
+    database.insert_missing(OBSERVATIONS, stored)
+    relational.import_tables(store, database)
+
+    store.replace(OBSERVATIONS, frame(spark, "weather_data", [observation(1, NOW, "Farby")]))
+    with pytest.raises(relational.IdClash, match="weather_data, from 1 on"):
+        relational.mirror_changes(store, database)
+    store.replace(OBSERVATIONS, frame(spark, "weather_data", [observation(1, NOW, sunrise="dawn")]))
+    with pytest.raises(Py4JJavaError, match="SQLDataException"):
+        relational.mirror_changes(store, database)
+    assert_same_rows(database.read(OBSERVATIONS), stored)
