@@ -8,24 +8,37 @@ tokenizer for which any of this changes the ids of a probe text gets whole texts
 
 import os
 import re
+import string
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import binary_rows, flat_values
+from skyledger.llm.piece_cache import PieceCache
 
 # How operators hand out ids: as binary, in little-endian unsigned 32-bit integers.
 PUBLIC_IDS = np.dtype("<u4")
 
-_CACHE_BYTES = 48 << 20
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _MARKS = "!#$%&*,.:;?"
-_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+# A byte may end a visible character, a letter, or the single line break after a visible character.
+_VISIBLE, _LETTER, _LINE = 1, 2, 4
+_ASCII_LETTERS = string.ascii_letters.encode()
+# First bytes of two-byte characters of which none is white space. After C3 come letters, × and ÷.
+_LEADS = range(0xC3, 0xE0)
+_ENDS = bytes(
+    _VISIBLE * (0x20 < byte < 0x7F) | _LETTER * (byte in _ASCII_LETTERS) for byte in range(256)
+)
+_STARTS_TOKEN_AFTER = bytes(
+    _VISIBLE * (byte in b" \n")
+    | _LETTER * (chr(byte) in _MARKS)
+    | _LINE * (byte in _ASCII_LETTERS or byte in _LEADS)
+    for byte in range(256)
+)
 # Added tokens of this form are neither cut nor mistaken for a plain word.
 _BRACKETED = re.compile(rf"[<\[][^\s{_MARKS}]+")
 _PROBE = (
@@ -55,21 +68,21 @@ class Vocabulary:
 
 
 class _Encoder:
-    """A worker's tokenizer, and the pieces that it has met with their ids, as compact columns."""
+    """A worker's tokenizer, and the pieces that it has met with their ids."""
 
     def __init__(self, definition: str, dtype: np.dtype):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        ids = pa.list_(pa.from_numpy_dtype(dtype))
-        self._known = pa.schema({"piece": pa.binary(), "ids": ids}).empty_table()
+        self._known = PieceCache(dtype)
         self._model = self._tokenizer.model
         self._spelling = [self._prepared(chr(code)) for code in range(256)]
         self._spelling[ord(" ")] = self._prepared(" a").removesuffix(self._prepared("a"))
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._cuts_words = all(_BRACKETED.fullmatch(t.content) and not t.rstrip for t in added)
         if self.encode(pa.array([_PROBE]))[0].tolist() != self._text_ids(_PROBE):
-            self._cuts_words, self._known = False, self._known[:0]
+            self._cuts_words = False
+            self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_values(texts)
@@ -79,25 +92,10 @@ class _Encoder:
             is_cut[1:-1] |= _ends_word(data)
         cuts = np.flatnonzero(is_cut)
         pieces = binary_rows(data, cuts).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
+        encoded = self._known.ids_of(pieces.dictionary, self._piece_ids).take(pieces.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return encoded.values.to_numpy(), bounds.astype(np.int64)
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._known["piece"], value_set=distinct).fill_null(-1).to_numpy()
-        rows = np.full(len(distinct), -1)
-        rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        unknown = distinct.filter(rows < 0)
-        rows[rows < 0] = len(self._known) + np.arange(len(unknown))
-        new_ids = pa.array(map(self._piece_ids, unknown.to_pylist()), self._known["ids"].type)
-        learnt = pa.table({"piece": unknown, "ids": new_ids})
-        self._known = pa.concat_tables([self._known, learnt]).combine_chunks()
-        ids = self._known["ids"].take(rows).combine_chunks()
-        if self._known.nbytes > _CACHE_BYTES:
-            # Common words are met early, so the older half is the one worth keeping.
-            self._known = self._known[: len(self._known) // 2]
-        return ids
-
     def _piece_ids(self, piece: bytes) -> list[int]:
         text = piece.decode(errors="replace")
         if self._cuts_words and _PLAIN_WORD.fullmatch(text):
@@ -122,16 +120,12 @@ def _encoder(definition: str, dtype: np.dtype) -> _Encoder:
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
     """For each pair of neighbouring UTF-8 bytes, whether a token certainly ends between them."""
-    before, after = data[:-1], data[1:]
-    lower = data | 0x20
-    is_ascii_letter = (lower >= ord("a")) & (lower <= ord("z"))
-    ends_letter = is_ascii_letter[:-1].copy()
-    ends_visible = (before > 0x20) & (before < 0x7F)
-    # After the byte C3 come letters, × and ÷. No later two-byte character is white space.
-    ends_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
-    ends_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    ends_line = ends_visible & (after == ord("\n"))
-    is_mark = np.frombuffer(after.tobytes().translate(_IS_MARK), bool)
-    is_cut = ends_line | (ends_visible & (after == ord(" "))) | (ends_letter & is_mark)
-    is_cut[1:] |= ends_line[:-1] & is_ascii_letter[2:]
-    return is_cut
+    text = bytearray(data)
+    ends = np.frombuffer(text.translate(_ENDS), np.uint8)
+    leads = np.flatnonzero(data[:-1] >= _LEADS.start)
+    leads = leads[data[leads] < _LEADS.stop]
+    is_letter = (data[leads] == 0xC3) & (data[leads + 1] != 0x97) & (data[leads + 1] != 0xB7)
+    ends[leads + 1] = _VISIBLE | _LETTER * is_letter
+    before_breaks = np.flatnonzero(data[1:] == ord("\n"))
+    ends[before_breaks + 1] = _LINE * (ends[before_breaks] & _VISIBLE)
+    return ends[:-1] & np.frombuffer(text.translate(_STARTS_TOKEN_AFTER), np.uint8)[1:] != 0
