@@ -5,14 +5,14 @@ distort, and how often each measure repeats from one hour to the next. A reading
 largest departure from the profile, in standard deviations.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.functions.numbers import if_finite, is_finite
 from skyledger.functions.weather import plausible
 from skyledger.operators import timeline
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import light_and_heavy, salted_join
 from skyledger.schemas import CITY, DOUBLE, READING, TEXT, columns
 from skyledger.sources.store import Table
 
@@ -70,12 +70,64 @@ def flat_runs(observations: DataFrame) -> DataFrame:
     city, among which every value recurs, make no run.
     """
     hour = clock.truncated("timestamp_utc", clock.HOUR).alias("start")
-    measured = (F.col(name).cast(DOUBLE) for name in _RESTING)
+    measured = (if_finite(F.col(name).cast(DOUBLE)).alias(name) for name in _RESTING)
+    readings = observations.where("timestamp_utc IS NOT NULL").select(*CITY, hour, *measured)
+    ordinary, busy = light_and_heavy(readings, CITY)
+    return _runs_of_busy_cities(busy).unionByName(_runs_of_ordinary_cities(ordinary))
+
+
+def _majority(ordered: Column) -> Column:
+    """The value that fills more than half of a sorted array, and so its middle; else null."""
+    middle = F.get(ordered, F.shiftright(F.size(ordered), 1))
+    return F.when(2 * F.size(F.array_remove(ordered, middle)) < F.size(ordered), middle)
+
+
+def _runs_of_ordinary_cities(readings: DataFrame) -> DataFrame:
+    """A city fits into a task, so each reading is shuffled once, with all measures side by side."""
+    hours = (
+        readings.repartition(*CITY)
+        .groupBy(*CITY, clock.slot("start", clock.HOUR).alias("hour"))
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in _RESTING))
+        .withColumns({name: _majority(F.col(name)) for name in _RESTING})
+    )
+    hour, in_order = F.col("hour"), Window.partitionBy(*CITY).orderBy("hour")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+    def changes(name: str, step: int) -> Column:
+        is_adjacent = F.lead(hour, step).over(in_order) == hour + step
+        return ~(is_adjacent & (F.lead(name, step).over(in_order) == F.col(name))).eqNullSafe(True)
+
+    def run_ending_here(name: str) -> Column:
+        value = F.when(F.col(f"{name}_ends"), F.col(name)).alias("value")
+        return F.struct(F.lit(name).alias("measure"), value, F.col(f"{name}_since").alias("since"))
+
+    edges = {f"{name}_begins": changes(name, -1) for name in _RESTING}
+    edges |= {f"{name}_ends": changes(name, 1) for name in _RESTING}
+    since = {
+        f"{name}_since": F.max(F.when(F.col(f"{name}_begins"), hour)).over(so_far)
+        for name in _RESTING
+    }
+    return (
+        hours.withColumns(edges)
+        .withColumns(since)
+        .select(*CITY, hour, F.inline(F.array(*map(run_ending_here, _RESTING))))
+        .where("value IS NOT NULL")
+        .select(
+            *CITY,
+            "measure",
+            "value",
+            clock.slot_start(F.col("since"), clock.HOUR).alias("start"),
+            clock.slot_start(hour, clock.HOUR).alias("end"),
+            (hour - F.col("since") + 1).alias("size"),
+        )
+    )
+
+
+def _runs_of_busy_cities(readings: DataFrame) -> DataFrame:
+    """Values are counted before they are shuffled, so no task gathers a city's readings."""
     hours = (
-        observations.where("timestamp_utc IS NOT NULL")
-        .select(*CITY, hour, *measured)
-        .unpivot([*CITY, "start"], list(_RESTING), "measure", "value")
-        .where(is_finite("value"))
+        readings.unpivot([*CITY, "start"], list(_RESTING), "measure", "value")
+        .where("value IS NOT NULL")
         .groupBy(*CITY, "measure", "start", "value")
         .count()
         .groupBy(*CITY, "measure", "start")

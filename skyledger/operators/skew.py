@@ -35,6 +35,12 @@ def _with_shares(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> Data
     return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_group")
 
 
+def light_and_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that fit into a task, and those of the heavy groups."""
+    marked = _with_shares(rows, keys, _heavy_groups(rows, keys))
+    return marked.where("_shares = 1").drop("_shares"), marked.where("_shares > 1").drop("_shares")
+
+
 def _within_broadcast_limit(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -89,6 +89,24 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute the result, and count the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        earlier = sum(below(children.apply(index)) for index in range(children.size()))
+        if node.nodeName() != "Exchange":
+            return earlier
+        return earlier + node.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def written_plans():
     """A list that gathers the plan of everything that is written as Parquet inside the block."""

@@ -2,12 +2,13 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from skyledger.models import climate
+from skyledger.models import anomalies, climate
 from skyledger.queries.catalog import QUERIES
 from tests.support import (
     ago,
@@ -16,6 +17,7 @@ from tests.support import (
     observation,
     read_table,
     rows_of,
+    rows_shuffled,
     run_sql,
     values_of,
     write_tables,
@@ -185,3 +187,40 @@ def test_every_reading_gets_one_finite_score(spark, data_dir):
     scored = values_of(QUERIES["learned_anomaly_scores"](spark, data_dir), "id", "score")
     assert [id for id, _ in scored] == sorted(r["id"] for r in read_table(data_dir, "weather_data"))
     assert all(0 <= score < math.inf for _, score in scored)
+
+
+STICKING = ("temperature", "feels_like", "humidity", "pressure", "windspeed", "winddirection")
+
+
+def test_flat_runs_do_not_shuffle_a_reading_for_each_measure(spark):
+    rows = [
+        observation(id, ago(hours=id // 100), f"City {id % 100}", **dict.fromkeys(STICKING, id))
+        for id in range(3000)
+    ]
+    assert rows_shuffled(anomalies.flat_runs(frame(spark, "weather_data", rows))) < 2 * len(rows)
+
+
+def test_busy_and_ordinary_cities_get_the_runs_of_each_hours_majority(spark):
+    draw = random.Random(8)
+    values = [1.5, 1.5, 1.5, 0.0, -0.0, 7.0, None, math.nan, -math.inf]
+    rows = [
+        observation(id, ago(minutes=draw.randrange(1200)), f"City {id % 100 * (id % 7 > 0)}")
+        | dict(temperature=draw.choice(values), humidity=draw.choice([40, 40, 41, None]))
+        for id in range(6000)
+    ]
+    counted, runs = defaultdict(Counter), []
+    for row in rows:
+        for name in ("temperature", "humidity"):
+            if row[name] is not None and math.isfinite(row[name]):
+                hour = row["timestamp_utc"].replace(minute=0)
+                counted[row["city_name"], name, hour][row[name]] += 1
+    for (city, name, hour), counts in sorted(counted.items()):
+        [(value, count)] = counts.most_common(1)
+        if 2 * count <= counts.total():
+            continue
+        run = dict(city_name=city, country="Norland", measure=name, value=float(value))
+        if runs and (run | dict(end=hour - pd.Timedelta(hours=1))).items() <= runs[-1].items():
+            runs[-1] |= dict(end=hour, size=runs[-1]["size"] + 1)
+        else:
+            runs.append(run | dict(start=hour, end=hour, size=1))
+    assert_same_rows(anomalies.flat_runs(frame(spark, "weather_data", rows)), runs)
