@@ -46,18 +46,44 @@ def _in_time_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("start", "end")
 
 
-def _with_stretch(
+def _stretches(
     pieces: DataFrame, keys: Sequence[str], max_gap: timedelta, may_continue: Column
 ) -> DataFrame:
-    """Number the stretches: a piece continues one if it starts within ``max_gap`` of its end."""
+    """Merge pieces into stretches: a piece continues one that ends at most ``max_gap`` before it.
+
+    A stretch is its last piece with the ``start``, ``end`` and ``size`` of the whole, and says
+    whether it ``_opens`` or ``_closes`` its key. Running values over one sort give all of that, so
+    a task holds no hash table with an entry for every stretch.
+    """
     order = _in_time_order(keys)
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.max("end").over(earlier)
     continues = may_continue & (clock.micros_between(reach, "start") <= clock.micros(max_gap))
-    return pieces.withColumn("_stretch", F.sum(F.when(continues, 0).otherwise(1)).over(order))
-
+    marked = pieces.withColumns(
+        {
+            "_begins": ~continues.eqNullSafe(True),
+            "_reach": reach,
+            "_before": F.zeroifnull(F.sum("size").over(earlier)),
+        }
+    )
 
-def _extent() -> list[Column]:
-    return [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("size").alias("size")]
+    def at_beginning(name: str) -> Column:
+        return F.max(F.when(F.col("_begins"), F.col(name))).over(order)
+
+    running = {
+        "_start": at_beginning("start"),
+        "_skipped": at_beginning("_before"),
+        "_next_begins": F.lead("_begins").over(order),
+    }
+    whole = {
+        "start": F.col("_start"),
+        "end": F.greatest("_reach", "end"),
+        "size": F.col("_before") + F.col("size") - F.col("_skipped"),
+        "_opens": F.col("_skipped") == 0,
+        "_closes": F.col("_next_begins").isNull(),
+    }
+    last_pieces = marked.withColumns(running).where("_next_begins IS NOT FALSE")
+    return last_pieces.withColumns(whole).drop("_begins", "_reach", "_before", *running)
 
 
 def bursts(rows: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta) -> DataFrame:
@@ -75,8 +101,7 @@ def bursts(rows: DataFrame, keys: Sequence[str], time: str, max_gap: timedelta)
 
 def sessions(pieces: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
     """Merge bursts or earlier sessions that overlap or lie at most ``max_gap`` apart."""
-    numbered = _with_stretch(pieces, keys, max_gap, F.lit(True))
-    return numbered.groupBy(*keys, "_stretch").agg(*_extent()).drop("_stretch")
+    return _stretches(pieces, keys, max_gap, F.lit(True)).select(*keys, "start", "end", "size")
 
 
 def spells(
@@ -104,24 +129,12 @@ def spells(
         F.col(time).alias("start"),
         F.col(time).alias("end"),
         F.lit(1).alias("size"),
-    ).withColumns(
-        {
-            "_opens": F.lag("start").over(_in_time_order(by_block)).isNull(),
-            "_closes": F.lead("start").over(_in_time_order(by_block)).isNull(),
-        }
     )
-    pieces = (
-        _with_stretch(single, by_block, max_gap, same_label(by_block))
-        .groupBy(*by_block, "_stretch", label)
-        .agg(*_extent(), F.max("_opens").alias("_opens"), F.max("_closes").alias("_closes"))
-        .withColumn("_block", F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_block")))
-    )
-    return (
-        _with_stretch(pieces, by_block, max_gap, F.col("_opens") & same_label(by_block))
-        .groupBy(*by_block, "_stretch", label)
-        .agg(*_extent())
-        .drop("_block", "_stretch")
+    pieces = _stretches(single, by_block, max_gap, same_label(by_block)).withColumn(
+        "_block", F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_block"))
     )
+    joined = _stretches(pieces, by_block, max_gap, F.col("_opens") & same_label(by_block))
+    return joined.select(*keys, label, "start", "end", "size")
 
 
 def with_trailing_stats(

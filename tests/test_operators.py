@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import clock
 from skyledger.functions.numbers import decimal_mean
-from skyledger.operators import expand, proximity, skew, time_tiles
+from skyledger.operators import expand, proximity, skew, time_tiles, timeline
 from skyledger.operators.serial import with_serial
 from skyledger.operators.statistics import sigma_clip
 from skyledger.plans import trends
@@ -60,6 +60,17 @@ def test_the_size_of_blocks_does_not_matter(spark, awkward_dir, job, block):
     assert_same_rows(result, run_sql(awkward_dir, sql.load(job.__name__)))
 
 
+def test_sessions_merge_equal_nested_and_overlapping_pieces(spark):
+    spans = [(0, 50, 1), (0, 50, 2), (5, 6, 3), (60, 60, 4), (71, 99, 5), (72, 73, 6), (72, 73, 7)]
+    times = {name: F.timestamp_seconds(name) for name in ("start", "end")}
+    pieces = spark.createDataFrame(spans, "start long, end long, size long").withColumns(times)
+    merged = timeline.sessions(pieces.crossJoin(spark.range(2)), ["id"], timedelta(seconds=10))
+    seconds = merged.withColumns({name: F.unix_seconds(name) for name in times})
+    assert values_of(seconds, "id", "start", "end", "size") == [
+        (id, *session) for id in range(2) for session in [(0, 60, 10), (71, 99, 18)]
+    ]
+
+
 def test_tiles_cover_a_range_exactly(spark):
     draw = random.Random(2)
     starts = [draw.randrange(-(10**15), 2 * 10**15) for _ in range(80)]

@@ -92,3 +92,13 @@ def test_a_body_is_parsed_once(spark, sample_dir):
 def test_a_filter_on_the_mixed_history_reaches_both_scans(spark, sample_dir):
     history = QUERIES["scan_mixed_history"](spark, sample_dir).where("city_name = 'Quenvarra'")
     assert plan_of(history).count("EqualTo(city_name,Quenvarra)") == 2
+
+
+def test_spells_and_sessions_need_one_sort_per_task_and_no_hash_table(hot_rows):
+    gap, block = timedelta(minutes=90), timedelta(hours=1)
+    pieces = hot_rows.selectExpr("key", "time AS start", "time AS end", "1L AS size")
+    spells = timeline.spells(hot_rows, ["key"], "time", "value", gap, block)
+    for result in (spells, timeline.sessions(pieces, ["key"], gap)):
+        steps = re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+        assert not any("Aggregate" in step for step in steps)
+        assert steps.count("Sort") == steps.count("Exchange")
