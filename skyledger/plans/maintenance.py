@@ -16,6 +16,7 @@ from skyledger.functions import clock
 from skyledger.operators.ranking import top_row
 from skyledger.plans.views import define_views
 from skyledger.schemas import CITY, INSTANT, READING
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import DAY, UNDATED, Store, distinct_days
 from skyledger.sources.tables import OBSERVATIONS
@@ -27,6 +28,8 @@ _MIGRATED = "utc_migration"
 _FIRST_WHOLE_DAY = "retention.first_whole_day"
 # Retention goes by local clocks, of which none is further behind UTC than this.
 _FURTHEST_BEHIND = timedelta(hours=12)
+# A task sorts this many whole observations in a few hundred megabytes.
+_ROWS_PER_TASK = 500_000
 
 
 def utc_time(offset: timedelta = clock.COLLECTOR_OFFSET) -> Column:
@@ -149,8 +152,23 @@ def _reading() -> list[Column | str]:
     return [*READING, F.when(F.col("timestamp_utc").isNull(), F.col("id"))]
 
 
-def _last_copies(observations: DataFrame) -> DataFrame:
-    return top_row(observations, _reading(), F.desc("id"))
+def _last_copies(observations: DataFrame, most_copies: int) -> DataFrame:
+    """The last stored row of each reading, arranged in ranges of days for ``Store.replace``.
+
+    One shuffle both brings copies together and lays out the files. If a reading has more copies
+    than a task should hold, another goes before it, which thins them where they are read.
+    """
+    tasks = -(-observations.count() // _ROWS_PER_TASK)
+    if most_copies > _ROWS_PER_TASK:
+        observations = top_row(observations, _reading(), F.desc("id"))
+    *reading, undated_id = _reading()
+    keyed = observations.withColumns({DAY: OBSERVATIONS.day(), "_undated_id": undated_id})
+    keys = (DAY, *reading, "_undated_id")
+    if tasks > shuffle_partitions(observations.sparkSession):
+        ranged = keyed.repartitionByRange(tasks, *keys)
+    else:
+        ranged = keyed.repartitionByRange(*keys)
+    return top_row(ranged, keys, F.desc("id")).drop("_undated_id")
 
 
 def deduplicate(store: Store) -> DataFrame:
@@ -166,7 +184,9 @@ def deduplicate(store: Store) -> DataFrame:
         .where("copies > 1")
     )
     if days := OBSERVATIONS.days_of(repeats):
-        store.replace(OBSERVATIONS, _last_copies(store.read(OBSERVATIONS, days)), days)
+        most_copies = repeats.agg(F.max("copies")).first()[0]
+        kept = _last_copies(store.read(OBSERVATIONS, days), most_copies)
+        store.replace(OBSERVATIONS, kept, days, arranged=True)
     return repeats
 
 
@@ -187,12 +207,15 @@ def nightly_maintenance(
         accounts = materialize(_accounts(stored, is_expired))
         # Backfilled rows leave the undated folder, and simply join a day that loses no row.
         changed = [UNDATED, *distinct_days(accounts.where("rows_after < rows_before"))]
-        # A day that goes entirely is only read if its rows may supersede backfilled ones.
-        needed = {UNDATED, *distinct_days(accounts.where("rows_after > 0 OR backfilled > 0"))}
-        rows = store.read(OBSERVATIONS, needed.intersection(changed)).withColumns(backfill)
-        store.replace(OBSERVATIONS, _last_copies(rows).where(~is_expired), changed)
+        # A day that goes entirely is not read, and takes the rows backfilled into it along.
+        lasting = distinct_days(accounts.where("rows_after > 0"))
+        rows = store.read(OBSERVATIONS, {UNDATED, *lasting}.intersection(changed))
+        rows = rows.withColumns(backfill).where(OBSERVATIONS.day().isin(lasting))
+        most_copies = accounts.agg(F.max("most_copies")).first()[0] or 0
+        kept = _last_copies(rows, most_copies).where(~is_expired)
+        store.replace(OBSERVATIONS, kept, changed, arranged=True)
         _note_retention(store, now, days_to_keep)
-    counts = accounts.drop(*CITY, DAY, "latest_utc").columns
+    counts = accounts.drop(*CITY, DAY, "latest_utc", "most_copies").columns
     totals = (F.sum(name).alias(name) for name in counts)
     return accounts.groupBy(*CITY).agg(*totals, F.max("latest_utc").alias("latest_utc"))
 
@@ -211,6 +234,7 @@ def _accounts(backfilled: DataFrame, is_expired: Column) -> DataFrame:
         F.count_if(~F.col("stays")).alias("expired"),
         F.count_if("stays").alias("rows_after"),
         F.max(F.when(F.col("stays"), F.col("timestamp_utc"))).alias("latest_utc"),
+        F.max("copies").alias("most_copies"),
     )
 
 

@@ -1,12 +1,14 @@
 """The jobs that change stored rows are atomic, repeatable and touch only the days they must."""
 
 from datetime import timedelta
+from unittest.mock import patch
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from skyledger.plans import maintenance, trends
+from skyledger.plans import loading, maintenance, staging, trends
 from skyledger.queries import sql
 from skyledger.queries.support import trial_store
 from skyledger.schemas import WEATHER_DATA
@@ -19,8 +21,11 @@ from tests.support import (
     frame,
     observation,
     only,
+    plan_of,
     read_table,
+    rows_shuffled,
     run_sql,
+    staged,
     stopped_before_publishing,
     values_of,
 )
@@ -69,6 +74,39 @@ def test_a_clean_day_is_not_rewritten(spark, store, name):
     assert store.read(OBSERVATIONS, ["2024-04-03"]).inputFiles() == files
 
 
+@pytest.mark.parametrize("name", ["dedupe", "nightly"])
+def test_a_rewrite_shuffles_whole_rows_once(spark, store, name):
+    store.append(OBSERVATIONS, frame(spark, "weather_data", [observation(1), observation(2)]))
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        JOBS[name][0](store)
+    rewritten = writes.call_args.args[0]._df
+    assert set(WEATHER_DATA.names) < set(rewritten.columns)
+    assert plan_of(rewritten).count(") Exchange") == 1
+    assert values_of(store.read(OBSERVATIONS), "id") == [2]
+
+
+@pytest.mark.parametrize("name", ["dedupe", "nightly"])
+def test_more_rows_and_copies_than_fit_a_task_are_spread(spark, store, monkeypatch, name):
+    monkeypatch.setattr(maintenance, "_ROWS_PER_TASK", 10)
+    rows = [observation(id, ago(minutes=min(id, 80))) for id in range(120)]
+    store.append(OBSERVATIONS, frame(spark, "weather_data", rows))
+    JOBS[name][0](store)
+    assert values_of(store.read(OBSERVATIONS), "id") == [*range(80), 119]
+    assert len(store.read(OBSERVATIONS).inputFiles()) == 12
+
+
+def test_rows_from_before_a_feed_are_not_shuffled_for_their_origin(spark, store, nothing_is_small):
+    store.append(OBSERVATIONS, frame(spark, "weather_data", [observation(id) for id in range(50)]))
+    stored = [("stored", id) for id in range(50)]
+    assert values_of(loading.with_origin(store, staging.STAGED), "source", "origin_id") == stored
+    staging.load_records(store, frame(spark, "staged_records", [staged(7)]), NOW)
+    store.append(OBSERVATIONS, frame(spark, "weather_data", [observation(99)]))
+    table = loading.with_origin(store, staging.STAGED)
+    assert values_of(table, "source", "origin_id") == [("loaded", 7), *stored, ("stored", 99)]
+    assert rows_shuffled(table) < 10
+
+
 def test_a_backfilled_copy_goes_with_the_expired_row_that_supersedes_it(spark, store):
     rows = [observation(1, None, timestamp=ago(hours=-5.5)), observation(2, timestamp=ago(days=40))]
     store.append(OBSERVATIONS, frame(spark, "weather_data", rows))
