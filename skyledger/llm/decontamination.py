@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import frames
 from skyledger.llm.postings import PostingIndex
-from skyledger.sources.scratch import materialize, scratch_folder
+from skyledger.sources.scratch import materialize_result, scratch_folder
 
 WINDOW_WORDS = 13
 SLOP_WORDS = 2
@@ -68,9 +68,17 @@ def drop_contaminated(
     window: int = WINDOW_WORDS,
     percent: float = CONTAMINATED_PERCENT,
 ) -> DataFrame:
-    """The rows that ``contamination`` finds clean, with all columns. Each goes by its own text."""
+    """The rows that ``contamination`` finds clean, with all columns. Each goes by its own text.
+
+    The index is as large as the corpus, and is removed as soon as it has been searched.
+    """
     identity = frames.row_key(frames.doc_id(), frames.text_key()).alias("doc_id")
-    index = temporary_index(docs.select(identity, frames.whole_text()))
-    found = contamination(index, benchmark, window, 0, percent).where("contaminated")
+
+    def contaminated() -> DataFrame:
+        index = temporary_index(docs.select(identity, frames.whole_text()))
+        judged = contamination(index, benchmark, window, 0, percent)
+        return judged.where("contaminated").select("doc_id")
+
+    found = materialize_result(docs.sparkSession, contaminated)
     rows = docs.select(frames.whole_row(), identity)
-    return frames.unpacked(rows.join(materialize(found.select("doc_id")), "doc_id", "left_anti"))
+    return frames.unpacked(rows.join(found, "doc_id", "left_anti"))

@@ -20,7 +20,7 @@ from skyledger.llm.batches import map_batches
 from skyledger.llm.classes import class_roots, with_root
 from skyledger.llm.order_minhash import OrderMinHash, labelled
 from skyledger.operators.skew import prefiltered, salted_join
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, materialize_result
 
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -39,8 +39,12 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
 def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, the lowest id, with all its columns."""
-    firsts = _classes(docs, method).where("key = class_key")
-    staying = firsts.select(frames.row_key(F.col("class_id"), F.col("key")).alias("row"))
+
+    def first_rows() -> DataFrame:
+        firsts = _classes(docs, method).where("key = class_key")
+        return firsts.select(frames.row_key(F.col("class_id"), F.col("key")).alias("row"))
+
+    staying = materialize_result(docs.sparkSession, first_rows)
     identity = frames.row_key(frames.doc_id(), frames.text_key()).alias("row")
     is_first_copy = F.row_number().over(Window.partitionBy("row").orderBy("row")) == 1
     rows = docs.select(frames.whole_row(), identity).withColumn("stays", is_first_copy)

@@ -1,7 +1,10 @@
 """Each stage's decisions take effect, and what is left is packed."""
 
+import pytest
+
 import corpus_pipeline
 from skyledger.llm import queries
+from skyledger.sources import scratch
 from tests.llm.corpus import ITEM, document, edited, numbered, prose, write_corpus
 from tests.llm.test_packing import assert_packs
 from tests.support import rows_of, values_of
@@ -40,3 +43,17 @@ def test_odd_rows_pass_through_every_stage(spark, odd_corpus, tmp_path):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
+
+
+@pytest.mark.parametrize("name, staying", [("near_dedup", [0, 2]), ("decontamination", [0, 1])])
+def test_a_stage_leaves_only_the_files_that_its_result_reads(
+    spark, tmp_path, monkeypatch, name, staying
+):
+    docs = numbered([prose(1, 120), prose(1, 120), f"{ITEM} {prose(2, 99)}"])
+    folder = write_corpus(tmp_path, documents=docs, benchmark=[dict(item_id=1, text=ITEM)])
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(shared))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, queries.read_table(spark, folder, "documents"), folder)
+    assert {path.as_uri() for path in shared.rglob("*.parquet")} <= set(kept.inputFiles())
+    assert values_of(kept, "doc_id") == staying
