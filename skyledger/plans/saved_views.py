Store only the tiles that saved_view_rankings can use

Symptom: saved_view_rankings read 31.9 million rows to rank 2.6 million observations.
Evidence: It stored every city in every tile of any view, 4,125,494 rows, and scanned that table seven times. Each search step also worked out the ranges' tiles again.
Fix: A tile keeps only the cities that some view selects in it. The search for leaders shares one stored list of the ranges' tiles, and one ranking pass for warm and blank cities.
Effect: at 1 GB of input CPU 1338 -> 647 s, shuffle 5.41 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 0.43 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 537 -> 571 MB; at 6 GB of input CPU 5879 -> 2254 s, shuffle 38.19 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 45.36 -> 3.26 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 805 -> 873 MB; with hot keys, at 1 GB of input CPU 1304 -> 604 s, shuffle 4.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 0.43 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -15,6 +15,7 @@ from skyledger.operators.ranking import top_rows
 from skyledger.operators.skew import salted_join
 from skyledger.operators.time_tiles import TILE, cover, in_tiles
 from skyledger.plans.dashboard import RANKING_SIZE, ranking_order
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 
 RANGE = ("time_from", "time_to")
@@ -30,18 +31,9 @@ def saved_view_rankings(
     names = F.explode(F.array_distinct(F.split("cities", r"\|"))).alias("city_name")
     of_some = views.where(F.col("cities") != ALL_CITIES).select("view_id", *RANGE, names)
 
-    wanted = materialize(cover(views.select(*RANGE).distinct(), *RANGE).select(*TILE).distinct())
-    tiles = materialize(
-        in_tiles(observations, "timestamp_utc", wanted)
-        .groupBy("city_name", *TILE)
-        .agg(F.max("temperature").alias("value"), F.count("*").alias("record_count"))
-    )
-    ranges = of_all.select(*RANGE).distinct()
-    # A city that leads a range by temperature also leads the tile that holds its maximum.
-    warmest = top_rows(tiles.where("value IS NOT NULL"), TILE, ranking_order(), size)
-    contenders = warmest.join(cover(ranges, *RANGE), list(TILE)).select(*QUESTION)
-    questions = of_some.select(*QUESTION).unionByName(contenders)
-    answers = _with_blank_leaders(questions, ranges, tiles, size)
+    named = of_some.select(*QUESTION)
+    tiles = _tiles(observations, views, named)
+    answers = _with_blank_leaders(named, of_all.select(*RANGE).distinct(), tiles, size)
 
     leaders = top_rows(answers, RANGE, ranking_order(), size)
     listed = salted_join(of_some, answers, QUESTION, ["view_id"])
@@ -52,6 +44,35 @@ def saved_view_rankings(
     )
 
 
+def _tiles(observations: DataFrame, views: DataFrame, named: DataFrame) -> DataFrame:
+    """A city's highest temperature and number of rows in each tile in which a view selects it.
+
+    A tile that serves a view ``of_all`` cities keeps them all. Any other keeps the cities of the
+    ``named`` questions, which mark their groups in the aggregation: a join would sort every group.
+    """
+    ranges = views.select(*RANGE, (F.col("cities") == ALL_CITIES).alias("of_all")).distinct()
+    wanted = materialize(
+        cover(ranges, *RANGE).groupBy(*TILE).agg(F.bool_or("of_all").alias("of_all"))
+    )
+    # A question becomes many marks, so its small shuffle must not be merged into a few tasks.
+    named = named.distinct().repartition(shuffle_partitions(named.sparkSession))
+    marks = cover(named, *RANGE).select("city_name", *TILE, F.lit(True).alias("mark"))
+    return materialize(
+        in_tiles(observations, "timestamp_utc", wanted.select(*TILE))
+        .select("city_name", *TILE, "temperature", F.lit(False).alias("mark"))
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy("city_name", *TILE)
+        .agg(
+            F.max("temperature").alias("value"),
+            F.count_if(~F.col("mark")).alias("record_count"),
+            F.bool_or("mark").alias("named"),
+        )
+        .join(wanted.where("of_all"), list(TILE), "left")
+        .where("record_count > 0 AND (named OR of_all)")
+        .drop("named")
+    )
+
+
 def _answers(questions: DataFrame, tiles: DataFrame) -> DataFrame:
     asked = cover(spread(materialize(questions.distinct())), *RANGE)
     return materialize(
@@ -61,37 +82,48 @@ def _answers(questions: DataFrame, tiles: DataFrame) -> DataFrame:
     )
 
 
+def _covered(ranges: DataFrame) -> DataFrame:
+    """The tiles of each range, beside the ``widest`` of them."""
+    widest = F.max(F.struct(*TILE)).over(Window.partitionBy(*RANGE))
+    return materialize(cover(ranges, *RANGE).withColumn("widest", widest))
+
+
 def _with_blank_leaders(
     questions: DataFrame, ranges: DataFrame, tiles: DataFrame, size: int
 ) -> DataFrame:
-    """Answers to ``questions``, and for each range its first ``size`` cities without a temperature.
+    """Answers to ``questions``, and for each range its first ``size`` warm and blank cities.
 
-    Those rank by name, so each tile's blank cities are tried in name order, in growing chunks. A
-    range is settled once enough are confirmed that sort before every name it has not tried.
+    Blank cities have no temperature and rank by name, so each tile's are tried in name order, in
+    growing chunks. A range is settled once enough are confirmed that sort before every name it has
+    not tried. The pass that finds the first chunk also finds each tile's warmest cities.
     """
-    answers, tried, depth = None, 0, 2 * size
+    whole = candidates = tiles.where("of_all")
+    covered, answers, tried, depth = _covered(ranges), None, 0, 2 * size
     while True:
-        blank = materialize(top_rows(tiles.where("value IS NULL"), TILE, ["city_name"], depth + 1))
+        ranked = top_rows(candidates, [*TILE, F.isnull("value")], ranking_order(), depth + 1)
+        ranked = materialize(ranked)
+        blank = ranked.where("value IS NULL")
         chunk = blank.where(F.col("position").between(tried + 1, depth))
-        suspects = _suspects(ranges, chunk, tiles)
+        suspects = _suspects(covered, chunk, whole)
         if answers is None:
-            answers = _answers(questions.unionByName(suspects), tiles)
+            # A city that leads a range by temperature also leads the tile that holds its maximum.
+            warmest = ranked.where(F.isnotnull("value") & (F.col("position") <= size))
+            contenders = warmest.join(covered, list(TILE)).select(*QUESTION)
+            answers = _answers(questions.unionByName(contenders).unionByName(suspects), tiles)
         else:
             unanswered = suspects.join(answers, list(QUESTION), "left_anti")
-            answers = answers.unionByName(_answers(unanswered, tiles))
+            answers = answers.unionByName(_answers(unanswered, whole))
         untried = blank.where(F.col("position") > depth)
-        if untried.isEmpty() or (ranges := _unsettled(ranges, untried, answers, size)).isEmpty():
+        if untried.isEmpty() or (covered := _unsettled(covered, untried, answers, size)).isEmpty():
             return answers
-        tried, depth = depth, 8 * depth
+        candidates, tried, depth = whole.where("value IS NULL"), depth, 8 * depth
 
 
-def _suspects(ranges: DataFrame, blank: DataFrame, tiles: DataFrame) -> DataFrame:
+def _suspects(covered: DataFrame, blank: DataFrame, tiles: DataFrame) -> DataFrame:
     """The cities that are ``blank`` in a tile of a range, and have no temperature in its widest.
 
     The second test is made once per pair of tiles, not per range.
     """
-    widest = F.max(F.struct(*TILE)).over(Window.partitionBy(*RANGE))
-    covered = cover(ranges, *RANGE).withColumn("widest", widest)
     measured = tiles.where("value IS NOT NULL").select("city_name", F.struct(*TILE).alias("widest"))
     return (
         blank.join(covered.select(*TILE, "widest").distinct(), list(TILE))
@@ -101,9 +133,9 @@ def _suspects(ranges: DataFrame, blank: DataFrame, tiles: DataFrame) -> DataFram
     )
 
 
-def _unsettled(ranges: DataFrame, untried: DataFrame, answers: DataFrame, size: int) -> DataFrame:
-    horizons = cover(ranges, *RANGE).join(untried, list(TILE)).groupBy(*RANGE)
-    return materialize(
+def _unsettled(covered: DataFrame, untried: DataFrame, answers: DataFrame, size: int) -> DataFrame:
+    horizons = covered.join(untried, list(TILE)).groupBy(*RANGE)
+    return _covered(
         horizons.agg(F.min("city_name").alias("horizon"))
         .join(answers.where("value IS NULL"), list(RANGE), "left")
         .groupBy(*RANGE)

@@ -61,6 +61,30 @@ def test_twice_the_cities_and_ranges_give_twice_the_questions(spark):
     assert questions(600) <= 2.1 * questions(300)
 
 
+def test_a_tile_keeps_only_the_cities_that_a_view_selects_in_it(spark):
+    times = (NOW, ago(hours=1))
+    rows = [observation(0, time, name, temperature=1.0) for name in "ABC" for time in times]
+    views = [view(1, "", NOW, NOW), view(2, "B|Nowhere", ago(hours=1), ago(hours=1))]
+    tables = frame(spark, "dashboard_views", views), frame(spark, "weather_data", rows)
+    with patch.object(saved_views, "_answers", wraps=saved_views._answers) as answer:
+        ranked = saved_views.saved_view_rankings(*tables)
+    assert values_of(ranked, "view_id", "city_name") == [(1, "A"), (1, "B"), (1, "C"), (2, "B")]
+    assert values_of(answer.call_args.args[1], "city_name") == ["A", "B", "B", "C"]
+
+
+def test_saved_views_count_repeated_rows_and_skip_those_without_name_or_time(report):
+    rows = [observation(1, NOW, "A", temperature=5.0), observation(2, NOW, None, temperature=7.0)]
+    rows += [rows[0], observation(3, None, "A", temperature=9.0), observation(4, NOW, "")]
+    views = [view(1, ""), view(1, ""), view(2, "A||Nowhere", ago(hours=1))]
+    ranked = report("saved_view_rankings", weather_data=rows, dashboard_views=views)
+    assert values_of(ranked, *ranked.columns) == [
+        *[(1, 1, "", None, 1)] * 2,
+        *[(1, 2, "A", 5.0, 2)] * 2,
+        (2, 1, "", None, 1),
+        (2, 2, "A", 5.0, 2),
+    ]
+
+
 def test_quality_history_sees_a_row_from_its_insert_until_a_day_after_its_time(report):
     rows = [observation(1, ago(hours=25), temperature=60.1, created_at=ago(hours=26))]
     history = report("quality_history", weather_data=rows)
