Shuffle most readings once in rolling_temperature

Symptom: rolling_temperature wrote 375 MB of shuffle and read 498 MB for 0.08 GB of input.
Evidence: Every city took the route meant for very large ones: 62 MB to drop copies, read three times, 68 MB of block summaries, and 243 MB for two wide rows per reading and the summaries.
Fix: A city that fits into a task is shuffled once, and its copies and windows are worked out there. Only larger cities are spread over blocks of time. Their broadcast list is bounded by the number of partitions.
Effect: at 1 GB of input CPU 1200 -> 303 s, shuffle 6.09 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.53 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 537 -> 201 MB; at 6 GB of input CPU 3689 -> 982 s, shuffle 37.53 -> 4.66 GB, spill 2.81 -> 0.00 GB, read 1.58 -> 3.19 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 973 -> 872 MB; with hot keys, at 1 GB of input CPU 502 -> 302 s, shuffle 5.22 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.53 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -150,47 +150,49 @@ def with_trailing_stats(
     Spark's sliding frame aggregates the whole window again for every row, which is quadratic for
     a busy key. Here a window has three parts: the head of the row's own block, the whole blocks
     before it, and the tail of the block one ``span`` earlier. Each is a running aggregate.
+
+    If ``block`` equals ``span`` no whole blocks lie between, and rows that are already partitioned
+    by ``keys`` are not shuffled again.
     """
     if span % block:
         raise ValueError("span must be a whole number of blocks")
     blocks = span // block
     merges = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
+    of_row = {"count": F.lit(1), **dict.fromkeys(("sum", "min", "max"), F.col(value))}
 
-    def merged(window: WindowSpec, only: Column) -> Column:
-        parts = (merge(F.when(only, F.col(name))).over(window) for name, merge in merges.items())
-        return F.struct(*(part.alias(name) for part, name in zip(parts, merges)))
+    def merged(window: WindowSpec, parts: dict[str, Column]) -> Column:
+        return F.struct(*(merges[name](parts[name]).over(window).alias(name) for name in merges))
 
-    own = rows.withColumns(
+    # A row stands in its own block, and its value again in the block in which it expires.
+    is_own = F.col("_own")
+    carried = [name for name in rows.columns if name not in (*keys, value)]
+    placed = rows.withColumn("_own", F.explode(F.lit([True, False]))).withColumns(
         {
-            "_block": clock.slot(time, block),
+            "_block": clock.slot(time, block) + F.when(is_own, 0).otherwise(blocks),
             "_offset": F.pmod(F.unix_micros(time), F.lit(clock.micros(block))),
-            "_part": F.lit("own"),
-            "count": F.lit(1),
-            **dict.fromkeys(("sum", "min", "max"), F.col(value)),
+            **{name: F.when(is_own, F.col(name)) for name in carried},
         }
     )
-    expiring = own.select(*keys, "_block", "_offset", *merges).withColumns(
-        {"_block": F.col("_block") + blocks, "_part": F.lit("expiring")}
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(min(1 - blocks, -1), -1)
-    between = (
-        own.groupBy(*keys, "_block")
-        .agg(*(merge(name).alias(name) for name, merge in merges.items()))
-        .select(*keys, "_block", merged(earlier, F.lit(blocks > 1)).alias("_whole"))
-        .select(*keys, "_block", "_whole.*")
-        .withColumns({"_offset": F.lit(-1), "_part": F.lit("between")})
-    )
+    head = {name: F.when(is_own, part) for name, part in of_row.items()}
+    tail = {name: F.when(~is_own, part) for name, part in of_row.items()}
+    if blocks > 1:
+        earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(1 - blocks, -1)
+        whole = merged(earlier, {name: F.col(name) for name in merges})
+        between = (
+            rows.groupBy(*keys, clock.slot(time, block).alias("_block"))
+            .agg(*(merge(of_row[name]).alias(name) for name, merge in merges.items()))
+            .select(*keys, "_block", F.lit(-1).alias("_offset"), whole.alias("_whole"))
+        )
+        placed = placed.unionByName(between, allowMissingColumns=True)
+        head = {name: part.otherwise(F.col("_whole")[name]) for name, part in head.items()}
 
     in_block = Window.partitionBy(*keys, "_block")
     up_to_here = in_block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
     after_here = in_block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
-    is_expiring = F.col("_part") == "expiring"
     return (
-        own.unionByName(expiring, allowMissingColumns=True)
-        .unionByName(between, allowMissingColumns=True)
-        .withColumn("_head", merged(up_to_here, ~is_expiring))
-        .withColumn("_tail", merged(after_here, is_expiring))
-        .where(F.col("_part") == "own")
+        placed.withColumn("_head", merged(up_to_here, head))
+        .withColumn("_tail", merged(after_here, tail))
+        .where(is_own)
         .select(
             *rows.columns,
             (F.col("_head.count") + F.zeroifnull("_tail.count")).alias("count"),

@@ -11,11 +11,12 @@ from skyledger.functions.evaluation import spread
 from skyledger.functions.weather import condition, if_plausible, plausible
 from skyledger.operators import timeline
 from skyledger.operators.ranking import top_row, top_rows
-from skyledger.operators.skew import salted_join
+from skyledger.operators.skew import light_and_heavy, salted_join
 from skyledger.plans.audits import MAX_GAP
 from skyledger.plans.maintenance import first_whole_day, utc_time
 from skyledger.plans.responses import is_ok, with_answer
 from skyledger.schemas import BIGINT, CITY, DATE, DOUBLE, INT, READING, TEXT, columns
+from skyledger.session import shuffle_partitions
 from skyledger.sources.scratch import materialize
 from skyledger.sources.store import DAY, UNDATED, Store, Table, distinct_days
 from skyledger.sources.tables import OBSERVATIONS
@@ -103,13 +104,25 @@ def roll_up_store(store: Store, since: date | None = None) -> None:
 
 
 def rolling_temperature(observations: DataFrame, block: timedelta | None = None) -> DataFrame:
-    """Each plausible reading with the statistics of its city's trailing 24 hours."""
+    """Each plausible reading with the statistics of its city's trailing 24 hours.
+
+    A city that fits into a task is shuffled once, for its copies and its windows alike. Only the
+    few larger ones are spread over tasks, in periods of ``block``.
+    """
     block = block or timeline.fitting_block(observations, "timestamp_utc")
     kept = ("id", *READING, "temperature")
-    readings = distinct_readings(observations.select(*kept)).where(plausible("temperature"))
-    return timeline.with_trailing_stats(
-        readings, CITY, "timestamp_utc", "temperature", clock.DAY, block
-    ).selectExpr(
+
+    def smoothed(rows: DataFrame, period: timedelta) -> DataFrame:
+        readings = distinct_readings(rows).where(plausible("temperature"))
+        return timeline.with_trailing_stats(
+            readings, CITY, "timestamp_utc", "temperature", clock.DAY, period
+        )
+
+    light, heavy = light_and_heavy(observations.select(*kept), CITY)
+    # Rows double after this shuffle, so its partitions must not be merged by their size.
+    by_city = light.repartition(shuffle_partitions(observations.sparkSession), *CITY)
+    stats = smoothed(by_city, clock.DAY).unionByName(smoothed(heavy, block))
+    return stats.selectExpr(
         *kept, "count AS readings_24h", "sum / count AS avg_24h", "min AS min_24h", "max AS max_24h"
     )
 

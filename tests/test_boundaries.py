@@ -1,10 +1,11 @@
 """Results worked out by hand, at the edges of each report's rules."""
 
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
 
-from skyledger.plans import saved_views
+from skyledger.plans import saved_views, trends
 from skyledger.queries.catalog import QUERIES
 from tests.support import NOW, ago, city, frame, observation, response, values_of, write_tables
 
@@ -85,6 +86,21 @@ def test_saved_views_count_repeated_rows_and_skip_those_without_name_or_time(rep
     ]
 
 
+@pytest.mark.parametrize("others", [0, 1000], ids=["large city", "small city"])
+def test_a_rolling_window_spans_the_last_copies_of_a_city_without_a_name(spark, others):
+    readings = [(1, ago(hours=24), 1.0), (2, ago(hours=23), 9.0), (3, ago(hours=23), 2.0)]
+    readings += [(4, ago(hours=1), 9.0), (5, ago(hours=1), None), (6, None, 9.0)]
+    readings += [(7, NOW, 4.0)] * 2
+    rows = [observation(id, time, None, temperature=value) for id, time, value in readings]
+    rows += [observation(8 + number, city=str(number)) for number in range(others)]
+    rolled = trends.rolling_temperature(frame(spark, "weather_data", rows), timedelta(hours=1))
+    assert values_of(rolled, "id", "readings_24h", "avg_24h", "min_24h", "max_24h") == [
+        (1, 1, 1.0, 1.0, 1.0),
+        (3, 2, 1.5, 1.0, 2.0),
+        (7, 2, 3.0, 2.0, 4.0),
+    ]
+
+
 def test_quality_history_sees_a_row_from_its_insert_until_a_day_after_its_time(report):
     rows = [observation(1, ago(hours=25), temperature=60.1, created_at=ago(hours=26))]
     history = report("quality_history", weather_data=rows)

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.operators import skew, timeline
-from skyledger.plans import dashboard, reports, responses, views
+from skyledger.plans import dashboard, reports, responses, trends, views
 from skyledger.queries.catalog import QUERIES
 from skyledger.sources.inputs import read_input
 from skyledger.sources.store import UNDATED
 from skyledger.sources.tables import OBSERVATIONS
-from tests.support import NOW, plan_of, session_settings
+from tests.support import NOW, plan_of, rows_shuffled, session_settings
 
 
 @pytest.fixture
@@ -28,6 +28,11 @@ def hot_rows(spark, nothing_is_small):
         yield spark.range(90_000).withColumns({"key": key, "time": time, "value": F.lit(1.0)})
 
 
+def as_observations(rows):
+    city = ("string(key) AS city_name", "string(key % 7) AS country")
+    return rows.selectExpr("id", *city, "time AS timestamp_utc", "value AS temperature")
+
+
 SPLITTING = {
     "join": lambda rows: skew.salted_join(rows, rows.groupBy("key").count(), ["key"], ["id"]),
     "running": lambda rows: skew.with_running(
@@ -36,6 +41,7 @@ SPLITTING = {
     "trailing": lambda rows: timeline.with_trailing_stats(
         rows, ["key"], "time", "value", timedelta(days=1), block=timedelta(hours=1)
     ),
+    "rolling": lambda rows: trends.rolling_temperature(as_observations(rows)),
 }
 
 
@@ -46,6 +52,11 @@ def test_no_task_gets_the_whole_hot_key(hot_rows, name):
     assert sizes.value_counts(normalize=True).max() < 0.1
 
 
+def test_a_city_that_fits_a_task_is_shuffled_once_for_its_rolling_temperature(hot_rows):
+    rows = as_observations(hot_rows.withColumn("key", F.col("id") % 200))
+    assert rows_shuffled(trends.rolling_temperature(rows)) < 1.2 * rows.count()
+
+
 def test_blocks_of_time_shrink_when_rows_come_in_a_burst(hot_rows):
     assert timeline.fitting_block(hot_rows, "time") == timedelta(days=1)
     burst = hot_rows.withColumn("time", F.expr("if(key = -1, timestamp_millis(id * 40), time)"))
