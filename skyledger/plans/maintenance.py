@@ -152,13 +152,13 @@ def _reading() -> list[Column | str]:
     return [*READING, F.when(F.col("timestamp_utc").isNull(), F.col("id"))]
 
 
-def _last_copies(observations: DataFrame, most_copies: int) -> DataFrame:
+def _last_copies(observations: DataFrame, row_count: int, most_copies: int) -> DataFrame:
     """The last stored row of each reading, arranged in ranges of days for ``Store.replace``.
 
     One shuffle both brings copies together and lays out the files. If a reading has more copies
     than a task should hold, another goes before it, which thins them where they are read.
     """
-    tasks = -(-observations.count() // _ROWS_PER_TASK)
+    tasks = -(-row_count // _ROWS_PER_TASK)
     if most_copies > _ROWS_PER_TASK:
         observations = top_row(observations, _reading(), F.desc("id"))
     *reading, undated_id = _reading()
@@ -185,7 +185,8 @@ def deduplicate(store: Store) -> DataFrame:
     )
     if days := OBSERVATIONS.days_of(repeats):
         most_copies = repeats.agg(F.max("copies")).first()[0]
-        kept = _last_copies(store.read(OBSERVATIONS, days), most_copies)
+        rows = store.read(OBSERVATIONS, days)
+        kept = _last_copies(rows, rows.count(), most_copies)
         store.replace(OBSERVATIONS, kept, days, arranged=True)
     return repeats
 
@@ -211,8 +212,8 @@ def nightly_maintenance(
         lasting = distinct_days(accounts.where("rows_after > 0"))
         rows = store.read(OBSERVATIONS, {UNDATED, *lasting}.intersection(changed))
         rows = rows.withColumns(backfill).where(OBSERVATIONS.day().isin(lasting))
-        most_copies = accounts.agg(F.max("most_copies")).first()[0] or 0
-        kept = _last_copies(rows, most_copies).where(~is_expired)
+        row_count, most_copies = _rewrite_size(accounts, changed, lasting)
+        kept = _last_copies(rows, row_count, most_copies).where(~is_expired)
         store.replace(OBSERVATIONS, kept, changed, arranged=True)
         _note_retention(store, now, days_to_keep)
     counts = accounts.drop(*CITY, DAY, "latest_utc", "most_copies").columns
@@ -238,6 +239,18 @@ def _accounts(backfilled: DataFrame, is_expired: Column) -> DataFrame:
     )
 
 
+def _rewrite_size(accounts: DataFrame, changed: list[str], lasting: list[str]) -> tuple[int, int]:
+    """How many rows the nightly job rewrites, and the most copies that any reading has.
+
+    Of a ``lasting`` day these are all rows if it has ``changed``, and else the backfilled ones.
+    """
+    day = F.col(DAY)
+    rewritten = F.when(day.isin(changed), F.col("rows_before")).otherwise(F.col("backfilled"))
+    totals = F.sum(F.when(day.isin(lasting), rewritten)), F.max("most_copies")
+    row_count, most_copies = accounts.agg(*totals).first()
+    return row_count or 0, most_copies or 0
+
+
 def cluster_observations(store: Store, days: list[str] | None = None) -> None:
     """Rewrite the table, or some days, so that a city's rows of a day lie together in time order.
 

@@ -96,6 +96,22 @@ def test_more_rows_and_copies_than_fit_a_task_are_spread(spark, store, monkeypat
     assert len(store.read(OBSERVATIONS).inputFiles()) == 12
 
 
+def test_the_nightly_job_sizes_its_rewrite_without_counting_the_table(spark, store):
+    clean = [observation(1, ago(days=5)), observation(2, None, timestamp=ago(days=5))]
+    expired = [observation(3, ago(days=40)), observation(4, None, timestamp=ago(days=40))]
+    copies = [observation(5), observation(5), observation(6, NOW, None), observation(7, NOW, None)]
+    table = frame(spark, "weather_data", [*clean, *expired, *copies, observation(8, None)])
+    store.append(OBSERVATIONS, table)
+    with (
+        patch.object(type(table), "count", side_effect=AssertionError("counted by a scan")),
+        patch.object(maintenance, "_last_copies", wraps=maintenance._last_copies) as rewrite,
+    ):
+        maintenance.nightly_maintenance(store, NOW)
+    rows, row_count, most_copies = rewrite.call_args.args
+    assert (rows.count(), row_count, most_copies) == (6, 6, 2)
+    assert values_of(store.read(OBSERVATIONS), "id") == [1, 2, 5, 7, 8]
+
+
 def test_rows_from_before_a_feed_are_not_shuffled_for_their_origin(spark, store, nothing_is_small):
     store.append(OBSERVATIONS, frame(spark, "weather_data", [observation(id) for id in range(50)]))
     stored = [("stored", id) for id in range(50)]
